@@ -178,8 +178,11 @@ def daily_trend(daily: DataFrame, rows: int = DEFAULT.moving_average_rows) -> Da
     )
 
 
-def top_k(df: DataFrame, by: str, key: str, k: int = DEFAULT.top_k) -> DataFrame:
-    """The k rows with the largest `by`, ties by `key` ascending with NULL last; adds rank."""
-    order = [F.col(by).desc(), F.col(key).asc_nulls_last()]
+def top_k(df: DataFrame, by: str, keys: list[str], k: int = DEFAULT.top_k) -> DataFrame:
+    """The k rows with the largest `by`, ties by `keys` ascending with NULL last; adds rank.
+
+    Sort-then-limit plans as a bounded ordered take: each task keeps its k best rows.
+    """
+    order = [F.col(by).desc(), *[F.col(c).asc_nulls_last() for c in keys]]
     top = df.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *df.columns)
