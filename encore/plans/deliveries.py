@@ -2,28 +2,52 @@
 
 A delivery is registered under an id. Registering an id again replaces that delivery
 (its rows are published as a new version and the old one stops being current), so
-applying the same delivery twice changes nothing. The clean layer, the latest state
-snapshot and the daily mart are always equal to curating every current delivery
-together: re-sent rows collapse in the duplicate removal, late rows count towards the
-bin and day of their own timestamp, and the long-content threshold is taken over the
-raw listens of all deliveries. Each derived layer is published only when complete, so
-a failed refresh leaves the previous version readable.
+applying the same delivery twice changes nothing. The derived layers always equal
+curating every current delivery together: re-sent rows collapse in the duplicate
+removal, late rows count towards the bin and day of their own timestamp, and the
+long-content threshold is taken over the raw listens of all deliveries.
+
+Refreshes are incremental. A 5-second bin lies inside one day, so the per-bin work
+(duplicate removal, validity, bin counts, bot removal) and the daily mart depend only
+on the rows of that day. Deliveries are stored partitioned by blocks of seven days; a
+refresh reads only the affected blocks of every delivery (directory pruning),
+recomputes them in one pass and writes them as a new version. A small manifest file, replaced last, maps every block to
+the version that holds it, so a failed refresh leaves the previous state readable. The two
+layer-wide inputs are kept small and applied when the clean layer is read: the
+suspected-bot users (from the stored bot bins) and the long-content threshold (from
+per-delivery length histograms).
 """
 
 from __future__ import annotations
 
 import re
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.config import DEFAULT, EVENT_COLUMNS, Settings
 from encore.functions import columns as C
+from encore.functions.stats import _cumulative
 from encore.operators import cleaning, marts, state
 from encore.sources.events import EVENT_TYPES_SPARK, conform
-from encore.sources.sinks import _fs, path_exists, publish, published_path, read_published
+from encore.sources.sinks import (
+    _fs,
+    partition_values,
+    path_exists,
+    publish,
+    published_path,
+    read_published,
+    read_text,
+    write_text,
+)
 
 _ID = re.compile(r"^[A-Za-z0-9_.-]+$")
+# Deliveries and per-day layers are kept in blocks of whole days; a refresh recomputes whole blocks.
+BLOCK_DAYS = 7
+# Clean columns that depend on the whole layer rather than on one day.
+LAYER_WIDE = ("is_suspected_bot_user", "is_long_content")
 
 
 class DeliveryStore:
@@ -32,69 +56,169 @@ class DeliveryStore:
         self.root = root.rstrip("/")
         self.s = s
 
-    @property
-    def deliveries_dir(self) -> str:
-        return f"{self.root}/deliveries"
-
-    def layer_path(self, name: str) -> str:
+    def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def add(self, rows: DataFrame, delivery_id: str) -> None:
-        """Register (or replace) the raw rows of one delivery."""
-        if not _ID.match(delivery_id):
-            raise ValueError(f"delivery id must be a plain name: {delivery_id!r}")
-        publish(conform(rows, EVENT_TYPES_SPARK), f"{self.deliveries_dir}/{delivery_id}")
+    layer_path = path
+
+    # Deliveries
 
     def delivery_ids(self) -> list[str]:
-        fs, folder = _fs(self.spark, self.deliveries_dir)
+        fs, folder = _fs(self.spark, self.path("deliveries"))
         if not fs.exists(folder):
             return []
         names = [st.getPath().getName() for st in fs.listStatus(folder) if st.isDirectory()]
-        return sorted(n for n in names if path_exists(self.spark, f"{self.deliveries_dir}/{n}/_PUBLISHED"))
+        return sorted(n for n in names if path_exists(self.spark, f"{self.path('deliveries')}/{n}/_PUBLISHED"))
+
+    def _block(self) -> F.Column:
+        return C.period(self.s.day_seconds * BLOCK_DAYS)
 
-    def raw(self) -> DataFrame:
-        """All rows of all current deliveries, in one scan."""
-        paths = [published_path(self.spark, f"{self.deliveries_dir}/{i}") for i in self.delivery_ids()]
+    def _delivery_blocks(self, delivery_id: str) -> set[int]:
+        """Blocks held by the current version of a delivery, from its partition folders."""
+        base = f"{self.path('deliveries')}/{delivery_id}"
+        if not path_exists(self.spark, f"{base}/_PUBLISHED"):
+            return set()
+        values = partition_values(self.spark, published_path(self.spark, base), "block")
+        return {int(v) for v in values if v.lstrip("-").isdigit()}
+
+    def add(self, rows: DataFrame, delivery_id: str) -> list[int]:
+        """Register (or replace) one delivery and refresh the blocks it touches."""
+        if not _ID.match(delivery_id):
+            raise ValueError(f"delivery id must be a plain name: {delivery_id!r}")
+        before = self._delivery_blocks(delivery_id)
+        typed = conform(rows, EVENT_TYPES_SPARK).withColumn("block", self._block())
+        target = publish(typed.repartition("block"), f"{self.path('deliveries')}/{delivery_id}", partition_by=["block"])
+        stored = self.spark.read.option("basePath", target).parquet(target)
+        lengths = stored.where(C.is_listen() & C.length.isNotNull()).groupBy("track_length_seconds").agg(
+            F.count(F.lit(1)).alias("_n")
+        )
+        publish(lengths, f"{self.path('lengths')}/{delivery_id}")
+        affected = sorted(before | self._delivery_blocks(delivery_id))
+        self._refresh_blocks(affected)
+        return affected
+
+    def raw(self, blocks: list[int] | None = None) -> DataFrame:
+        """Rows of all current deliveries, optionally only of some blocks (pruned by folder)."""
+        paths = [published_path(self.spark, f"{self.path('deliveries')}/{i}") for i in self.delivery_ids()]
         if not paths:
             raise FileNotFoundError(f"no deliveries in {self.root}")
-        return self.spark.read.parquet(*paths).select(*EVENT_COLUMNS)
+        # Each delivery version is its own partitioned folder, so each is read with its own base path.
+        parts = []
+        for path in paths:
+            df = self.spark.read.option("basePath", path).parquet(path)
+            if blocks is not None:
+                df = df.where(F.col("block").isin(blocks))
+            parts.append(df.select(*EVENT_COLUMNS))
+        return reduce(lambda a, b: a.unionByName(b), parts)
+
+    # Per-day layers
+
+    def _manifest(self) -> dict[int, str]:
+        """Block -> version folder holding that block's per-day layers."""
+        text = read_text(self.spark, self.path("MANIFEST"))
+        if not text:
+            return {}
+        pairs = (line.split("\t") for line in text.splitlines() if line)
+        return {int(day): version for day, version in pairs}
+
+    def _refresh_blocks(self, blocks: list[int]) -> None:
+        if not blocks:
+            return
+        version = f"v-{uuid.uuid4().hex[:16]}"
+        valid = cleaning.valid_events(self.raw(blocks), self.s).persist()
+        try:
+            bins_path = f"{self.path('bins_by_day')}/{version}"
+            cleaning.velocity_bins(valid, self.s).write.option("compression", "zstd").parquet(bins_path)
+            kept = self.spark.read.parquet(bins_path).where(~F.col("is_bot_session"))
+            listen = C.is_listen()
+            core = C.with_playback(valid.join(kept, ["uid", "timestamp"], "inner"), self.s.day_seconds).withColumns(
+                {
+                    "is_replayed_over_100pct": listen & (C.ratio > 100),
+                    "sequence_eligible": ~(F.col("is_bot_session") | F.col("is_offline_sync")),
+                }
+            )
+            core_path = f"{self.path('core')}/{version}"
+            core.write.option("compression", "zstd").parquet(core_path)
+        finally:
+            valid.unpersist()
+        src = marts.scan_source(self.spark.read.parquet(core_path), self.s.day_seconds)
+        marts.mart_daily_metrics(src, self.s).write.parquet(f"{self.path('daily_by_day')}/{version}")
+        manifest = self._manifest()
+        manifest.update({int(d): version for d in blocks})
+        # Published last: until it is replaced, readers see the previous blocks.
+        write_text(self.spark, self.path("MANIFEST"), "".join(f"{d}\t{v}\n" for d, v in sorted(manifest.items())))
+
+    def _by_manifest(self, layer: str, block: F.Column) -> DataFrame:
+        """Union of a per-day layer, each block taken from the version the manifest names."""
+        manifest = self._manifest()
+        if not manifest:
+            raise FileNotFoundError(f"nothing refreshed in {self.root}")
+        versions: dict[str, list[int]] = {}
+        for d, version in manifest.items():
+            versions.setdefault(version, []).append(d)
+        parts = [
+            self.spark.read.parquet(f"{self.path(layer)}/{version}").where(block.isin(ids))
+            for version, ids in sorted(versions.items())
+        ]
+        return reduce(lambda a, b: a.unionByName(b), parts)
+
+    def length_p99(self) -> DataFrame:
+        """The long-content threshold from the per-delivery length histograms."""
+        paths = [published_path(self.spark, f"{self.path('lengths')}/{i}") for i in self.delivery_ids()]
+        hist = self.spark.read.parquet(*paths).groupBy("track_length_seconds").agg(F.sum("_n").alias("_n"))
+        ranked = _cumulative(hist, "track_length_seconds", ())
+        position = F.floor((F.col("_total") - 1).cast("double") * F.lit(self.s.long_content_quantile) + F.lit(0.5))
+        return ranked.agg(F.min(F.when(F.col("_upto") > position, F.col("track_length_seconds"))).alias("length_p99"))
+
+    def _bot_bins_raw(self) -> DataFrame:
+        bins = self._by_manifest("bins_by_day", self._block())
+        return bins.where(F.col("is_bot_session"))
+
+    def clean(self) -> DataFrame:
+        """The clean layer: per-day rows with the two layer-wide flags applied."""
+        core = self._by_manifest("core", self._block())
+        users = cleaning.suspected_bot_users(self._bot_bins_raw())
+        out = (
+            core.join(users, "uid", "left")
+            .withColumn("is_suspected_bot_user", F.coalesce(F.col("is_suspected_bot_user"), F.lit(False)))
+            .crossJoin(self.length_p99())
+            .withColumn("is_long_content", C.is_listen() & (C.length > F.col("length_p99")))
+        )
+        return out.select(*cleaning.CLEAN_COLUMNS)
 
     def refresh_clean(self) -> DataFrame:
-        publish(cleaning.clean_events(self.raw(), self.s), self.layer_path("clean_events"))
-        return self.clean()
+        """Publish the current clean layer as one table and return it."""
+        publish(self.clean(), self.path("clean_events"))
+        return read_published(self.spark, self.path("clean_events"))
 
-    def clean(self) -> DataFrame:
-        return read_published(self.spark, self.layer_path("clean_events"))
+    def daily_metrics(self) -> DataFrame:
+        return self._by_manifest("daily_by_day", F.expr(f"time_period div {BLOCK_DAYS}"))
+
+    def refresh_daily_metrics(self) -> DataFrame:
+        publish(self.daily_metrics(), self.path("mart_daily_metrics"))
+        return read_published(self.spark, self.path("mart_daily_metrics"))
 
     def refresh_state(self) -> DataFrame:
         """Transitions, daily and latest snapshots from the current clean layer."""
-        transitions_path = self.layer_path("state_transitions")
+        transitions_path = self.path("state_transitions")
         publish(state.state_transitions(self.clean(), self.s), transitions_path)
         transitions = read_published(self.spark, transitions_path)
-        publish(state.daily_snapshot(transitions), self.layer_path("daily_state_snapshot"))
-        publish(state.latest_snapshot(transitions), self.layer_path("latest_state_snapshot"))
-        return read_published(self.spark, self.layer_path("latest_state_snapshot"))
-
-    def refresh_daily_metrics(self) -> DataFrame:
-        src = marts.scan_source(self.clean(), self.s.day_seconds)
-        publish(marts.mart_daily_metrics(src, self.s), self.layer_path("mart_daily_metrics"))
-        return read_published(self.spark, self.layer_path("mart_daily_metrics"))
+        publish(state.daily_snapshot(transitions), self.path("daily_state_snapshot"))
+        publish(state.latest_snapshot(transitions), self.path("latest_state_snapshot"))
+        return read_published(self.spark, self.path("latest_state_snapshot"))
 
     def refresh_bot_bins(self) -> DataFrame:
-        valid = cleaning.valid_events(self.raw(), self.s)
-        bots = cleaning.velocity_bins(valid, self.s).where(F.col("is_bot_session")).drop(
-            "is_bot_session", "is_offline_sync"
-        )
-        publish(bots, self.layer_path("bot_bins"))
-        return read_published(self.spark, self.layer_path("bot_bins"))
+        bots = self._bot_bins_raw().drop("is_bot_session", "is_offline_sync")
+        publish(bots, self.path("bot_bins"))
+        return read_published(self.spark, self.path("bot_bins"))
 
 
 def late_delivery_profile(base: DataFrame, late: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     """Per day of the late delivery: rows, re-sent copies, new rows and new distinct rows.
 
-    Only the distinct late rows are matched against the base log (a semi join whose
-    small side AQE can broadcast), so the base log is scanned once and never shuffled
-    as a whole when the delivery is small.
+    Only the distinct late rows are matched against the base log, with the late side
+    as the build side of a semi join (AQE can broadcast it when it is small), so the
+    base log is streamed and never shuffled as a whole for a small delivery.
     """
     keys = list(EVENT_COLUMNS)
     late_keys = late.select(*keys).dropDuplicates(keys)

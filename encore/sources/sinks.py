@@ -53,7 +53,7 @@ def write_layer(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("compression", "zstd").parquet(path)
 
 
-def publish(df: DataFrame, path: str) -> str:
+def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Publish a table so that readers only ever see a complete version.
 
     The data goes to a new version folder under `path`; only after the write has fully
@@ -64,7 +64,10 @@ def publish(df: DataFrame, path: str) -> str:
     spark = df.sparkSession
     version = f"v-{uuid.uuid4().hex[:16]}"
     target = f"{path.rstrip('/')}/{version}"
-    df.write.mode("errorifexists").option("compression", "zstd").parquet(target)
+    writer = df.write.mode("errorifexists").option("compression", "zstd")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(target)
     _write_pointer(spark, path, version)
     return target
 
@@ -89,6 +92,42 @@ def _write_pointer(spark: SparkSession, path: str, version: str) -> None:
     _replace(spark, staged, f"{path.rstrip('/')}/{POINTER_FILE}")
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Replace a small text file so readers see either the old or the new content."""
+    fs, _ = _fs(spark, path)
+    staged = f"{path}.{uuid.uuid4().hex[:8]}.staged"
+    out = fs.create(_jpath(spark, staged), True)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+    _replace(spark, staged, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return None
+    jvm = spark.sparkContext._jvm
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(jpath), "UTF-8"))
+    lines = []
+    line = reader.readLine()
+    while line is not None:
+        lines.append(line)
+        line = reader.readLine()
+    reader.close()
+    return "\n".join(lines)
+
+
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of a partition column, read from the folder names of a partitioned table."""
+    fs, jpath = _fs(spark, path)
+    prefix = f"{column}="
+    return [
+        st.getPath().getName()[len(prefix):]
+        for st in fs.listStatus(jpath)
+        if st.isDirectory() and st.getPath().getName().startswith(prefix)
+    ]
+
+
 def published_path(spark: SparkSession, path: str) -> str:
     """Folder of the currently published version of a table."""
     fs, _ = _fs(spark, path)

@@ -3,35 +3,30 @@
 Each micro-batch is registered in the store under its batch id inside `foreachBatch`.
 The checkpoint records which input files were read, and a replayed batch carries the
 same id, so it replaces its own delivery instead of adding rows twice: a stop and
-restart loses nothing and counts nothing twice. Derived layers (clean, latest state,
-daily mart, bot bins) are recomputed from the store after a batch and published only
-when complete. Because they are recomputed over every delivered row, a late row counts
-in the bin and day of its own timestamp, and a bin that grows past 100 events leaves
-the clean layer even if its rows were part of an earlier result.
+restart loses nothing and counts nothing twice. A batch recomputes the days it touches
+from every delivered row of those days, so a late row counts in the bin and day of its
+own timestamp, and a bin that grows past 100 events leaves the clean layer even if its
+rows were part of an earlier result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.config import DEFAULT, Settings
 from encore.plans.deliveries import DeliveryStore
-from encore.sources.sinks import published_path
 
 
 def ingest(
     spark: SparkSession,
     source: str,
     store_root: str,
-    refresh: Callable[[DeliveryStore], object],
     files_per_batch: int = 1,
     s: Settings = DEFAULT,
 ) -> DeliveryStore:
     """Read `source` (a folder of Parquet files, or one file) as a stream until it is drained.
 
-    `refresh` runs after every micro-batch to update the derived layers.
+    Every micro-batch refreshes the per-day layers of the days it touches.
     """
     store = DeliveryStore(spark, store_root, s)
     schema = spark.read.parquet(source).schema
@@ -45,7 +40,6 @@ def ingest(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         store.add(batch, f"batch-{batch_id:012d}")
-        refresh(store)
 
     query = (
         stream.writeStream.foreachBatch(on_batch)
@@ -60,31 +54,18 @@ def ingest(
 
 
 def stream_clean_events(spark: SparkSession, source: str, store_root: str, s: Settings = DEFAULT) -> DataFrame:
-    return ingest(spark, source, store_root, DeliveryStore.refresh_clean, s=s).clean()
+    """The clean layer after the stream is drained, published as one table."""
+    return ingest(spark, source, store_root, s=s).refresh_clean()
 
 
 def stream_daily_metrics(spark: SparkSession, source: str, store_root: str, s: Settings = DEFAULT) -> DataFrame:
-    def refresh(store: DeliveryStore) -> None:
-        store.refresh_clean()
-        store.refresh_daily_metrics()
-
-    store = ingest(spark, source, store_root, refresh, s=s)
-    return store.spark.read.parquet(_current(store, "mart_daily_metrics"))
+    """The daily mart; each batch rewrites only the days it touched."""
+    return ingest(spark, source, store_root, s=s).refresh_daily_metrics()
 
 
 def stream_latest_state(spark: SparkSession, source: str, store_root: str, s: Settings = DEFAULT) -> DataFrame:
-    def refresh(store: DeliveryStore) -> None:
-        store.refresh_clean()
-        store.refresh_state()
-
-    store = ingest(spark, source, store_root, refresh, s=s)
-    return store.spark.read.parquet(_current(store, "latest_state_snapshot"))
+    return ingest(spark, source, store_root, s=s).refresh_state()
 
 
 def stream_bot_bins(spark: SparkSession, source: str, store_root: str, s: Settings = DEFAULT) -> DataFrame:
-    store = ingest(spark, source, store_root, DeliveryStore.refresh_bot_bins, s=s)
-    return store.spark.read.parquet(_current(store, "bot_bins"))
-
-
-def _current(store: DeliveryStore, name: str) -> str:
-    return published_path(store.spark, store.layer_path(name))
+    return ingest(spark, source, store_root, s=s).refresh_bot_bins()
