@@ -105,3 +105,21 @@ def test_stream_in_many_batches_and_restart(spark, small, scratch):
     assert len(DeliveryStore(spark, store_root).delivery_ids()) == 4
     again = stream_jobs.stream_clean_events(spark, f"{scratch}/incoming", store_root)
     assert again.count() == expected.count()
+
+
+def test_late_row_turns_a_bin_into_a_bot_session(spark, scratch):
+    from tests.events import listen, log
+
+    day = 86400
+    base = [listen(1, 0, 1000 + i) for i in range(100)] + [listen(1, 20 * day, 7), listen(2, 40 * day, 8)]
+    late = [listen(1, 0, 5000), listen(1, 0, 1000)]  # one new row in the bin, one re-sent copy
+    store = DeliveryStore(spark, scratch)
+    store.add(log(spark, base), "base")
+    assert store.clean().where("uid = 1 and timestamp = 0").count() == 100
+    touched = store.add(log(spark, late), "late")
+    assert touched == [0]
+    clean = store.clean()
+    assert clean.where("uid = 1 and timestamp = 0").count() == 0
+    assert clean.where("uid = 1").first().is_suspected_bot_user
+    together = cleaning.clean_events(log(spark, base + late))
+    assert clean.count() == together.count() == 2 and clean.exceptAll(together).count() == 0
