@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.config import DEFAULT, EVENT_COLUMNS, Settings
+from encore.config import DEFAULT, EVENT_COLUMNS, EVENT_TYPES, Settings
 from encore.functions import columns as C
 from encore.operators.profiling import length_p99
 from encore.functions.stats import one_row_stack
@@ -88,16 +88,25 @@ def classify_velocity(bins: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     )
 
 
+def type_bit():
+    """One bit per known event type, so the distinct types of a group are the bits set
+    in a bitwise OR: a plain, code-generated aggregate instead of a set of strings."""
+    bit = F.lit(0)
+    for i, name in enumerate(EVENT_TYPES):
+        bit = F.when(C.etype == name, F.lit(1 << i)).otherwise(bit)
+    return bit
+
+
 def velocity_bins(valid: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     """Per (uid, timestamp) of valid distinct rows: counts and the two velocity labels.
 
-    Valid rows carry one of five event types, so their distinct count is the size of a
-    set of at most five strings; only the item count is a true distinct aggregate.
+    Valid rows carry one of the five known types, so their distinct count is the number
+    of bits in an OR of per-type bits; only the item count is a true distinct aggregate.
     """
     bins = valid.groupBy("uid", "timestamp").agg(
         F.count(F.lit(1)).alias("events_in_5s"),
         F.count_distinct(C.item).alias("unique_items_in_5s"),
-        F.size(F.collect_set(C.etype)).cast("long").alias("event_types_in_5s"),
+        F.bit_count(F.bit_or(type_bit())).cast("long").alias("event_types_in_5s"),
     )
     return classify_velocity(bins, s).select(*BIN_COLUMNS)
 
@@ -128,11 +137,11 @@ def assemble_clean(valid: DataFrame, bins: DataFrame, p99: DataFrame, s: Setting
     left join followed by the bot filter, and lets the filter reach the bin side.
     """
     listen = C.is_listen()
-    joined = valid.join(kept_bins(bins), ["uid", "timestamp"], "inner").crossJoin(p99)
+    joined = valid.join(kept_bins(bins), ["uid", "timestamp"], "inner")
     out = C.with_playback(joined, s.day_seconds).withColumns(
         {
             "is_replayed_over_100pct": listen & (C.ratio > 100),
-            "is_long_content": listen & (C.length > F.col("length_p99")),
+            "is_long_content": listen & (C.length > p99.scalar()),
             "sequence_eligible": ~(F.col("is_bot_session") | F.col("is_offline_sync")),
         }
     )

@@ -226,9 +226,14 @@ def anomaly_summary(raw: DataFrame, s: Settings = DEFAULT) -> DataFrame:
 
 
 def with_anomaly_flags(distinct_raw: DataFrame, p99: DataFrame, s: Settings = DEFAULT) -> DataFrame:
-    """Add the ten nullable flags; `p99` is the one-row long-content threshold."""
+    """Add the ten nullable flags; `p99` is the one-row long-content threshold.
+
+    The threshold enters as a scalar subquery: computed once, then a constant inside the
+    generated code of the projection.
+    """
     listen = C.is_listen()
-    return distinct_raw.crossJoin(p99).withColumns(
+    threshold = p99.scalar()
+    return distinct_raw.withColumns(
         {
             "anomaly_missing_core": C.core_missing(),
             "anomaly_playback_structure": C.playback_mismatch(),
@@ -239,9 +244,9 @@ def with_anomaly_flags(distinct_raw: DataFrame, p99: DataFrame, s: Settings = DE
             "anomaly_nonpositive_length": listen & (C.length <= 0),
             "anomaly_hard_length": listen & (C.length > s.max_track_seconds),
             "anomaly_ratio_over_100": listen & (C.ratio > 100),
-            "review_long_track": listen & (C.length > F.col("length_p99")),
+            "review_long_track": listen & (C.length > threshold),
         }
-    ).drop("length_p99")
+    )
 
 
 def deduplicate(events: DataFrame) -> DataFrame:

@@ -181,8 +181,7 @@ class DeliveryStore:
         out = (
             core.join(users, "uid", "left")
             .withColumn("is_suspected_bot_user", F.coalesce(F.col("is_suspected_bot_user"), F.lit(False)))
-            .crossJoin(self.length_p99())
-            .withColumn("is_long_content", C.is_listen() & (C.length > F.col("length_p99")))
+            .withColumn("is_long_content", C.is_listen() & (C.length > self.length_p99().scalar()))
         )
         return out.select(*cleaning.CLEAN_COLUMNS)
 
