@@ -82,14 +82,29 @@ def decode_state(transitions: DataFrame) -> DataFrame:
 
 
 def state_transitions(clean: DataFrame, s: Settings = DEFAULT) -> DataFrame:
-    """First candidate of each key and every change of value, in time order."""
+    """First candidate of each key and every change of value, in time order.
+
+    One ordered pass over the bins: a key whose first bin is false also emits the
+    synthetic true state at -1 before it (the same rows as the union of the bins with
+    `initial_states`), so the bins are computed and shuffled once.
+    """
     bins = state_bins(clean, s)
-    candidates = bins.unionByName(initial_states(bins))
     order = Window.partitionBy(*KEY).orderBy("state_timestamp")
-    changes = candidates.withColumn("_prev", F.lag("state_value").over(order)).where(
-        F.col("_prev").isNull() | (F.col("_prev") != F.col("state_value"))
+    prev = F.lag("state_value").over(order)
+    staged = bins.withColumn("_prev", prev)
+    synthetic = F.struct(
+        F.lit(-1).cast("long").alias("state_timestamp"),
+        F.lit(-1).cast("long").alias("valid_from_day"),
+        F.lit(True).alias("state_value"),
+        F.lit(True).alias("is_synthetic"),
+        F.lit(False).alias("is_offline_sync"),
     )
-    return decode_state(changes.drop("_prev")).select(*TRANSITION_COLUMNS)
+    actual = F.struct("state_timestamp", "valid_from_day", "state_value", "is_synthetic", "is_offline_sync")
+    first_false = F.col("_prev").isNull() & ~F.col("state_value")
+    changed = F.col("_prev").isNull() | (F.col("_prev") != F.col("state_value"))
+    emitted = F.filter(F.array(F.when(first_false, synthetic), F.when(changed, actual)), lambda x: x.isNotNull())
+    changes = staged.select(*KEY, F.inline(emitted))
+    return decode_state(changes).select(*TRANSITION_COLUMNS)
 
 
 def daily_snapshot(transitions: DataFrame) -> DataFrame:
