@@ -16,6 +16,10 @@ the version that holds it, so a failed refresh leaves the previous state readabl
 layer-wide inputs are kept small and applied when the clean layer is read: the
 suspected-bot users (from the stored bot bins) and the long-content threshold (from
 per-delivery length histograms).
+
+State histories span the whole log, so they are kept by (uid, item_id) hash bucket
+instead: a refresh recomputes only the pairs that have an action in a refreshed block
+and rewrites the buckets holding them, carrying the other pairs' rows over.
 """
 
 from __future__ import annotations
@@ -46,6 +50,8 @@ from encore.sources.sinks import (
 _ID = re.compile(r"^[A-Za-z0-9_.-]+$")
 # Deliveries and per-day layers are kept in blocks of whole days; a refresh recomputes whole blocks.
 BLOCK_DAYS = 7
+# State layers are kept in this many hash buckets of (uid, item_id).
+STATE_BUCKETS = 64
 # Clean columns that depend on the whole layer rather than on one day.
 LAYER_WIDE = ("is_suspected_bot_user", "is_long_content")
 
@@ -113,13 +119,16 @@ class DeliveryStore:
 
     # Per-day layers
 
-    def _manifest(self) -> dict[int, str]:
-        """Block -> version folder holding that block's per-day layers."""
-        text = read_text(self.spark, self.path("MANIFEST"))
+    def _manifest(self, name: str = "MANIFEST") -> dict[int, str]:
+        """Block (or bucket) -> version folder holding it."""
+        text = read_text(self.spark, self.path(name))
         if not text:
             return {}
         pairs = (line.split("\t") for line in text.splitlines() if line)
-        return {int(day): version for day, version in pairs}
+        return {int(key): version for key, version in pairs}
+
+    def _write_manifest(self, name: str, mapping: dict[int, str]) -> None:
+        write_text(self.spark, self.path(name), "".join(f"{k}\t{v}\n" for k, v in sorted(mapping.items())))
 
     def _refresh_blocks(self, blocks: list[int]) -> None:
         if not blocks:
@@ -139,18 +148,24 @@ class DeliveryStore:
             )
             core_path = f"{self.path('core')}/{version}"
             core.write.option("compression", "zstd").parquet(core_path)
+            # Pairs with an action in these blocks: their state histories may have changed.
+            valid.where(~C.is_listen()).select("uid", "item_id").distinct().write.parquet(
+                f"{self.path('touched_pairs')}/{version}"
+            )
         finally:
             valid.unpersist()
         src = marts.scan_source(self.spark.read.parquet(core_path), self.s.day_seconds)
         marts.mart_daily_metrics(src, self.s).write.parquet(f"{self.path('daily_by_day')}/{version}")
+        pending = read_text(self.spark, self.path("PENDING_STATE")) or ""
+        write_text(self.spark, self.path("PENDING_STATE"), pending + version + "\n")
         manifest = self._manifest()
         manifest.update({int(d): version for d in blocks})
         # Published last: until it is replaced, readers see the previous blocks.
-        write_text(self.spark, self.path("MANIFEST"), "".join(f"{d}\t{v}\n" for d, v in sorted(manifest.items())))
+        self._write_manifest("MANIFEST", manifest)
 
-    def _by_manifest(self, layer: str, block: F.Column) -> DataFrame:
-        """Union of a per-day layer, each block taken from the version the manifest names."""
-        manifest = self._manifest()
+    def _by_manifest(self, layer: str, block: F.Column, name: str = "MANIFEST") -> DataFrame:
+        """Union of a layer, each block (or bucket) taken from the version the manifest names."""
+        manifest = self._manifest(name)
         if not manifest:
             raise FileNotFoundError(f"nothing refreshed in {self.root}")
         versions: dict[str, list[int]] = {}
@@ -197,14 +212,60 @@ class DeliveryStore:
         publish(self.daily_metrics(), self.path("mart_daily_metrics"))
         return read_published(self.spark, self.path("mart_daily_metrics"))
 
+    # State layers, kept in hash buckets of (uid, item_id)
+
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64("uid", "item_id"), F.lit(STATE_BUCKETS))
+
     def refresh_state(self) -> DataFrame:
-        """Transitions, daily and latest snapshots from the current clean layer."""
-        transitions_path = self.path("state_transitions")
-        publish(state.state_transitions(self.clean(), self.s), transitions_path)
-        transitions = read_published(self.spark, transitions_path)
-        publish(state.daily_snapshot(transitions), self.path("daily_state_snapshot"))
-        publish(state.latest_snapshot(transitions), self.path("latest_state_snapshot"))
-        return read_published(self.spark, self.path("latest_state_snapshot"))
+        """Bring transitions and the daily and latest snapshots up to date.
+
+        Only pairs with an action in a block refreshed since the last call are
+        recomputed, from their clean actions over the whole log; the buckets holding
+        them are rewritten with the other pairs' rows carried over unchanged (copy on
+        write). The first call builds every bucket.
+        """
+        manifest = self._manifest("STATE_MANIFEST")
+        pending = [v for v in (read_text(self.spark, self.path("PENDING_STATE")) or "").splitlines() if v]
+        if manifest and not pending:
+            return self.latest_state()
+        version = f"v-{uuid.uuid4().hex[:16]}"
+        actions = self.clean().where(~C.is_listen())
+        if manifest:
+            touched = reduce(
+                lambda a, b: a.unionByName(b),
+                [self.spark.read.parquet(f"{self.path('touched_pairs')}/{v}") for v in pending],
+            ).distinct()
+            touched_path = f"{self.path('touched_pairs_merged')}/{version}"
+            touched.withColumn("bucket", self._bucket()).write.parquet(touched_path)
+            touched = self.spark.read.parquet(touched_path)
+            buckets = sorted(r.bucket for r in touched.select("bucket").distinct().collect())
+            fresh = state.state_transitions(actions.join(touched.drop("bucket"), ["uid", "item_id"], "left_semi"), self.s)
+            kept = self._by_manifest("transitions", self._bucket(), "STATE_MANIFEST").where(
+                self._bucket().isin(buckets)
+            ).join(touched.drop("bucket"), ["uid", "item_id"], "left_anti")
+            transitions = kept.unionByName(fresh)
+        else:
+            buckets = list(range(STATE_BUCKETS))
+            transitions = state.state_transitions(actions, self.s)
+        transitions_path = f"{self.path('transitions')}/{version}"
+        transitions.write.option("compression", "zstd").parquet(transitions_path)
+        stored = self.spark.read.parquet(transitions_path)
+        state.daily_snapshot(stored).write.parquet(f"{self.path('daily_snapshot')}/{version}")
+        state.latest_snapshot(stored).write.parquet(f"{self.path('latest_snapshot')}/{version}")
+        manifest.update({b: version for b in buckets})
+        self._write_manifest("STATE_MANIFEST", manifest)
+        write_text(self.spark, self.path("PENDING_STATE"), "")
+        return self.latest_state()
+
+    def transitions(self) -> DataFrame:
+        return self._by_manifest("transitions", self._bucket(), "STATE_MANIFEST")
+
+    def daily_state(self) -> DataFrame:
+        return self._by_manifest("daily_snapshot", self._bucket(), "STATE_MANIFEST")
+
+    def latest_state(self) -> DataFrame:
+        return self._by_manifest("latest_snapshot", self._bucket(), "STATE_MANIFEST")
 
     def refresh_bot_bins(self) -> DataFrame:
         bots = self._bot_bins_raw().drop("is_bot_session", "is_offline_sync")

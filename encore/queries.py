@@ -433,11 +433,13 @@ def run_full_refresh(spark, folder):
 # Late deliveries
 
 
-def _merged_store(spark, folder) -> late_job.DeliveryStore:
+def _merged_store(spark, folder, keep_state: bool = False) -> late_job.DeliveryStore:
+    """A store holding the log, then updated with the later delivery."""
     store = late_job.DeliveryStore(spark, run_dir(spark, "deliveries"))
     store.add(raw_events(spark, folder), "multi_event")
+    if keep_state:
+        store.refresh_state()
     store.add(late_events(spark, folder), "multi_event_late")
-    store.refresh_clean()
     return store
 
 
@@ -446,11 +448,11 @@ def late_delivery_profile(spark, folder):
 
 
 def merge_late_delivery(spark, folder):
-    return _merged_store(spark, folder).clean()
+    return _merged_store(spark, folder).refresh_clean()
 
 
 def upsert_latest_state_late(spark, folder):
-    return _merged_store(spark, folder).refresh_state()
+    return _merged_store(spark, folder, keep_state=True).refresh_state()
 
 
 def merge_daily_metrics_late(spark, folder):

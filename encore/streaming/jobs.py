@@ -23,10 +23,12 @@ def ingest(
     store_root: str,
     files_per_batch: int = 1,
     s: Settings = DEFAULT,
+    keep_state: bool = False,
 ) -> DeliveryStore:
     """Read `source` (a folder of Parquet files, or one file) as a stream until it is drained.
 
-    Every micro-batch refreshes the per-day layers of the days it touches.
+    Every micro-batch refreshes the per-day layers of the days it touches, and with
+    `keep_state` also the state histories of the pairs it touches.
     """
     store = DeliveryStore(spark, store_root, s)
     schema = spark.read.parquet(source).schema
@@ -40,6 +42,8 @@ def ingest(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         store.add(batch, f"batch-{batch_id:012d}")
+        if keep_state:
+            store.refresh_state()
 
     query = (
         stream.writeStream.foreachBatch(on_batch)
@@ -64,7 +68,8 @@ def stream_daily_metrics(spark: SparkSession, source: str, store_root: str, s: S
 
 
 def stream_latest_state(spark: SparkSession, source: str, store_root: str, s: Settings = DEFAULT) -> DataFrame:
-    return ingest(spark, source, store_root, s=s).refresh_state()
+    """The latest like and dislike state, upserted after every batch."""
+    return ingest(spark, source, store_root, s=s, keep_state=True).latest_state()
 
 
 def stream_bot_bins(spark: SparkSession, source: str, store_root: str, s: Settings = DEFAULT) -> DataFrame:

@@ -123,3 +123,31 @@ def test_late_row_turns_a_bin_into_a_bot_session(spark, scratch):
     assert clean.where("uid = 1").first().is_suspected_bot_user
     together = cleaning.clean_events(log(spark, base + late))
     assert clean.count() == together.count() == 2 and clean.exceptAll(together).count() == 0
+
+
+def test_state_upsert_with_late_actions(spark, scratch):
+    from tests.events import action, log
+
+    from encore.operators import state
+
+    day = 86400
+    base = [
+        action(1, 100, 10, "like"), action(1, 2 * day, 10, "unlike"),
+        action(1, 500, 11, "like"),
+        action(2, 30 * day, 12, "dislike"),
+    ]
+    late = [
+        action(1, day, 10, "unlike"),     # older than the known unlike, which now repeats it
+        action(1, 500, 11, "unlike"),     # lands in the bin of its reversal: cancels the bin
+        action(3, 60 * day, 13, "unlike"),  # a new pair starting with a reversal: synthetic initial state
+    ]
+    store = DeliveryStore(spark, scratch)
+    store.add(log(spark, base), "base")
+    before = {(r.uid, r.item_id): r.is_liked for r in store.refresh_state().collect()}
+    assert before == {(1, 10): False, (1, 11): True, (2, 12): False}
+    store.add(log(spark, late), "late")
+    after = store.refresh_state()
+    expected = state.latest_snapshot(state.state_transitions(cleaning.clean_events(log(spark, base + late))))
+    assert after.count() == expected.count() and after.exceptAll(expected).count() == 0
+    rows = {(r.uid, r.item_id): (r.is_liked, r.last_state_timestamp) for r in after.collect()}
+    assert rows[(1, 10)] == (False, day) and (1, 11) not in rows and rows[(3, 13)] == (False, 60 * day)
