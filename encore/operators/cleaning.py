@@ -130,22 +130,27 @@ def kept_bins(bins: DataFrame) -> DataFrame:
     )
 
 
-def assemble_clean(valid: DataFrame, bins: DataFrame, p99: DataFrame, s: Settings = DEFAULT) -> DataFrame:
-    """Attach bins to valid rows, drop bot bins and add the curation columns.
-
-    Every valid row has its bin, so an inner join with the non-bot bins equals the
-    left join followed by the bot filter, and lets the filter reach the bin side.
-    """
+def with_curation_flags(df: DataFrame, p99: DataFrame) -> DataFrame:
+    """Replays over 100%, long content above the raw-listen threshold, and sequence
+    eligibility (neither bot session nor offline sync) on rows carrying bin labels."""
     listen = C.is_listen()
-    joined = valid.join(kept_bins(bins), ["uid", "timestamp"], "inner")
-    out = C.with_playback(joined, s.day_seconds).withColumns(
+    return df.withColumns(
         {
             "is_replayed_over_100pct": listen & (C.ratio > 100),
             "is_long_content": listen & (C.length > p99.scalar()),
             "sequence_eligible": ~(F.col("is_bot_session") | F.col("is_offline_sync")),
         }
     )
-    return out.select(*CLEAN_COLUMNS)
+
+
+def assemble_clean(valid: DataFrame, bins: DataFrame, p99: DataFrame, s: Settings = DEFAULT) -> DataFrame:
+    """Attach bins to valid rows, drop bot bins and add the curation columns.
+
+    Every valid row has its bin, so an inner join with the non-bot bins equals the
+    left join followed by the bot filter, and lets the filter reach the bin side.
+    """
+    joined = valid.join(kept_bins(bins), ["uid", "timestamp"], "inner")
+    return with_curation_flags(C.with_playback(joined, s.day_seconds), p99).select(*CLEAN_COLUMNS)
 
 
 def clean_events(raw: DataFrame, s: Settings = DEFAULT) -> DataFrame:
@@ -211,3 +216,23 @@ def cleaning_summary(raw: DataFrame, bins: DataFrame, clean: DataFrame, s: Setti
     ]
     entries = [(f"'{n}'", f"cast(`{n}` as bigint)") for n in names]
     return one_row_stack(row, entries, ["metric", "value"])
+
+
+def removal_counts(raw: DataFrame, bins: DataFrame, clean: DataFrame, s: Settings = DEFAULT) -> DataFrame:
+    """Rows removed at each curation step, counted exactly so that they reconcile:
+    raw_rows - exact_duplicates_removed - invalid_rows_removed_exact - bot_rows_removed = clean_rows.
+    """
+    distinct = deduplicate(raw)
+    return (
+        raw.agg(F.count(F.lit(1)).alias("raw_rows"))
+        .crossJoin(distinct.agg(F.count(F.lit(1)).alias("_distinct"), F.count_if(invalid_row(s)).alias("invalid_rows_removed_exact")))
+        .crossJoin(bins.agg(F.coalesce(F.sum(F.when(F.col("is_bot_session"), F.col("events_in_5s"))), F.lit(0)).alias("bot_rows_removed")))
+        .crossJoin(clean.agg(F.count(F.lit(1)).alias("clean_rows")))
+        .select(
+            "raw_rows",
+            (F.col("raw_rows") - F.col("_distinct")).alias("exact_duplicates_removed"),
+            "invalid_rows_removed_exact",
+            F.col("bot_rows_removed").cast("long"),
+            "clean_rows",
+        )
+    )

@@ -19,6 +19,23 @@ def listens(df: DataFrame) -> DataFrame:
     return df.where(C.is_listen())
 
 
+def actions(df: DataFrame) -> DataFrame:
+    """Rows that are not listens (event_type is not NULL and not 'listen')."""
+    return df.where(~C.is_listen())
+
+
+def likes(df: DataFrame) -> DataFrame:
+    """Like rows; a table without an event_type column (the likes export) is all likes."""
+    if "event_type" not in df.columns:
+        return df
+    return df.where(C.is_type("like"))
+
+
+def preview(df: DataFrame, n: int = 5, drop: tuple[str, ...] = ()) -> DataFrame:
+    """The first n rows of a derived table, without the given columns, for a quick look."""
+    return df.drop(*drop).limit(n)
+
+
 def overview(raw: DataFrame) -> DataFrame:
     """rows; distinct users, items and event types (NULL counted); timestamp range."""
     return raw.agg(

@@ -104,6 +104,12 @@ def validate_transitions(transitions: DataFrame) -> DataFrame:
     )
 
 
+def unexpected_labels(df: DataFrame, column: str, allowed: tuple[str, ...]) -> DataFrame:
+    """Observed labels outside the allowed set (NULL included), one row each."""
+    allowed_df = df.sparkSession.createDataFrame([(a,) for a in allowed], f"`{column}` string")
+    return df.select(column).distinct().join(allowed_df, df[column].eqNullSafe(allowed_df[column]), "left_anti")
+
+
 def checks_from_values(spark: SparkSession, values: list[tuple[str, float, float]]) -> DataFrame:
     """Check rows for facts known on the driver (file presence, column sets)."""
     rows = [(name, float(actual) == float(expected), float(actual), float(expected)) for name, actual, expected in values]

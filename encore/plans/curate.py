@@ -18,7 +18,7 @@ from encore.config import DEFAULT, EVENT_COLUMNS, Settings
 from encore.operators import cleaning, profiling, quality, state
 from encore.operators.validation import assert_passed, validate_clean, validate_transitions
 from encore.sources.events import read_events
-from encore.sources.sinks import publish, read_published
+from encore.sources.sinks import publish, published_path, read_published, total_bytes
 
 CURATED_TABLES = (
     "enriched_events",
@@ -82,3 +82,12 @@ def curate(spark: SparkSession, raw_path: str, out_dir: str, s: Settings = DEFAU
     assert_passed(validate_clean(clean))
     assert_passed(validate_transitions(transitions))
     return row_counts(spark, paths, "table_name")
+
+
+def layer_sizes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Bytes and MiB of each published curated table under `out_dir`."""
+    rows = []
+    for name in CURATED_TABLES:
+        size = total_bytes(spark, published_path(spark, f"{out_dir.rstrip('/')}/{name}"))
+        rows.append((name, size, round(size / 1_048_576, 3)))
+    return spark.createDataFrame(rows, "table_name string, bytes long, size_mib double")

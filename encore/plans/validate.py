@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,6 +54,42 @@ def compact_mart_checks(spark: SparkSession, likes_path: str, marts_dir: str, s:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def compact_mart_report(spark: SparkSession, likes_path: str, marts_dir: str, s: Settings = DEFAULT) -> DataFrame:
+    """Figures of a compact-mart validation run as (metric, value) rows: source and like
+    interactions, users, items, periods, the share of each segment, the size of each
+    tier and the bytes of each mart."""
+    likes = read_likes(spark, likes_path)
+    marts = read_marts(spark, marts_dir, COMPACT_MARTS)
+    totals = V.like_totals(likes, s).select(
+        F.col("like_interactions").alias("source_interactions"),
+        F.col("like_interactions"),
+        F.col("like_users").alias("users"),
+        F.col("like_items").alias("items"),
+        "periods",
+    )
+    base = totals.selectExpr(
+        "stack(5, 'source_interactions', cast(source_interactions as double), 'like_interactions', "
+        "cast(like_interactions as double), 'users', cast(users as double), 'items', cast(items as double), "
+        "'periods', cast(periods as double)) as (metric, value)"
+    )
+    users = marts["compact_user_segments"]
+    shares = users.groupBy("segment").agg(F.count(F.lit(1)).alias("_n")).select(
+        F.concat(F.lit("segment_share_"), F.col("segment")).alias("metric"),
+        (F.col("_n") / F.sum("_n").over(Window.partitionBy())).alias("value"),
+    )
+    tiers = marts["compact_content_health"].groupBy("content_tier").agg(F.count(F.lit(1)).cast("double").alias("value")).select(
+        F.concat(F.lit("tier_count_"), F.col("content_tier")).alias("metric"), "value"
+    )
+    sizes = spark.createDataFrame(
+        [
+            (f"file_size_bytes_{name}", float(total_bytes(spark, published_path(spark, f"{marts_dir.rstrip('/')}/{name}"))))
+            for name in COMPACT_MARTS
+        ],
+        "metric string, value double",
+    )
+    return base.unionByName(shares).unionByName(tiers).unionByName(sizes)
+
+
 def validate_marts(spark: SparkSession, likes_path: str, marts_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """Run the compact checks and fail naming every failed one."""
     return V.assert_passed(compact_mart_checks(spark, likes_path, marts_dir, s).cache())

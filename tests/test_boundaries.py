@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from encore.functions import columns as C
 from encore.functions.stats import global_rank, nearest_rank
 from encore.operators import cleaning, marts, profiling, quality
+from encore.operators.validation import unexpected_labels
 from encore.plans.curate import MisalignedTimestampsError, guard_alignment
 from encore.sources.events import MissingColumnsError, require_columns
 from tests.events import action, listen, log
@@ -127,3 +128,24 @@ def test_guards(spark):
         require_columns(spark.createDataFrame([(1,)], "x long"), ["uid", "event_type", "x"])
     with pytest.raises(MisalignedTimestampsError):
         guard_alignment(log(spark, [listen(1, 7, 1)]))
+
+
+def test_removal_counts_reconcile(spark):
+    rows = bin_rows(1, 0, 101) + [listen(2, 0, 1), listen(2, 0, 1), listen(2, 5, 2, length=0), action(3, 0, 4, "like")]
+    raw = log(spark, rows)
+    valid = cleaning.valid_events(raw)
+    bins = cleaning.velocity_bins(valid)
+    r = cleaning.removal_counts(raw, bins, cleaning.clean_events(raw)).first()
+    assert (r.exact_duplicates_removed, r.invalid_rows_removed_exact, r.bot_rows_removed, r.clean_rows) == (1, 1, 101, 2)
+    assert r.raw_rows - r.exact_duplicates_removed - r.invalid_rows_removed_exact - r.bot_rows_removed == r.clean_rows
+
+
+def test_unexpected_labels(spark):
+    df = spark.createDataFrame([("Cold",), ("Warm",), (None,), ("Cold",)], "segment string")
+    got = sorted((r.segment or "") for r in unexpected_labels(df, "segment", ("Cold", "Explorer")).collect())
+    assert got == ["", "Warm"]
+
+
+def test_likes_slice_without_event_type(spark):
+    df = spark.createDataFrame([(1, 2, 0, 1)], "uid long, item_id long, timestamp long, is_organic int")
+    assert profiling.likes(df).count() == 1
