@@ -11,9 +11,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# A table of distinct rows may carry the number of copies of each row in this column;
+# counts and histograms then weight each row by it.
+COPIES = "_copies"
+
+
+def row_weight(df: DataFrame) -> Column:
+    return F.col(COPIES) if COPIES in df.columns else F.lit(1)
+
+
+def weighted_count(df: DataFrame, condition: Column | None = None) -> Column:
+    """Rows meeting `condition` (all rows when None), counting copies when present."""
+    if COPIES not in df.columns:
+        return F.count(F.lit(1)) if condition is None else F.count_if(condition)
+    weight = F.col(COPIES) if condition is None else F.when(condition, F.col(COPIES))
+    return F.coalesce(F.sum(weight), F.lit(0)).cast("long")
+
+
 def value_histogram(df: DataFrame, value: str, groups: tuple[str, ...] = ()) -> DataFrame:
     """Rows per distinct non-null value (per group): columns *groups, value, _n."""
-    return df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_n"))
+    return df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(weighted_count(df).alias("_n"))
 
 
 def _cumulative(hist: DataFrame, value: str, groups: tuple[str, ...]) -> DataFrame:

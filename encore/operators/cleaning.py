@@ -181,13 +181,15 @@ def largest_bin(clean: DataFrame) -> DataFrame:
     return per_bin.agg(F.coalesce(F.max("_n"), F.lit(0)).alias("max_events_in_clean_5s_bin"))
 
 
-def cleaning_summary(raw: DataFrame, bins: DataFrame, clean: DataFrame, s: Settings = DEFAULT) -> DataFrame:
+def cleaning_summary(
+    raw: DataFrame, bins: DataFrame, clean: DataFrame, s: Settings = DEFAULT, counters: DataFrame | None = None
+) -> DataFrame:
     """Six metrics of a curation run.
 
     invalid_rows_removed adds eight overlapping raw counters, so a row failing several
     checks, or duplicated, counts more than once; it can exceed the rows removed.
     """
-    q = quality_counters(raw, s).select(
+    q = (quality_counters(raw, s) if counters is None else counters).select(
         F.col("rows").alias("raw_rows"),
         F.col("exact_duplicate_rows").alias("exact_duplicates_removed"),
         (

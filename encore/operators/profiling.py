@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from encore.config import COMPLETION_BANDS, DEFAULT, EVENT_COLUMNS, Settings
 from encore.functions import columns as C
-from encore.functions.stats import nearest_rank, one_row_stack, sql_str
+from encore.functions.stats import COPIES, nearest_rank, one_row_stack, sql_str
 
 
 def listens(df: DataFrame) -> DataFrame:
@@ -97,7 +97,8 @@ def listen_profile(raw: DataFrame, s: Settings = DEFAULT) -> DataFrame:
 
 def length_p99(raw: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     """One row, one column `length_p99`: the long-content threshold of raw listens."""
-    lis = listens(raw).select("track_length_seconds")
+    lis = listens(raw)
+    lis = lis.select("track_length_seconds", *([COPIES] if COPIES in lis.columns else []))
     return nearest_rank(lis, "track_length_seconds", s.long_content_quantile, "length_p99")
 
 

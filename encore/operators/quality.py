@@ -1,8 +1,10 @@
 """Data-quality checks on the raw log, the enriched layer and its row anomalies.
 
-The counters run on raw rows, duplicates included. Sequence checks pre-aggregate
-actions per (pair, timestamp, type) before any ordered pass, so a group of copies
-never reaches a window as individual rows.
+The counters run on raw rows, duplicates included. They accept either the raw log or
+its distinct rows with a copy count (`with_copies`): one aggregation of the raw log then
+feeds every raw-level profile, each weighting a row by its copies. Sequence checks
+pre-aggregate actions per (pair, timestamp, type) before any ordered pass, so a group
+of copies never reaches a window as individual rows.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 
 from encore.config import DEFAULT, EVENT_COLUMNS, Settings
 from encore.functions import columns as C
-from encore.functions.stats import nearest_rank, one_row_stack, sql_str
+from encore.functions.stats import COPIES, nearest_rank, one_row_stack, sql_str, weighted_count
 from encore.operators.profiling import length_p99, listens
 
 FLAG_COLUMNS = (
@@ -31,23 +33,34 @@ FLAG_COLUMNS = (
 INVALIDATING_FLAGS = FLAG_COLUMNS[:8]
 
 
+def with_copies(raw: DataFrame) -> DataFrame:
+    """Distinct rows of the raw log with the number of copies of each (map-side combined)."""
+    return raw.groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias(COPIES))
+
+
 def quality_counters(raw: DataFrame, s: Settings = DEFAULT) -> DataFrame:
+    """Raw-log counters; `raw` may be the raw log or `with_copies` of it."""
     listen = C.is_listen()
+
+    def n(cond=None):
+        return weighted_count(raw, cond)
+
+    unique = F.count(F.lit(1)) if COPIES in raw.columns else F.count_distinct(F.struct(*EVENT_COLUMNS))
     return raw.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(C.core_missing()).alias("missing_core_fields"),
-        F.count_if(C.invalid_organic()).alias("invalid_is_organic"),
-        F.count_if(C.invalid_type()).alias("invalid_event_type"),
-        F.count_if(C.playback_mismatch()).alias("structural_playback_mismatch"),
-        F.count_if(C.ratio < 0).alias("negative_played_ratio"),
-        F.count_if(C.length < 0).alias("negative_track_length"),
-        F.count_if(listen & (C.ratio > 100)).alias("played_ratio_over_100"),
-        F.count_if(listen & (C.length <= 0)).alias("nonpositive_track_length"),
-        F.count_if(listen & (C.length > s.max_track_seconds)).alias("track_length_over_4h"),
-        F.count_if(
-            listen & (C.length.cast("double") * C.ratio.cast("double") / F.lit(100.0) > C.length)
-        ).alias("played_seconds_over_track_length"),
-        F.count_distinct(F.struct(*EVENT_COLUMNS)).alias("unique_rows"),
+        n().alias("rows"),
+        n(C.core_missing()).alias("missing_core_fields"),
+        n(C.invalid_organic()).alias("invalid_is_organic"),
+        n(C.invalid_type()).alias("invalid_event_type"),
+        n(C.playback_mismatch()).alias("structural_playback_mismatch"),
+        n(C.ratio < 0).alias("negative_played_ratio"),
+        n(C.length < 0).alias("negative_track_length"),
+        n(listen & (C.ratio > 100)).alias("played_ratio_over_100"),
+        n(listen & (C.length <= 0)).alias("nonpositive_track_length"),
+        n(listen & (C.length > s.max_track_seconds)).alias("track_length_over_4h"),
+        n(listen & (C.length.cast("double") * C.ratio.cast("double") / F.lit(100.0) > C.length)).alias(
+            "played_seconds_over_track_length"
+        ),
+        unique.alias("unique_rows"),
     ).withColumn("exact_duplicate_rows", F.col("rows") - F.col("unique_rows"))
 
 
@@ -62,9 +75,8 @@ def inconsistent_lengths(raw: DataFrame) -> DataFrame:
 
 def long_tracks(raw: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     threshold = length_p99(raw, s)
-    count = listens(raw).crossJoin(threshold).agg(
-        F.count_if(C.length > F.col("length_p99")).alias("long_track_listens")
-    )
+    lis = listens(raw)
+    count = lis.agg(weighted_count(lis, C.length > threshold.scalar()).alias("long_track_listens"))
     return threshold.crossJoin(count)
 
 
@@ -112,9 +124,8 @@ def repeated_actions(raw: DataFrame) -> DataFrame:
     Copies within one (pair, timestamp, type) group are counted by aggregation; only the
     group boundaries need an ordered pass, over one row per group.
     """
-    groups = _family_actions(raw).groupBy("family", "uid", "item_id", "timestamp", "event_type").agg(
-        F.count(F.lit(1)).alias("_n")
-    )
+    fam = _family_actions(raw)
+    groups = fam.groupBy("family", "uid", "item_id", "timestamp", "event_type").agg(weighted_count(fam).alias("_n"))
     order = Window.partitionBy("family", "uid", "item_id").orderBy(
         F.col("timestamp").asc_nulls_first(), F.col("event_type").asc()
     )
@@ -151,7 +162,7 @@ def state_family_profile(raw: DataFrame) -> DataFrame:
 
 def burst_bins(raw: DataFrame) -> DataFrame:
     return raw.groupBy("uid", "timestamp").agg(
-        F.count(F.lit(1)).alias("events"),
+        weighted_count(raw).alias("events"),
         C.count_distinct_with_null(C.item).alias("items"),
         C.count_distinct_with_null(C.etype).alias("event_types"),
     )
@@ -192,9 +203,12 @@ ANOMALY_CHECKS = (
 )
 
 
-def anomaly_summary(raw: DataFrame, s: Settings = DEFAULT) -> DataFrame:
-    """The twenty checks with their candidate counts, by candidates descending."""
-    counters = quality_counters(raw, s)
+def anomaly_summary(raw: DataFrame, s: Settings = DEFAULT, counters: DataFrame | None = None) -> DataFrame:
+    """The twenty checks with their candidate counts, by candidates descending.
+
+    `counters` may pass in an already computed `quality_counters` row.
+    """
+    counters = quality_counters(raw, s) if counters is None else counters
     long_count = long_tracks(raw, s).select("long_track_listens")
     inconsistent = inconsistent_lengths(raw).agg(F.count(F.lit(1)).alias("inconsistent_item_length"))
     contradictions = contradictory_bins(raw).agg(F.count(F.lit(1)).alias("contradictory_state_bin"))
@@ -251,13 +265,15 @@ def with_anomaly_flags(distinct_raw: DataFrame, p99: DataFrame, s: Settings = DE
 
 def deduplicate(events: DataFrame) -> DataFrame:
     """One row per seven-field tuple, NULL equal to NULL; map-side combine collapses copies."""
+    if COPIES in events.columns:
+        return events.drop(COPIES)
     return events.dropDuplicates(list(EVENT_COLUMNS))
 
 
-def enrich(raw: DataFrame, s: Settings = DEFAULT) -> DataFrame:
+def enrich(raw: DataFrame, s: Settings = DEFAULT, p99: DataFrame | None = None) -> DataFrame:
     """Distinct raw events with period, playback seconds and the ten flags."""
     base = C.with_playback(deduplicate(raw), s.day_seconds)
-    return with_anomaly_flags(base, length_p99(raw, s), s)
+    return with_anomaly_flags(base, length_p99(raw, s) if p99 is None else p99, s)
 
 
 def row_anomalies(enriched: DataFrame) -> DataFrame:

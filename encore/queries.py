@@ -16,7 +16,7 @@ from encore.plans import curate as curate_job
 from encore.plans import deliveries as late_job
 from encore.plans import marts as marts_job
 from encore.plans import validate as validate_job
-from encore.session import run_dir
+from encore.session import run_dir, shared_dir
 from encore.sources.events import read_events, read_likes, table_path
 from encore.sources.sinks import publish, read_published
 from encore.streaming import jobs as stream_jobs
@@ -168,7 +168,9 @@ def burst_profile(spark, folder):
 
 
 def anomaly_summary(spark, folder):
-    return _written(spark, "anomaly_summary", quality.anomaly_summary(raw_events(spark, folder)))
+    shared_dir(spark)
+    copies = quality.with_copies(raw_events(spark, folder)).checkpoint()
+    return _written(spark, "anomaly_summary", quality.anomaly_summary(copies))
 
 
 def enriched_events(spark, folder):

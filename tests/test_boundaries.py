@@ -149,3 +149,11 @@ def test_unexpected_labels(spark):
 def test_likes_slice_without_event_type(spark):
     df = spark.createDataFrame([(1, 2, 0, 1)], "uid long, item_id long, timestamp long, is_organic int")
     assert profiling.likes(df).count() == 1
+
+
+def test_copy_counted_rows_give_raw_counts(spark, folder):
+    raw = log(spark, bin_rows(1, 0, 30) * 2 + [listen(2, 5, 1, length=-3)] * 3 + [action(3, 0, 1, "unlike")] * 2)
+    copies = quality.with_copies(raw)
+    for fn in (quality.quality_counters, quality.state_family_profile, quality.long_tracks, profiling.length_p99):
+        assert fn(raw).exceptAll(fn(copies)).count() == 0, fn.__name__
+    assert quality.burst_bins(raw).exceptAll(quality.burst_bins(copies)).count() == 0
