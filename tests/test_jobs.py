@@ -151,3 +151,16 @@ def test_state_upsert_with_late_actions(spark, scratch):
     assert after.count() == expected.count() and after.exceptAll(expected).count() == 0
     rows = {(r.uid, r.item_id): (r.is_liked, r.last_state_timestamp) for r in after.collect()}
     assert rows[(1, 10)] == (False, day) and (1, 11) not in rows and rows[(3, 13)] == (False, 60 * day)
+
+
+def test_full_mart_validation_catches_a_broken_mart(spark, small, scratch):
+    from encore.plans.validate import full_mart_checks
+
+    clean = cleaning.clean_events(Q.raw_events(spark, small))
+    marts_job.build_marts(spark, clean, f"{scratch}/marts")
+    good = {r.check: r.passed for r in full_mart_checks(spark, clean, f"{scratch}/marts").collect()}
+    assert all(good.values()) and len(good) == 15
+    daily = read_published(spark, f"{scratch}/marts/mart_daily_metrics")
+    publish(daily.withColumn("dau", F.lit(0).cast("long")), f"{scratch}/marts/mart_daily_metrics")
+    bad = {r.check: r.passed for r in full_mart_checks(spark, clean, f"{scratch}/marts").collect()}
+    assert bad["daily_nonzero_dau"] is False and bad["daily_events_match"] is True
