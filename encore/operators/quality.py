@@ -1,8 +1,8 @@
 """Data-quality checks on the raw log, the enriched layer and its row anomalies.
 
 The counters run on raw rows, duplicates included. They accept either the raw log or
-its distinct rows with a copy count (`with_copies`): one aggregation of the raw log then
-feeds every raw-level profile, each weighting a row by its copies. Sequence checks
+its distinct rows with a copy count (`with_copies`), weighting each row by its copies;
+a log with many copies can be reduced once and profiled from the smaller table. Sequence checks
 pre-aggregate actions per (pair, timestamp, type) before any ordered pass, so a group
 of copies never reaches a window as individual rows.
 """

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from encore.config import DEFAULT, EVENT_COLUMNS, Settings
 from encore.operators import cleaning, profiling, quality, state
 from encore.operators.validation import assert_passed, validate_clean, validate_transitions
-from encore.session import shared_dir
 from encore.sources.events import read_events
 from encore.sources.sinks import publish, published_path, read_published, total_bytes
 
@@ -70,21 +69,17 @@ def curate(spark: SparkSession, raw_path: str, out_dir: str, s: Settings = DEFAU
         publish(df, paths[name])
         return read_published(spark, paths[name])
 
-    # One aggregation of the raw log (distinct rows with copy counts), checkpointed to
-    # the shared folder, feeds every raw-level profile below.
-    shared_dir(spark)
-    copies = quality.with_copies(raw).checkpoint()
-    # Two one-row results feed several tables; keeping them spares repeated passes
-    # (a lost copy is recomputed from lineage).
-    p99 = profiling.length_p99(copies, s).cache()
-    counters = quality.quality_counters(copies, s).cache()
-    enriched = put("enriched_events", quality.enrich(copies, s, p99))
+    # Two one-row results feed several tables; keeping them spares repeated passes over
+    # the raw log (a lost copy is recomputed from lineage).
+    p99 = profiling.length_p99(raw, s).cache()
+    counters = quality.quality_counters(raw, s).cache()
+    enriched = put("enriched_events", quality.enrich(raw, s, p99))
     put("row_anomalies", quality.row_anomalies(enriched))
-    put("anomaly_summary", quality.anomaly_summary(copies, s, counters))
+    put("anomaly_summary", quality.anomaly_summary(raw, s, counters))
     valid = valid_from_enriched(enriched)
     bins = put("velocity_bins", cleaning.velocity_bins(valid, s))
     clean = put("clean_events", cleaning.assemble_clean(valid, bins, p99, s))
-    put("cleaning_summary", cleaning.cleaning_summary(copies, bins, clean, s, counters))
+    put("cleaning_summary", cleaning.cleaning_summary(raw, bins, clean, s, counters))
     transitions = put("state_transitions", state.state_transitions(clean, s))
     put("daily_state_snapshot", state.daily_snapshot(transitions))
     put("latest_state_snapshot", state.latest_snapshot(transitions))
