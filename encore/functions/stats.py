@@ -56,22 +56,56 @@ def nearest_rank(df: DataFrame, value: str, q: float, alias: str, groups: tuple[
 
 
 def interpolated_quantiles(
-    df: DataFrame, value: str, qs: dict[str, float], groups: tuple[str, ...] = ()
+    df: DataFrame, value: str, qs: dict[str, float], groups: tuple[str, ...] = (), buckets: int = 1 << 12
 ) -> DataFrame:
     """Linear-interpolation quantiles at position (n - 1) q, plus the count `n`.
 
-    One row per group that has values.
+    One row per group that has values. The values of a group are first counted in
+    `buckets` equal-width buckets between its minimum and maximum; the ordered pass runs
+    over bucket counts, which finds the bucket and offset of every wanted position, and
+    only those few buckets are then ordered by their distinct values. No task orders all
+    values of a group.
     """
-    hist = _cumulative(value_histogram(df, value, groups), value, groups)
-    aggs = [F.first("_total").alias("n")]
+    vals = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).cast("double").alias("_v"))
+    ranges = vals.groupBy(*groups).agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"), F.count(F.lit(1)).alias("n"))
+    width = F.col("_hi") - F.col("_lo")
+    bucket = F.when(width > 0, F.least(F.floor((F.col("_v") - F.col("_lo")) / width * buckets), F.lit(buckets - 1))).otherwise(0)
+    keyed = vals.join(ranges, list(groups), "inner").withColumn("_b", bucket.cast("long")).select(*groups, "_b", "_v")
+    counts = keyed.groupBy(*groups, "_b").agg(F.count(F.lit(1)).alias("_c"))
+    order = Window.partitionBy(*groups).orderBy("_b")
+    counts = counts.withColumn("_upto", F.sum("_c").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    counts = counts.withColumn("_before", F.col("_upto") - F.col("_c"))
+    wanted = []
+    for name, q in qs.items():
+        pos = (F.col("n") - 1).cast("double") * F.lit(float(q))
+        for side, p in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
+            wanted.append(
+                counts.join(ranges.select(*groups, "n"), list(groups), "inner")
+                .where((F.col("_before") <= p) & (p < F.col("_upto")))
+                .select(*groups, "_b", (p - F.col("_before")).alias("_offset"), F.lit(f"{name}_{side}").alias("_tag"))
+            )
+    targets = wanted[0]
+    for w in wanted[1:]:
+        targets = targets.unionByName(w)
+    # Distinct values of the target buckets only, with running counts inside each bucket.
+    in_targets = keyed.join(targets.select(*groups, "_b").distinct(), [*groups, "_b"], "left_semi")
+    hist = in_targets.groupBy(*groups, "_b", "_v").agg(F.count(F.lit(1)).alias("_n"))
+    inner = Window.partitionBy(*groups, "_b").orderBy("_v")
+    hist = hist.withColumn("_upto_v", F.sum("_n").over(inner.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    picked = (
+        hist.join(targets, [*groups, "_b"], "inner")
+        .where(F.col("_upto_v") > F.col("_offset"))
+        .groupBy(*groups, "_tag")
+        .agg(F.min("_v").alias("_val"))
+    )
+    out = ranges.select(*groups, "n")
+    values = picked.groupBy(*groups).pivot("_tag", [f"{n}_{side}" for n in qs for side in ("lo", "hi")]).agg(F.first("_val"))
+    out = out.join(values, list(groups), "inner") if groups else out.crossJoin(values)
     for name, q in qs.items():
-        pos = (F.col("_total") - 1).cast("double") * F.lit(float(q))
-        lo, hi = F.floor(pos), F.ceil(pos)
-        lo_val = F.min(F.when(F.col("_upto") > lo, F.col(value)))
-        hi_val = F.min(F.when(F.col("_upto") > hi, F.col(value)))
-        frac = F.max(pos - lo)
-        aggs.append((lo_val + (hi_val - lo_val) * frac).alias(name))
-    return hist.groupBy(*groups).agg(*aggs)
+        pos = (F.col("n") - 1).cast("double") * F.lit(float(q))
+        frac = pos - F.floor(pos)
+        out = out.withColumn(name, F.col(f"{name}_lo") + (F.col(f"{name}_hi") - F.col(f"{name}_lo")) * frac)
+    return out.select(*groups, "n", *qs.keys())
 
 
 def global_rank(

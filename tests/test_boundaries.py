@@ -1,11 +1,12 @@
 """Boundary cases of cleaning, playback, bands, periods, segments, tiers and statistics."""
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from encore.functions import columns as C
-from encore.functions.stats import global_rank, nearest_rank
+from encore.functions.stats import global_rank, interpolated_quantiles, nearest_rank
 from encore.operators import cleaning, marts, profiling, quality
 from encore.operators.validation import unexpected_labels
 from encore.plans.curate import MisalignedTimestampsError, guard_alignment
@@ -157,3 +158,13 @@ def test_copy_counted_rows_give_raw_counts(spark, folder):
     for fn in (quality.quality_counters, quality.state_family_profile, quality.long_tracks, profiling.length_p99):
         assert fn(raw).exceptAll(fn(copies)).count() == 0, fn.__name__
     assert quality.burst_bins(raw).exceptAll(quality.burst_bins(copies)).count() == 0
+
+
+@pytest.mark.parametrize("n,mod", [(1, 3), (2, 3), (1000, 7), (5001, 1000000)])
+def test_interpolated_quantiles_match_numpy(spark, n, mod):
+    df = spark.range(n).select((F.col("id") % 2).alias("g"), ((F.col("id") * 7919) % mod / 13.0).alias("v"))
+    got = {r.g: (r.n, r.q1, r.median, r.q3) for r in interpolated_quantiles(df, "v", {"q1": 0.25, "median": 0.5, "q3": 0.75}, ("g",), buckets=16).collect()}
+    for g, part in df.toPandas().groupby("g"):
+        expected = [float(np.quantile(part.v.values, q)) for q in (0.25, 0.5, 0.75)]
+        assert got[g][0] == len(part)
+        assert all(abs(a - b) < 1e-9 for a, b in zip(got[g][1:], expected))
