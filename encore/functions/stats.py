@@ -49,10 +49,18 @@ def nearest_rank(df: DataFrame, value: str, q: float, alias: str, groups: tuple[
 
     With no groups the result is exactly one row (NULL when there are no values).
     """
-    hist = _cumulative(value_histogram(df, value, groups), value, groups)
+    return nearest_rank_of_histogram(value_histogram(df, value, groups), value, q, alias, groups)
+
+
+def nearest_rank_of_histogram(
+    hist: DataFrame, value: str, q: float, alias: str, groups: tuple[str, ...] = ()
+) -> DataFrame:
+    """Nearest-rank quantile from a histogram of (value, _n) rows, which may be a sum of
+    histograms of several parts of the data."""
+    ranked = _cumulative(hist, value, groups)
     position = F.floor((F.col("_total") - 1).cast("double") * F.lit(float(q)) + F.lit(0.5))
     picked = F.min(F.when(F.col("_upto") > position, F.col(value)))
-    return hist.groupBy(*groups).agg(picked.alias(alias))
+    return ranked.groupBy(*groups).agg(picked.alias(alias))
 
 
 def interpolated_quantiles(

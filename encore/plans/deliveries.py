@@ -33,17 +33,17 @@ from pyspark.sql import functions as F
 
 from encore.config import DEFAULT, EVENT_COLUMNS, Settings
 from encore.functions import columns as C
-from encore.functions.stats import _cumulative
+from encore.functions.stats import nearest_rank_of_histogram
 from encore.operators import cleaning, marts, state
 from encore.sources.events import EVENT_TYPES_SPARK, conform
 from encore.sources.sinks import (
-    _fs,
     partition_values,
     path_exists,
     publish,
     published_path,
     read_published,
     read_text,
+    subfolders,
     write_text,
 )
 
@@ -70,10 +70,7 @@ class DeliveryStore:
     # Deliveries
 
     def delivery_ids(self) -> list[str]:
-        fs, folder = _fs(self.spark, self.path("deliveries"))
-        if not fs.exists(folder):
-            return []
-        names = [st.getPath().getName() for st in fs.listStatus(folder) if st.isDirectory()]
+        names = subfolders(self.spark, self.path("deliveries"))
         return sorted(n for n in names if path_exists(self.spark, f"{self.path('deliveries')}/{n}/_PUBLISHED"))
 
     def _block(self) -> F.Column:
@@ -181,9 +178,7 @@ class DeliveryStore:
         """The long-content threshold from the per-delivery length histograms."""
         paths = [published_path(self.spark, f"{self.path('lengths')}/{i}") for i in self.delivery_ids()]
         hist = self.spark.read.parquet(*paths).groupBy("track_length_seconds").agg(F.sum("_n").alias("_n"))
-        ranked = _cumulative(hist, "track_length_seconds", ())
-        position = F.floor((F.col("_total") - 1).cast("double") * F.lit(self.s.long_content_quantile) + F.lit(0.5))
-        return ranked.agg(F.min(F.when(F.col("_upto") > position, F.col("track_length_seconds"))).alias("length_p99"))
+        return nearest_rank_of_histogram(hist, "track_length_seconds", self.s.long_content_quantile, "length_p99")
 
     def _bot_bins_raw(self) -> DataFrame:
         bins = self._by_manifest("bins_by_day", self._block())
