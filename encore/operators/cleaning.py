@@ -5,15 +5,15 @@ Order matters and is fixed here: exact duplicates go first, then invalid rows, t
 the same user's other rows stay. The long-content threshold comes from raw listens.
 
 Plan shape: one aggregation shuffle for the duplicate removal (map-side combine
-collapses copies), one for the bins (partial counts), and one join of rows with their
-bin on (uid, timestamp). Bins are joined with the suspected-user list before they meet
-the event rows, so the wide side is joined once. AQE may broadcast the small sides at
-run time and splits skewed join partitions.
+collapses copies, and the bins reuse that shuffle), the bin aggregation (partial
+counts), a window over each user's bins for the suspected-bot flag, and one join of
+rows with their bin on (uid, timestamp); the wide side is joined once. AQE may
+broadcast small sides at run time and splits skewed join partitions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.config import DEFAULT, EVENT_COLUMNS, EVENT_TYPES, Settings
@@ -70,7 +70,9 @@ def invalid_row(s: Settings = DEFAULT):
 
 
 def drop_invalid(df: DataFrame, s: Settings = DEFAULT) -> DataFrame:
-    return df.where(~invalid_row(s))
+    # The explicit key checks repeat part of the rule; stating them keeps every use of the
+    # valid rows on the same filtered scan, so their duplicate-removal shuffle is shared.
+    return df.where(~invalid_row(s) & C.uid.isNotNull() & C.ts.isNotNull())
 
 
 def valid_events(raw: DataFrame, s: Settings = DEFAULT) -> DataFrame:
@@ -121,12 +123,15 @@ def suspected_bot_users(bins: DataFrame) -> DataFrame:
 
 
 def kept_bins(bins: DataFrame) -> DataFrame:
-    """Non-bot bins with the suspected-bot flag of their user attached."""
-    users = suspected_bot_users(bins)
-    return (
-        bins.where(~F.col("is_bot_session"))
-        .join(users, "uid", "left")
-        .withColumn("is_suspected_bot_user", F.coalesce(F.col("is_suspected_bot_user"), F.lit(False)))
+    """Non-bot bins with the suspected-bot flag of their user attached.
+
+    The flag is an OR over the user's bins in a window, so the bins are computed once
+    and feed both the flag and the join. A user holds at most one bin per 5 seconds of
+    the log, which bounds a window partition however active the user is.
+    """
+    user = Window.partitionBy("uid")
+    return bins.withColumn("is_suspected_bot_user", F.bool_or("is_bot_session").over(user)).where(
+        ~F.col("is_bot_session")
     )
 
 
