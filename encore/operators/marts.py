@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from encore.config import DEFAULT, EVENT_COLUMNS, EVENT_TYPES, Settings
 from encore.functions import columns as C
 from encore.functions.stats import global_rank, tier_for_rank
+from encore.session import shared_dir
 from encore.sources.events import require_columns
 
 DAILY_COLUMNS = (
@@ -129,14 +130,22 @@ def mart_user_segments(src: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     )
 
 
-def with_content_tier(items: DataFrame, s: Settings = DEFAULT) -> DataFrame:
-    """Tier by exact global rank on total_likes descending, then item_id ascending."""
+def with_content_tier(items: DataFrame, s: Settings = DEFAULT, materialize: bool = False) -> DataFrame:
+    """Tier by exact global rank on total_likes descending, then item_id ascending.
+
+    The rank reads the per-item table twice (block sizes, then rows). With `materialize`
+    the table is checkpointed to the shared checkpoint folder first, so the aggregation
+    over events behind it runs once; without it the plan stays lazy.
+    """
+    if materialize:
+        shared_dir(items.sparkSession)
+        items = items.checkpoint()
     ranked = global_rank(items, "total_likes", "item_id", "_rank")
     tier = tier_for_rank(F.col("_rank"), "_items", s.head_items_per, s.torso_items_per)
     return ranked.withColumn("content_tier", tier).drop("_rank", "_items")
 
 
-def mart_content_health(src: DataFrame, s: Settings = DEFAULT) -> DataFrame:
+def mart_content_health(src: DataFrame, s: Settings = DEFAULT, materialize: bool = False) -> DataFrame:
     listen = C.is_listen()
     items = (
         src.groupBy("item_id")
@@ -157,7 +166,7 @@ def mart_content_health(src: DataFrame, s: Settings = DEFAULT) -> DataFrame:
             }
         )
     )
-    return with_content_tier(items, s).select(*CONTENT_COLUMNS)
+    return with_content_tier(items, s, materialize).select(*CONTENT_COLUMNS)
 
 
 def compact_daily_metrics(likes: DataFrame, s: Settings = DEFAULT) -> DataFrame:
@@ -187,13 +196,13 @@ def compact_user_segments(likes: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     )
 
 
-def compact_content_health(likes: DataFrame, s: Settings = DEFAULT) -> DataFrame:
+def compact_content_health(likes: DataFrame, s: Settings = DEFAULT, materialize: bool = False) -> DataFrame:
     items = (
         likes.groupBy("item_id")
         .agg(F.count(F.lit(1)).alias("total_likes"), F.count_if(C.organic == 1).alias("_organic"))
         .withColumn("organic_ratio", C.rate(F.col("_organic"), F.col("total_likes")))
     )
-    return with_content_tier(items, s).select(*COMPACT_CONTENT_COLUMNS)
+    return with_content_tier(items, s, materialize).select(*COMPACT_CONTENT_COLUMNS)
 
 
 def mart_order(name: str) -> list:

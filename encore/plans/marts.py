@@ -34,7 +34,7 @@ def full_marts(clean: DataFrame, period_seconds: int = DEFAULT.day_seconds, s: S
         "mart_daily_metrics": M.mart_daily_metrics(src, s),
         "mart_event_daily": M.mart_event_daily(src),
         "mart_user_segments": M.mart_user_segments(src, s),
-        "mart_content_health": M.mart_content_health(src, s),
+        "mart_content_health": M.mart_content_health(src, s, materialize=True),
     }
 
 
@@ -42,7 +42,7 @@ def compact_marts(likes: DataFrame, s: Settings = DEFAULT) -> dict[str, DataFram
     return {
         "compact_daily_metrics": M.compact_daily_metrics(likes, s),
         "compact_user_segments": M.compact_user_segments(likes, s),
-        "compact_content_health": M.compact_content_health(likes, s),
+        "compact_content_health": M.compact_content_health(likes, s, materialize=True),
     }
 
 

@@ -268,7 +268,7 @@ def mart_user_segments(spark, folder):
 
 
 def mart_content_health(spark, folder):
-    return _written(spark, "mart_content_health", marts.mart_content_health(_src(spark, folder)))
+    return _written(spark, "mart_content_health", marts.mart_content_health(_src(spark, folder), materialize=True))
 
 
 # Compact marts over the likes log
@@ -283,7 +283,9 @@ def compact_user_segments(spark, folder):
 
 
 def compact_content_health(spark, folder):
-    return _written(spark, "compact_content_health", marts.compact_content_health(likes_log(spark, folder)))
+    return _written(
+        spark, "compact_content_health", marts.compact_content_health(likes_log(spark, folder), materialize=True)
+    )
 
 
 # Dashboard tables
