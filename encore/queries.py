@@ -45,6 +45,11 @@ def _clean(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_events(raw_events(spark, folder))
 
 
+def _clean_layer(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean layer written once and read back, for queries that use it twice."""
+    return _written(spark, "clean_events", _clean(spark, folder))
+
+
 def _src(spark: SparkSession, folder: str, period_seconds: int = DEFAULT.day_seconds) -> DataFrame:
     return marts.scan_source(_clean(spark, folder), period_seconds)
 
@@ -240,7 +245,7 @@ def state_as_of_day(spark, folder, as_of_day: int = 149):
 
 
 def liked_pairs_per_day(spark, folder):
-    clean = _clean(spark, folder)
+    clean = _clean_layer(spark, folder)
     return state.liked_pairs_per_day(state.daily_snapshot(state.state_transitions(clean)), clean)
 
 
@@ -308,13 +313,13 @@ def tier_stats(spark, folder):
 
 
 def segment_daily_activity(spark, folder):
-    clean = _clean(spark, folder)
+    clean = _clean_layer(spark, folder)
     return dashboard.segment_daily_activity(clean, marts.mart_user_segments(marts.scan_source(clean)))
 
 
 def tier_daily_listens(spark, folder):
-    clean = _clean(spark, folder)
-    return dashboard.tier_daily_listens(clean, marts.mart_content_health(marts.scan_source(clean)))
+    clean = _clean_layer(spark, folder)
+    return dashboard.tier_daily_listens(clean, marts.mart_content_health(marts.scan_source(clean), materialize=True))
 
 
 # Approximations
@@ -404,7 +409,7 @@ def validate_marts(spark, folder):
 
 def validate_full_marts(spark, folder):
     out = run_dir(spark, "full_marts")
-    clean = _written(spark, "clean_events", _clean(spark, folder))
+    clean = _clean_layer(spark, folder)
     marts_job.build_marts(spark, clean, out)
     return validate_job.full_mart_checks(spark, clean, out)
 
@@ -417,13 +422,13 @@ def curate_events(spark, folder):
 
 
 def build_marts(spark, folder):
-    clean = _written(spark, "clean_events", _clean(spark, folder))
+    clean = _clean_layer(spark, folder)
     return marts_job.build_marts(spark, clean, run_dir(spark, "marts"))
 
 
 def export_marts_csv(spark, folder):
     out = run_dir(spark, "export")
-    clean = _written(spark, "clean_events", _clean(spark, folder))
+    clean = _clean_layer(spark, folder)
     marts_job.build_marts(spark, clean, f"{out}/marts")
     return marts_job.export_marts_csv(spark, f"{out}/marts", f"{out}/csv")
 
