@@ -30,21 +30,24 @@ def local_session(app_name: str = "encore", cores: str = "*", shuffle_partitions
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, read from `spark.checkpoint.dir`.
 
-    A local-mode session without that setting gets a fresh folder of its own, which is
-    also registered as the checkpoint folder; a cluster session without it is an error,
-    because a machine-local folder is not visible to every executor.
+    A local-mode session without that setting gets a fresh folder of its own, registered
+    as the context's checkpoint folder; a cluster session without it is an error, because
+    a machine-local folder is not visible to every executor.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        if not spark.sparkContext.getCheckpointDir():
+            # DataFrame.checkpoint() writes to the context's folder; align it with the setting.
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
-        return current.rstrip("/")
+        # The context adds a folder of its own under the one it was given.
+        return current.rstrip("/").rsplit("/", 1)[0]
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     folder = tempfile.mkdtemp(prefix="encore-")
-    spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
     return folder
 

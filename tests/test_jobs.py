@@ -164,3 +164,14 @@ def test_full_mart_validation_catches_a_broken_mart(spark, small, scratch):
     publish(daily.withColumn("dau", F.lit(0).cast("long")), f"{scratch}/marts/mart_daily_metrics")
     bad = {r.check: r.passed for r in full_mart_checks(spark, clean, f"{scratch}/marts").collect()}
     assert bad["daily_nonzero_dau"] is False and bad["daily_events_match"] is True
+
+
+def test_shared_folder_follows_the_setting(spark):
+    from encore.session import shared_dir
+
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    folder = shared_dir(spark)
+    if configured:
+        assert folder == configured.rstrip("/")
+    assert spark.sparkContext.getCheckpointDir()
+    assert spark.range(3).checkpoint().count() == 3
