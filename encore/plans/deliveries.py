@@ -40,7 +40,6 @@ from encore.sources.sinks import (
     partition_values,
     path_exists,
     publish,
-    published_path,
     read_published,
     read_text,
     subfolders,
@@ -69,50 +68,80 @@ class DeliveryStore:
 
     # Deliveries
 
+    def _delivery_dir(self, delivery_id: str) -> str:
+        # A prefix keeps the partition value a string whatever the id looks like.
+        return f"{self.path('deliveries')}/delivery=d-{delivery_id}"
+
+    def _current(self) -> dict[str, str]:
+        """Delivery id -> its current version folder name."""
+        out = {}
+        for name in subfolders(self.spark, self.path("deliveries")):
+            if name.startswith("delivery=d-"):
+                version = read_text(self.spark, f"{self.path('deliveries')}/{name}/_PUBLISHED")
+                if version:
+                    out[name[len("delivery=d-"):]] = version.strip()
+        return out
+
     def delivery_ids(self) -> list[str]:
-        names = subfolders(self.spark, self.path("deliveries"))
-        return sorted(n for n in names if path_exists(self.spark, f"{self.path('deliveries')}/{n}/_PUBLISHED"))
+        return sorted(self._current())
 
     def _block(self) -> F.Column:
         return C.period(self.s.day_seconds * BLOCK_DAYS)
 
     def _delivery_blocks(self, delivery_id: str) -> set[int]:
         """Blocks held by the current version of a delivery, from its partition folders."""
-        base = f"{self.path('deliveries')}/{delivery_id}"
-        if not path_exists(self.spark, f"{base}/_PUBLISHED"):
+        version = self._current().get(delivery_id)
+        if version is None:
             return set()
-        values = partition_values(self.spark, published_path(self.spark, base), "block")
+        values = partition_values(self.spark, f"{self._delivery_dir(delivery_id)}/version={version}", "block")
         return {int(v) for v in values if v.lstrip("-").isdigit()}
 
     def add(self, rows: DataFrame, delivery_id: str) -> list[int]:
-        """Register (or replace) one delivery and refresh the blocks it touches."""
+        """Register (or replace) one delivery and refresh the blocks it touches.
+
+        All deliveries live under one partitioned folder (delivery, version, block), so
+        the store is read with one scan however many deliveries it holds. The new rows go
+        to a new version folder; the delivery's pointer file names it only once written.
+        """
         if not _ID.match(delivery_id):
             raise ValueError(f"delivery id must be a plain name: {delivery_id!r}")
         before = self._delivery_blocks(delivery_id)
+        version = f"v-{uuid.uuid4().hex[:16]}"
+        target = f"{self._delivery_dir(delivery_id)}/version={version}"
         typed = conform(rows, EVENT_TYPES_SPARK).withColumn("block", self._block())
-        target = publish(typed.repartition("block"), f"{self.path('deliveries')}/{delivery_id}", partition_by=["block"])
+        typed.repartition("block").write.mode("errorifexists").option("compression", "zstd").partitionBy(
+            "block"
+        ).parquet(target)
         stored = self.spark.read.option("basePath", target).parquet(target)
         lengths = stored.where(C.is_listen() & C.length.isNotNull()).groupBy("track_length_seconds").agg(
             F.count(F.lit(1)).alias("_n")
         )
-        publish(lengths, f"{self.path('lengths')}/{delivery_id}")
+        # Kept per version, so the histogram always matches the delivery's current rows.
+        lengths.write.parquet(f"{self.path('lengths')}/{delivery_id}/{version}")
+        write_text(self.spark, f"{self._delivery_dir(delivery_id)}/_PUBLISHED", version)
         affected = sorted(before | self._delivery_blocks(delivery_id))
         self._refresh_blocks(affected)
         return affected
 
     def raw(self, blocks: list[int] | None = None) -> DataFrame:
-        """Rows of all current deliveries, optionally only of some blocks (pruned by folder)."""
-        paths = [published_path(self.spark, f"{self.path('deliveries')}/{i}") for i in self.delivery_ids()]
-        if not paths:
+        """Rows of all current deliveries, optionally only of some blocks, in one scan.
+
+        Versions that are not current (replaced deliveries, unfinished writes) are
+        skipped by partition pruning on (delivery, version).
+        """
+        current = self._current()
+        if not current:
             raise FileNotFoundError(f"no deliveries in {self.root}")
-        # Each delivery version is its own partitioned folder, so each is read with its own base path.
-        parts = []
-        for path in paths:
-            df = self.spark.read.option("basePath", path).parquet(path)
-            if blocks is not None:
-                df = df.where(F.col("block").isin(blocks))
-            parts.append(df.select(*EVENT_COLUMNS))
-        return reduce(lambda a, b: a.unionByName(b), parts)
+        root = self.path("deliveries")
+        df = self.spark.read.option("basePath", root).parquet(root)
+        chosen = reduce(
+            lambda a, b: a | b,
+            [(F.col("delivery") == f"d-{i}") & (F.col("version") == v) for i, v in sorted(current.items())],
+        )
+        df = df.where(chosen)
+        if blocks is not None:
+            df = df.where(F.col("block").isin(blocks))
+        return df.select(*EVENT_COLUMNS)
 
     # Per-day layers
 
@@ -176,7 +205,7 @@ class DeliveryStore:
 
     def length_p99(self) -> DataFrame:
         """The long-content threshold from the per-delivery length histograms."""
-        paths = [published_path(self.spark, f"{self.path('lengths')}/{i}") for i in self.delivery_ids()]
+        paths = [f"{self.path('lengths')}/{i}/{v}" for i, v in sorted(self._current().items())]
         hist = self.spark.read.parquet(*paths).groupBy("track_length_seconds").agg(F.sum("_n").alias("_n"))
         return nearest_rank_of_histogram(hist, "track_length_seconds", self.s.long_content_quantile, "length_p99")
 
