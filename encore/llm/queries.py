@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from encore.llm import digests, licenses, lines, mixing, secrets
+from encore.llm import digests, jaccard, licenses, lines, mixing, secrets
 from encore.llm.tables import read_table
 from encore.session import run_dir
 
@@ -33,3 +33,8 @@ def deduplicate_lines(spark, folder):
 
 def mix_to_weights(spark, folder):
     return mixing.mix_sources(documents(spark, folder)).drop("key")
+
+
+def join_similar_texts(spark, folder):
+    """Groups of texts linked by at least 0.9 of their three-word shingles."""
+    return jaccard.similar_texts(documents(spark, folder), words=3, percent=90).drop("key")
