@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from encore.llm import digests, jaccard, licenses, lines, mixing, secrets
+from encore.llm import digests, jaccard, licenses, lines, mixing, packing, secrets, token_counts
 from encore.llm.tables import read_table
 from encore.session import run_dir
 
@@ -38,3 +38,11 @@ def mix_to_weights(spark, folder):
 def join_similar_texts(spark, folder):
     """Groups of texts linked by at least 0.9 of their three-word shingles."""
     return jaccard.similar_texts(documents(spark, folder), words=3, percent=90).drop("key")
+
+
+def count_tokens(spark, folder):
+    return token_counts.count_tokens(documents(spark, folder), token_counts.piece_scores()).drop("key")
+
+
+def pack_documents(spark, folder):
+    return packing.pack_sequences(documents(spark, folder))
