@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import uuid
 
-from encore.llm import digests, jaccard, licenses, lines, mixing, packing, secrets, token_counts
+from pyspark.sql import functions as F
+
+from encore.llm import digests, jaccard, licenses, lines, mixing, nearest, packing, secrets, token_counts, toxicity
 from encore.llm.tables import read_table
 from encore.session import run_dir
 
@@ -46,3 +48,12 @@ def count_tokens(spark, folder):
 
 def pack_documents(spark, folder):
     return packing.pack_sequences(documents(spark, folder))
+
+
+def score_toxicity(spark, folder):
+    return toxicity.score_toxicity(documents(spark, folder), read_table(spark, folder, "labels")).drop("key")
+
+
+def nearest_vectors(spark, folder):
+    """The ten nearest neighbours of every hundredth vector."""
+    return nearest.nearest_vectors(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
