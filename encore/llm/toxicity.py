@@ -125,6 +125,8 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, share: float, rounds:
     agreement = np.maximum((off * weight[:, None]).T @ off, 0)
     trust = (agreement.sum(axis=1) - np.diag(agreement)) / np.maximum(np.diag(agreement), 1e-9) + 0.1
     chance = 1 / (1 + np.exp(-(np.log(share / 10) + 6 * votes @ (trust / trust.max()))))
+    # Silence of one voter says nothing; silence of all is a vote of its own.
+    votes = np.column_stack([votes, ~votes.any(axis=1)])
     for _ in range(rounds):
         rates, independence = [], np.ones(votes.shape[1])
         for label in (chance, 1 - chance):
@@ -133,12 +135,11 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, share: float, rounds:
             rates.append(rate)
             if label is chance:
                 off = votes - rate
-                spread = np.sqrt(np.maximum((w / max(w.sum(), 1e-12)) @ off**2, 1e-12))
+                spread = np.sqrt(np.maximum((w / max(w.sum(), 1e-12)) @ off**2, 1e-4))
                 linked = (off * (w / max(w.sum(), 1e-12))[:, None]).T @ off / np.outer(spread, spread)
                 independence = 1 / (1 + np.maximum(linked - np.eye(len(rate)), 0).clip(0, 1).sum(axis=1))
         yes = votes @ (independence * np.log(rates[0] / rates[1]))
-        no = (1 - votes) @ (independence * np.log((1 - rates[0]) / (1 - rates[1])))
-        chance = 1 / (1 + np.exp(-np.clip(np.log(share / (1 - share)) + yes + no, -30, 30)))
+        chance = 1 / (1 + np.exp(-np.clip(np.log(share / (1 - share)) + yes, -30, 30)))
     return chance
 
 
