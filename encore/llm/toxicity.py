@@ -26,6 +26,8 @@ LEXICON = ("idiot", "idiots", "moron", "morons", "stupid", "scum", "loser", "los
            "imbecile", "dumbass", "asshole", "bastard", "retard", "scumbag", "dimwit", "halfwit", "jackass")
 LETTERS = re.compile(r"[^\W\d_]+")
 BEGINNINGS = (4, 5, 6)
+#: Share of toxic texts where no labels tell.
+USUAL_SHARE = 0.1
 WORD_VOTERS, PATTERN_VOTERS = 7, 5
 VOTERS = WORD_VOTERS + PATTERN_VOTERS
 
@@ -69,8 +71,8 @@ def _labelled_texts(docs: DataFrame, labels: DataFrame, id_col: str, text_col: s
     return sample.join(written(ids.select("id").distinct(), "labelled_ids"), "id", "left_semi").select("id", "text", "toxic")
 
 
-def _marking_terms(sample: DataFrame, most: int) -> list[str]:
-    """Terms that mark toxic texts beyond chance, each adding texts that the others miss."""
+def _marking_terms(sample: DataFrame, most: int) -> tuple[list[str], float]:
+    """Terms that mark toxic texts (19 of 20 or more, and beyond chance), each adding texts that the others miss; the share of such texts."""
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -85,13 +87,13 @@ def _marking_terms(sample: DataFrame, most: int) -> list[str]:
         .groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")), "term_counts")
     all_texts, toxic_texts = sample.agg(F.count("*"), F.sum("toxic")).first()
     if not toxic_texts or toxic_texts == all_texts:
-        return list(LEXICON)
+        return list(LEXICON), USUAL_SHARE
     share, rate = toxic_texts / all_texts, F.col("toxic") / (F.col("toxic") + F.col("clean"))
     # Chernoff's bound: chance alone reaches this evidence for less than one in a hundred of such samples.
     clean_part = F.when(F.col("clean") > 0, F.col("clean") * F.log((1 - rate) / (1 - share))).otherwise(0.0)
     evidence = F.col("toxic") * F.log(rate / share) + clean_part
     bound = float(np.log(100 * max(counts.count(), 1)))
-    strong = counts.where((F.col("toxic") > 0) & (rate > max(0.5, share))).withColumn("evidence", evidence).where(F.col("evidence") > bound)
+    strong = counts.where((F.col("toxic") > 0) & (rate >= 0.95)).withColumn("evidence", evidence).where(F.col("evidence") > bound)
     candidates = [r.term for r in strong.orderBy(F.desc("evidence"), "term").limit(most).collect()]
 
     known = set(candidates)
@@ -110,7 +112,7 @@ def _marking_terms(sample: DataFrame, most: int) -> list[str]:
         texts = [found for found in texts if best not in found]
     # Words that a chosen beginning covers still make voters of their own.
     words = [t for t in candidates if not t.endswith("*")][:200]
-    return list(dict.fromkeys([*chosen, *words, *LEXICON]))
+    return list(dict.fromkeys([*chosen, *words, *LEXICON])), share
 
 
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, share: float, rounds: int = 50) -> np.ndarray:
@@ -172,7 +174,7 @@ def score_toxicity(
     any text without marked words; with no toxic label at hand only the built-in word list
     votes. Ids may repeat or be NULL (not held out). Other columns are ignored.
     """
-    marked = _marking_terms(_labelled_texts(docs, labels, id_col, text_col, max_labelled), max_terms)
+    marked, share = _marking_terms(_labelled_texts(docs, labels, id_col, text_col, max_labelled), max_terms)
     place = {t: i for i, t in enumerate(marked)}
     known = frozenset(marked)
     voter = [i % WORD_VOTERS if not t.endswith("*") else WORD_VOTERS + i % PATTERN_VOTERS for i, t in enumerate(marked)]
@@ -193,7 +195,7 @@ def score_toxicity(
     if not len(seen):
         seen = pd.DataFrame({"votes": [0], "count": [1]})
     bits = (seen["votes"].to_numpy()[:, None] >> np.arange(VOTERS)) & 1
-    chance = dict(zip(seen["votes"], fit_label_model(bits, seen["count"].to_numpy(), 0.1)))
+    chance = dict(zip(seen["votes"], fit_label_model(bits, seen["count"].to_numpy(), min(0.5, share))))
 
     train = rows.where(fold_of("id") != 0).orderBy(F.xxhash64("id", "key")).limit(max_labelled).select("found", "votes").toPandas()
     features = np.zeros((len(train) + 1, len(marked)))
