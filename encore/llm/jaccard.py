@@ -38,7 +38,7 @@ def _prefix_length(size: int, percent: int) -> int:
 def _ordered_prefix(tokens: np.ndarray, frequent: np.ndarray, percent: int, order: int) -> np.ndarray:
     """The first tokens of a set under one of the orders; order 0 is by the hash itself."""
     rank = mix(tokens + np.uint64(order)) if order else tokens
-    late = np.isin(tokens, frequent, assume_unique=True) if len(frequent) else np.zeros(len(tokens), dtype=bool)
+    late = np.isin(_short(tokens), frequent)
     return tokens[np.lexsort((rank, late))[: _prefix_length(len(tokens), percent)]]
 
 
@@ -46,17 +46,22 @@ def _longs(tokens: np.ndarray) -> np.ndarray:
     return tokens.view(np.int64)
 
 
-def _frequent_tokens(texts: DataFrame, words: int, percent: int) -> np.ndarray:
-    """Tokens that many sets have among their first ones by hash; sets of all texts count."""
+def _short(tokens: np.ndarray) -> np.ndarray:
+    """Half of a token's hash. A rare token that shares it with a frequent one is put last too."""
+    return tokens.astype(np.uint32).view(np.int32)
 
-    def first_tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+def _frequent_tokens(texts: DataFrame, words: int) -> np.ndarray:
+    """Short hashes of the tokens that most sets hold, counted over all texts."""
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = (shingle_set(t, words) for t in batch["text"])
-            yield pd.DataFrame({"tokens": [_longs(s[: 2 * _prefix_length(len(s), percent) + 8]) for s in sets]})
+            tokens, n = np.unique(np.concatenate([_short(shingle_set(t, words)) for t in batch["text"]]), return_counts=True)
+            yield pd.DataFrame({"token": tokens, "n": n.astype(np.int32)})
 
-    tokens = texts.select("text").mapInPandas(first_tokens, "tokens array<long>").select(F.explode("tokens").alias("token"))
-    common = tokens.groupBy("token").count().where(F.col("count") >= COMMON).orderBy(F.desc("count"), "token").limit(FREQUENT)
-    return np.sort(common.select("token").toPandas()["token"].to_numpy(dtype=np.int64).view(np.uint64))
+    counts = texts.select("text").mapInPandas(counted, "token int, n int").groupBy("token").agg(F.sum("n").alias("n"))
+    common = counts.where(F.col("n") >= COMMON).orderBy(F.desc("n"), "token").limit(FREQUENT)
+    return np.sort(common.select("token").toPandas()["token"].to_numpy(dtype=np.int32))
 
 
 def similar_texts(
@@ -70,7 +75,7 @@ def similar_texts(
     without any id has NULL. Other columns are ignored. Sets are told apart by 64-bit hashes.
     """
     base = docs.select(F.col(id_col).alias("id"), text_key(F.col(text_col)).alias("key"), F.col(text_col).alias("text"))
-    frequent = _frequent_tokens(base, words, percent)
+    frequent = _frequent_tokens(base, words)
 
     def prefixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -86,7 +91,7 @@ def similar_texts(
 
     # Equal sets are one node, so copies cost nothing from here on.
     nodes = texts.where("n > 0").select("node", "n", "tokens").dropDuplicates(["node"])
-    index = nodes.select("node", "n", F.explode("tokens").alias("token"))
+    index = nodes.select("node", "n", F.posexplode("tokens").alias("at", "token"))
     shared = index.groupBy("token").agg(F.count("*").alias("members")).where("members > 1")
     buckets = written(index.join(shared, "token"), "token_buckets")
 
@@ -142,20 +147,28 @@ def _links(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             members = members.withColumn("root", F.col("node"))
         reached = F.col("place") * F.col("members")
         pivots = members.where((reached >= below) & (reached < above)).select(
-            "token", *(F.col(c).alias(f"{c}_a") for c in ("node", "n", "place", "root"))
+            "token", *(F.col(c).alias(f"{c}_a") for c in ("node", "n", "at", "place", "root"))
         )
-        smaller, larger = F.least("n", "n_a"), F.greatest("n", "n_a")
+        # Sets whose first common token this is share at most what follows it in either.
+        rest = F.least(F.col("n") - F.col("at"), F.col("n_a") - F.col("at_a"))
+        enough = rest * (100 + percent) >= (F.col("n") + F.col("n_a")) * percent
         pairs = (
             pivots.join(members, "token")
-            .where((F.col("place_a") < F.col("place")) & (F.col("root_a") != F.col("root")) & (smaller * 100 >= larger * percent))
+            .where((F.col("place_a") < F.col("place")) & (F.col("root_a") != F.col("root")) & enough)
             .select(F.col("node_a").alias("a"), F.col("node").alias("b")).distinct()
         )
         shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
         union = F.size("tokens_a") + F.size("tokens_b") - shared
+        # Pairs go to the sets where they are few, so that only sets in question are shuffled.
+        pairs = written(pairs, "text_pairs")
+        few = pairs.count() <= SMALL
+        others = pairs.select("b").distinct()
+        first = sets.select(*(F.col(c).alias(f"{c}_a") for c in sets.columns))
+        first = first.join(F.broadcast(pairs) if few else pairs, F.col("node_a") == F.col("a"))
+        second = sets.select(*(F.col(c).alias(f"{c}_b") for c in sets.columns))
+        second = second.join(F.broadcast(others) if few else others, F.col("node_b") == F.col("b"), "left_semi")
         similar = (
-            written(pairs, "text_pairs")
-            .join(sets.select(*(F.col(c).alias(f"{c}_a") for c in sets.columns)), F.col("a") == F.col("node_a"))
-            .join(sets.select(*(F.col(c).alias(f"{c}_b") for c in sets.columns)), F.col("b") == F.col("node_b"))
+            first.join(second, F.col("b") == F.col("node_b"))
             .where(F.forall(F.zip_with("firsts_a", "firsts_b", F.arrays_overlap), lambda x: x))
             .where(shared * 100 >= union * percent)
             .select("a", "b")
