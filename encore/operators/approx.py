@@ -14,6 +14,8 @@ from encore.operators.profiling import listens
 
 # Relative standard deviation of the distinct-count sketches; 5% tolerance is five deviations.
 DISTINCT_RSD = 0.01
+# Log2 of the cells of a track's sketch, which holds single values while it has few.
+LISTENER_SKETCH = 14
 # Greenwald-Khanna accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -29,7 +31,7 @@ def approx_item_listeners(src: DataFrame) -> DataFrame:
     return (
         src.where(C.is_listen())
         .groupBy("item_id")
-        .agg(F.approx_count_distinct("uid", DISTINCT_RSD).cast("double").alias("listeners_estimate"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("uid", LISTENER_SKETCH)).cast("double").alias("listeners_estimate"))
     )
 
 

@@ -50,9 +50,9 @@ AT_MOST = "{a} <= {e}"
 WITHIN_1E6 = "abs({a} - {e}) <= 1e-6"
 
 
-def assert_passed(checks: DataFrame) -> DataFrame:
-    """Fail naming every check whose passed is not true; otherwise return the rows."""
-    failed = sorted(r["check"] for r in checks.where(~F.coalesce(F.col("passed"), F.lit(False))).select("check").collect())
+def assert_passed(checks: DataFrame, also_failed: list[str] | None = None) -> DataFrame:
+    """Fail naming every check whose passed is not true, and others found to fail; else return the rows."""
+    failed = (also_failed or []) + sorted(r["check"] for r in checks.where(~F.coalesce(F.col("passed"), F.lit(False))).select("check").collect())
     if failed:
         raise ValidationError("failed checks: " + ", ".join(failed))
     return checks

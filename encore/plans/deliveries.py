@@ -106,10 +106,12 @@ class DeliveryStore:
         if not _ID.match(delivery_id):
             raise ValueError(f"delivery id must be a plain name: {delivery_id!r}")
         before = self._delivery_blocks(delivery_id)
+        replaced = self._current().get(delivery_id)
         version = f"v-{uuid.uuid4().hex[:16]}"
         target = f"{self._delivery_dir(delivery_id)}/version={version}"
         typed = conform(rows, EVENT_TYPES_SPARK).withColumn("block", self._block())
-        typed.repartition("block").write.mode("errorifexists").option("compression", "zstd").partitionBy(
+        # Rebalancing splits a block with many rows over several tasks.
+        typed.hint("rebalance", "block").write.mode("errorifexists").option("compression", "zstd").partitionBy(
             "block"
         ).parquet(target)
         stored = self.spark.read.option("basePath", target).parquet(target)
@@ -120,7 +122,8 @@ class DeliveryStore:
         lengths.write.parquet(f"{self.path('lengths')}/{delivery_id}/{version}")
         write_text(self.spark, f"{self._delivery_dir(delivery_id)}/_PUBLISHED", version)
         affected = sorted(before | self._delivery_blocks(delivery_id))
-        self._refresh_blocks(affected)
+        old = f"{self._delivery_dir(delivery_id)}/version={replaced}" if replaced else None
+        self._refresh_blocks(affected, old)
         return affected
 
     def raw(self, blocks: list[int] | None = None) -> DataFrame:
@@ -156,7 +159,7 @@ class DeliveryStore:
     def _write_manifest(self, name: str, mapping: dict[int, str]) -> None:
         write_text(self.spark, self.path(name), "".join(f"{k}\t{v}\n" for k, v in sorted(mapping.items())))
 
-    def _refresh_blocks(self, blocks: list[int]) -> None:
+    def _refresh_blocks(self, blocks: list[int], replaced: str | None = None) -> None:
         if not blocks:
             return
         version = f"v-{uuid.uuid4().hex[:16]}"
@@ -175,7 +178,11 @@ class DeliveryStore:
             core_path = f"{self.path('core')}/{version}"
             core.write.option("compression", "zstd").parquet(core_path)
             # Pairs with an action in these blocks: their state histories may have changed.
-            valid.where(~C.is_listen()).select("uid", "item_id").distinct().write.parquet(
+            touched = valid.where(~C.is_listen()).select("uid", "item_id")
+            if replaced:  # so may those of rows that a replaced delivery no longer holds
+                old = self.spark.read.option("basePath", replaced).parquet(replaced)
+                touched = touched.unionByName(old.where(~C.is_listen()).select("uid", "item_id"))
+            touched.distinct().write.parquet(
                 f"{self.path('touched_pairs')}/{version}"
             )
         finally:

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from encore.config import DEFAULT, EVENT_COLUMNS, Settings
 from encore.operators import marts as M
 from encore.sources.events import read_likes, require_columns
-from encore.sources.sinks import export_csv, publish, read_published
+from encore.sources.sinks import export_csv, publish, read_published, write_version
 
 FULL_MARTS = ("mart_daily_metrics", "mart_event_daily", "mart_user_segments", "mart_content_health")
 COMPACT_MARTS = ("compact_daily_metrics", "compact_user_segments", "compact_content_health")
@@ -51,7 +51,7 @@ def _publish_all(spark: SparkSession, marts: dict[str, DataFrame], out_dir: str)
     report = []
     for name, df in marts.items():
         path = f"{out_dir.rstrip('/')}/{name}"
-        publish(df, path)
+        publish(df.orderBy(*M.mart_order(name)), path)
         published = read_published(spark, path)
         report.append((name, published.count(), len(published.columns)))
     return spark.createDataFrame(report, REPORT_SCHEMA)
@@ -65,6 +65,15 @@ def build_marts(
     return _publish_all(spark, full_marts(clean, period_seconds, s), out_dir)
 
 
+def write_marts(
+    spark: SparkSession, clean: DataFrame, out_dir: str, period_seconds: int = DEFAULT.day_seconds, s: Settings = DEFAULT
+) -> dict[str, str]:
+    """Write new versions of the four full marts without publishing them; their folders by name."""
+    require_columns(clean, EVENT_COLUMNS)
+    marts = full_marts(clean, period_seconds, s)
+    return {name: write_version(df.orderBy(*M.mart_order(name)), f"{out_dir.rstrip('/')}/{name}") for name, df in marts.items()}
+
+
 def build_compact_marts(spark: SparkSession, likes_path: str, out_dir: str, s: Settings = DEFAULT) -> DataFrame:
     return _publish_all(spark, compact_marts(read_likes(spark, likes_path), s), out_dir)
 

@@ -14,30 +14,21 @@ from encore.config import DEFAULT, Settings
 from encore.operators import validation as V
 from encore.operators.marts import COMPACT_MART_COLUMNS, FULL_MART_COLUMNS
 from encore.plans.curate import curate
-from encore.plans.marts import COMPACT_MARTS, FULL_MARTS, build_marts, export_marts_csv, read_marts
+from encore.plans.marts import COMPACT_MARTS, FULL_MARTS, export_marts_csv, read_marts, write_marts
 from encore.sources.events import read_likes
-from encore.sources.sinks import published_path, read_published, total_bytes
-
-
-class MartTooLargeError(ValueError):
-    """Raised when a published mart exceeds the size limit."""
+from encore.sources.sinks import largest_file, published_path, read_published, switch_to, total_bytes
 
 
 def compact_mart_checks(spark: SparkSession, likes_path: str, marts_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """All checks of the compact marts against the likes source, as rows.
 
     The file contract is checked first: an unreadable mart or a wrong column set is
-    reported without running the reconciliations that need it, and a mart above the
-    size limit stops the job.
+    reported without running the reconciliations that need it.
     """
     marts = read_marts(spark, marts_dir, COMPACT_MARTS)
     contract = V.checks_from_values(spark, V.mart_contract_values(marts, COMPACT_MART_COLUMNS))
     if not all(V.column_set_matches(marts[n], COMPACT_MART_COLUMNS[n]) for n in COMPACT_MARTS):
         return contract
-    for name in COMPACT_MARTS:
-        size = total_bytes(spark, published_path(spark, f"{marts_dir.rstrip('/')}/{name}"))
-        if size > s.mart_size_limit_bytes:
-            raise MartTooLargeError(f"{name} holds {size} bytes, above {s.mart_size_limit_bytes}")
     source = spark.read.parquet(likes_path)
     likes = read_likes(spark, likes_path)
     daily, users, items = (marts[n] for n in COMPACT_MARTS)
@@ -91,8 +82,14 @@ def compact_mart_report(spark: SparkSession, likes_path: str, marts_dir: str, s:
 
 
 def validate_marts(spark: SparkSession, likes_path: str, marts_dir: str, s: Settings = DEFAULT) -> DataFrame:
-    """Run the compact checks and fail naming every failed one."""
-    return V.assert_passed(compact_mart_checks(spark, likes_path, marts_dir, s).cache())
+    """Run the compact checks and fail naming every failed one and every oversized mart file."""
+    checks = compact_mart_checks(spark, likes_path, marts_dir, s).cache()
+    marts = read_marts(spark, marts_dir, COMPACT_MARTS)
+    oversized = sorted(
+        f"{name}_file_size" for name in COMPACT_MARTS if marts[name] is not None
+        and largest_file(spark, published_path(spark, f"{marts_dir.rstrip('/')}/{name}")) > s.mart_size_limit_bytes
+    )
+    return V.assert_passed(checks, oversized)
 
 
 def full_mart_checks(spark: SparkSession, clean: DataFrame, marts_dir: str) -> DataFrame:
@@ -106,16 +103,19 @@ OUTPUT_SCHEMA = T.StructType([T.StructField("output", T.StringType()), T.StructF
 def run_full_refresh(spark: SparkSession, raw_path: str, out_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """Curate, build marts from the written clean table, validate, then export.
 
-    Stops at the first failed guard, assertion or validation; marts are only
-    published by a build that succeeded, and export runs only after validation.
+    Stops at the first failed guard, assertion or validation. New marts replace the
+    published ones only after they passed validation; export follows.
     """
     root = out_dir.rstrip("/")
     curated = curate(spark, raw_path, f"{root}/curated", s).collect()
     clean = read_published(spark, f"{root}/curated/clean_events")
-    built = build_marts(spark, clean, f"{root}/marts", s.day_seconds, s).collect()
-    V.assert_passed(full_mart_checks(spark, clean, f"{root}/marts"))
+    written = write_marts(spark, clean, f"{root}/marts", s.day_seconds, s)
+    marts = {name: spark.read.parquet(path) for name, path in written.items()}
+    V.assert_passed(V.validate_full_marts(clean, marts, FULL_MART_COLUMNS))
+    for path in written.values():
+        switch_to(spark, path)
     exported = export_marts_csv(spark, f"{root}/marts", f"{root}/csv").collect()
     rows = [(r["table_name"], r["rows"]) for r in curated]
-    rows += [(r["mart"], r["rows"]) for r in built]
+    rows += [(name, mart.count()) for name, mart in marts.items()]
     rows += [(r["mart"] + "_csv", r["rows"]) for r in exported]
     return spark.createDataFrame(rows, OUTPUT_SCHEMA)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.config import DEFAULT
-from encore.operators import approx, cleaning, dashboard, marts, profiling, quality, state, validation
+from encore.operators import approx, behaviour, cleaning, dashboard, marts, profiling, quality, state, validation
 from encore.plans import curate as curate_job
 from encore.plans import deliveries as late_job
 from encore.plans import marts as marts_job
@@ -41,6 +41,10 @@ def _written(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     return read_published(spark, path)
 
 
+def _ordered(name: str, df: DataFrame) -> DataFrame:
+    return df.orderBy(*marts.mart_order(name))
+
+
 def _clean(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_events(raw_events(spark, folder))
 
@@ -253,27 +257,27 @@ def liked_pairs_per_day(spark, folder):
 
 
 def mart_daily_metrics(spark, folder):
-    return _written(spark, "mart_daily_metrics", marts.mart_daily_metrics(_src(spark, folder)))
+    return _ordered("mart_daily_metrics", _written(spark, "mart_daily_metrics", marts.mart_daily_metrics(_src(spark, folder))))
 
 
 def mart_daily_metrics_17280(spark, folder):
-    return marts.mart_daily_metrics(_src(spark, folder, DEFAULT.legacy_period_seconds))
+    return _ordered("mart_daily_metrics", marts.mart_daily_metrics(_src(spark, folder, DEFAULT.legacy_period_seconds)))
 
 
 def mart_event_daily(spark, folder):
-    return _written(spark, "mart_event_daily", marts.mart_event_daily(_src(spark, folder)))
+    return _ordered("mart_event_daily", _written(spark, "mart_event_daily", marts.mart_event_daily(_src(spark, folder))))
 
 
 def mart_event_daily_17280(spark, folder):
-    return marts.mart_event_daily(_src(spark, folder, DEFAULT.legacy_period_seconds))
+    return _ordered("mart_event_daily", marts.mart_event_daily(_src(spark, folder, DEFAULT.legacy_period_seconds)))
 
 
 def mart_user_segments(spark, folder):
-    return _written(spark, "mart_user_segments", marts.mart_user_segments(_src(spark, folder)))
+    return _ordered("mart_user_segments", _written(spark, "mart_user_segments", marts.mart_user_segments(_src(spark, folder))))
 
 
 def mart_content_health(spark, folder):
-    return _written(spark, "mart_content_health", marts.mart_content_health(_src(spark, folder), materialize=True))
+    return _ordered("mart_content_health", _written(spark, "mart_content_health", marts.mart_content_health(_src(spark, folder), materialize=True)))
 
 
 # Compact marts over the likes log
@@ -322,6 +326,28 @@ def tier_daily_listens(spark, folder):
     return dashboard.tier_daily_listens(clean, marts.mart_content_health(marts.scan_source(clean), materialize=True))
 
 
+# Behaviour over time
+
+
+def tier_weekly_completion(spark, folder):
+    clean = _clean_layer(spark, folder)
+    items = marts.mart_content_health(marts.scan_source(clean), materialize=True)
+    return behaviour.tier_weekly_completion(clean, items)
+
+
+def user_retention_by_segment(spark, folder):
+    clean = _clean_layer(spark, folder)
+    return behaviour.user_retention_by_segment(clean, marts.mart_user_segments(marts.scan_source(clean)))
+
+
+def offline_sync_profile(spark, folder):
+    return behaviour.offline_sync_profile(cleaning.velocity_bins(cleaning.valid_events(raw_events(spark, folder))))
+
+
+def listening_sessions(spark, folder):
+    return _written(spark, "listening_sessions", behaviour.listening_sessions(_clean(spark, folder)))
+
+
 # Approximations
 
 
@@ -463,7 +489,7 @@ def upsert_latest_state_late(spark, folder):
 
 
 def merge_daily_metrics_late(spark, folder):
-    return _merged_store(spark, folder).refresh_daily_metrics()
+    return _ordered("mart_daily_metrics", _merged_store(spark, folder).refresh_daily_metrics())
 
 
 # Streams
@@ -474,7 +500,7 @@ def stream_clean_events(spark, folder):
 
 
 def stream_daily_metrics(spark, folder):
-    return stream_jobs.stream_daily_metrics(spark, table_path(folder, "multi_event"), run_dir(spark, "stream_daily"))
+    return _ordered("mart_daily_metrics", stream_jobs.stream_daily_metrics(spark, table_path(folder, "multi_event"), run_dir(spark, "stream_daily")))
 
 
 def stream_latest_state(spark, folder):

@@ -61,6 +61,28 @@ def write_layer(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("compression", "zstd").parquet(path)
 
 
+def largest_file(spark: SparkSession, path: str) -> int:
+    """Bytes of the largest data file right under a folder."""
+    fs, jpath = _fs(spark, path)
+    return max((int(f.getLen()) for f in fs.listStatus(jpath) if not f.getPath().getName().startswith(("_", "."))), default=0)
+
+
+def write_version(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Write a new version of a table beside the published one, which readers still see."""
+    target = f"{path.rstrip('/')}/v-{uuid.uuid4().hex[:16]}"
+    writer = df.write.mode("errorifexists").option("compression", "zstd")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(target)
+    return target
+
+
+def switch_to(spark: SparkSession, version_path: str) -> None:
+    """Make a written version the published one."""
+    path, version = version_path.rsplit("/", 1)
+    _write_pointer(spark, path, version)
+
+
 def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Publish a table so that readers only ever see a complete version.
 
@@ -69,14 +91,8 @@ def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) ->
     pointer, and so the previously published version, untouched. Earlier versions are
     kept for the owner of the folder to expire.
     """
-    spark = df.sparkSession
-    version = f"v-{uuid.uuid4().hex[:16]}"
-    target = f"{path.rstrip('/')}/{version}"
-    writer = df.write.mode("errorifexists").option("compression", "zstd")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
-    _write_pointer(spark, path, version)
+    target = write_version(df, path, partition_by)
+    switch_to(df.sparkSession, target)
     return target
 
 
