@@ -38,7 +38,10 @@ def _prefix_length(size: int, percent: int) -> int:
 def _ordered_prefix(tokens: np.ndarray, frequent: np.ndarray, percent: int, order: int) -> np.ndarray:
     """The first tokens of a set under one of the orders; order 0 is by the hash itself."""
     rank = mix(tokens + np.uint64(order)) if order else tokens
-    late = np.isin(_short(tokens), frequent)
+    short = _short(tokens)
+    late = np.zeros(len(tokens), dtype=bool)
+    if len(frequent):  # sorted, so each token costs one search however many are frequent
+        late = frequent[np.minimum(np.searchsorted(frequent, short), len(frequent) - 1)] == short
     return tokens[np.lexsort((rank, late))[: _prefix_length(len(tokens), percent)]]
 
 
