@@ -99,8 +99,7 @@ def similar_texts(
     buckets = written(index.join(shared, "token"), "token_buckets")
 
     sets = _sets_of(base, texts, buckets, words, percent, orders, frequent)
-    links = _links(buckets, sets, percent)
-    roots = connected_components(links)
+    roots = _roots(buckets, sets, percent)
 
     lowest = texts.where("n > 0").groupBy("node").agg(F.min("id").alias("lowest")).join(roots, "node", "left")
     lowest = lowest.withColumn("root", F.coalesce("root", "node"))
@@ -130,53 +129,65 @@ def _sets_of(base, texts, buckets, words, percent, orders, frequent) -> DataFram
     return written(sets.dropDuplicates(["node"]), "text_sets")
 
 
-def _links(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Similar pairs (a, b) that connect everything that any similar pair connects.
+def _roots(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Every node that hangs on another one, with the root of its group: node, root.
 
     Each node has a random place in (0, 1). In a bucket, a pair is compared in the round
     of the member with the lower place, and places are reached round by round, so every
-    pair has its turn exactly once unless earlier links already connect it.
+    pair has its turn exactly once unless earlier links already connect it. Links of a round
+    join whole groups, so only the roots of these groups take part in finding components.
     """
     place = (F.shiftrightunsigned(F.xxhash64("node"), 11) + 0.5) / float(2**53)
     members = buckets.withColumn("place", place)
     largest = buckets.agg(F.max("members")).first()[0] or 0
-    links, below, above = None, 0, 2
+    roots = buckets.select("node", F.col("node").alias("root")).limit(0)
+    below, above = 0, 2
     while below < largest:
-        if links is not None:
-            roots = written(connected_components(links), "roots")
-            members = members.drop("root").join(roots, "node", "left")
-            members = members.withColumn("root", F.coalesce("root", "node"))
-        else:
-            members = members.withColumn("root", F.col("node"))
+        placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         reached = F.col("place") * F.col("members")
-        pivots = members.where((reached >= below) & (reached < above)).select(
+        pivots = placed.where((reached >= below) & (reached < above)).select(
             "token", *(F.col(c).alias(f"{c}_a") for c in ("node", "n", "at", "place", "root"))
         )
         # Sets whose first common token this is share at most what follows it in either.
         rest = F.least(F.col("n") - F.col("at"), F.col("n_a") - F.col("at_a"))
         enough = rest * (100 + percent) >= (F.col("n") + F.col("n_a")) * percent
         pairs = (
-            pivots.join(members, "token")
+            pivots.join(placed, "token")
             .where((F.col("place_a") < F.col("place")) & (F.col("root_a") != F.col("root")) & enough)
-            .select(F.col("node_a").alias("a"), F.col("node").alias("b")).distinct()
+            .select(F.col("node_a").alias("a"), F.col("node").alias("b"), "root_a", F.col("root").alias("root_b")).distinct()
         )
-        shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
-        union = F.size("tokens_a") + F.size("tokens_b") - shared
-        # Pairs go to the sets where they are few, so that only sets in question are shuffled.
         pairs = written(pairs, "text_pairs")
-        few = pairs.count() <= SMALL
-        others = pairs.select("b").distinct()
-        first = sets.select(*(F.col(c).alias(f"{c}_a") for c in sets.columns))
-        first = first.join(F.broadcast(pairs) if few else pairs, F.col("node_a") == F.col("a"))
-        second = sets.select(*(F.col(c).alias(f"{c}_b") for c in sets.columns))
-        second = second.join(F.broadcast(others) if few else others, F.col("node_b") == F.col("b"), "left_semi")
-        similar = (
-            first.join(second, F.col("b") == F.col("node_b"))
-            .where(F.forall(F.zip_with("firsts_a", "firsts_b", F.arrays_overlap), lambda x: x))
-            .where(shared * 100 >= union * percent)
-            .select("a", "b")
-        )
-        found = written(similar, "text_links")
-        links = found if links is None else links.unionByName(found)
         below, above = above, above * GROWTH
-    return links if links is not None else buckets.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
+        if count := pairs.count():
+            links = written(_similar(pairs, sets, percent, count <= SMALL), "text_links")
+            if not links.isEmpty():
+                roots = _merged(roots, written(connected_components(links), "joined_groups"))
+    return roots
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int, few: bool) -> DataFrame:
+    """Roots (a, b) of the pairs that pass the filters of all orders and are similar enough.
+
+    Pairs go to the sets where they are few, so that only sets in question are shuffled.
+    """
+    shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
+    union = F.size("tokens_a") + F.size("tokens_b") - shared
+    others = pairs.select("b").distinct()
+    first = sets.select(*(F.col(c).alias(f"{c}_a") for c in sets.columns))
+    first = first.join(F.broadcast(pairs) if few else pairs, F.col("node_a") == F.col("a"))
+    second = sets.select(*(F.col(c).alias(f"{c}_b") for c in sets.columns))
+    second = second.join(F.broadcast(others) if few else others, F.col("node_b") == F.col("b"), "left_semi")
+    return (
+        first.join(second, F.col("b") == F.col("node_b"))
+        .where(F.forall(F.zip_with("firsts_a", "firsts_b", F.arrays_overlap), lambda x: x))
+        .where(shared * 100 >= union * percent)
+        .select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
+    )
+
+
+def _merged(roots: DataFrame, joined: DataFrame) -> DataFrame:
+    """`roots` after the groups named in `joined` (node, root) became parts of larger ones."""
+    joined = joined.where("node != root")
+    moved = joined.select(F.col("node").alias("root"), F.col("root").alias("new"))
+    old = roots.join(moved, "root", "left").select("node", F.coalesce("new", "root").alias("root"))
+    return written(old.unionByName(joined), "text_roots")
