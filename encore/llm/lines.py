@@ -1,9 +1,10 @@
-"""Line deduplication by overlapping windows of consecutive lines.
+"""Line deduplication by overlapping windows of consecutive lines and sentences.
 
-A single repeated line is often harmless (a heading, a greeting); three in a row are a
-copied passage. Every window of consecutive lines is hashed, repeated windows are found
-over the whole corpus, and all but their first occurrence are removed. Windows overlap, so
-a long passage is covered completely and its covered lines merge into one run.
+A line can be a whole paragraph with a copied passage inside, so lines are cut at sentence
+ends first. A single short entry that repeats is often harmless (a heading, a greeting);
+three in a row, or fewer that are long, are a copied passage. Every such window is hashed,
+repeated windows are found over the whole corpus, and all but their first occurrence are
+removed. Windows overlap, so the covered entries of a long passage merge into one run.
 """
 
 from __future__ import annotations
@@ -14,32 +15,54 @@ from pyspark.sql import functions as F
 from encore.llm.tables import text_key, written
 
 WINDOW = 3
+#: Fewer entries than a window are a passage too from so many characters on, about twenty words.
+LONG = 120
+#: Behind line breaks and sentence ends. What follows an end within 20 characters stays with the next
+#: sentence, so abbreviations and one-word sentences make no entries. Only nearby text decides, so a
+#: passage is cut alike wherever it stands.
+CUTS = r"(?<=\n)|(?<=[.!?] )(?<=[^.!?\n]{20}..)|(?<=[。！？])(?<=[^。！？\n]{20}.)"
+
+
+def _pieces(text: Column) -> Column:
+    """The text cut into lines and sentences, each with the line break or space behind it."""
+    return F.split(text, CUTS, -1)
 
 
 def _entries(text: Column) -> Column:
-    """Lines that are not blank, trimmed, with their position in the text."""
-    lines = F.transform(F.split(text, "\n", -1), lambda line, i: F.struct(i.alias("i"), F.trim(line).alias("line")))
-    return F.filter(lines, lambda x: x["line"] != "")
+    """Pieces that are not blank, trimmed, with their size and position in the text."""
+    lines = F.transform(_pieces(text), lambda piece, i: F.struct(i.alias("i"), F.btrim(piece, F.lit(" \n")).alias("line")))
+    full = F.filter(lines, lambda x: x["line"] != "")
+    return F.transform(full, lambda x: F.struct(x["i"].alias("i"), x["line"].alias("line"), F.length(x["line"]).alias("size")))
 
 
 def line_windows(docs: DataFrame, id_col: str, text_col: str, window: int = WINDOW) -> DataFrame:
-    """Hash, first and last line of each window; a shorter document is one window."""
+    """Hash, first and last piece of each window; a shorter document is one window.
+
+    From each entry on, the fewest entries that are long together are a window as well.
+    """
     base = docs.select(F.col(id_col).alias("id"), text_key(F.col(text_col)).alias("key"), _entries(F.col(text_col)).alias("e"))
     e, n = F.col("e"), F.size("e")
 
-    def at(i: Column) -> Column:
-        parts = [F.get(e, i + k)["line"] for k in range(window)]
+    def at(i: Column, size: int) -> Column:
+        parts = [F.get(e, i + k)["line"] for k in range(size)]
         return F.struct(
-            F.xxhash64(*parts).alias("h1"), F.xxhash64(F.lit(window), *parts).alias("h2"),
-            F.get(e, i)["i"].alias("begin"), F.get(e, F.least(i + window - 1, n - 1))["i"].alias("until"),
+            F.xxhash64(*parts).alias("h1"), F.xxhash64(F.lit(size), *parts).alias("h2"),
+            F.get(e, i)["i"].alias("begin"), F.get(e, F.least(i + size - 1, n - 1))["i"].alias("until"),
         )
 
-    starts = F.sequence(F.lit(0), F.greatest(n - window, F.lit(0)))
-    return base.where(n > 0).select("id", "key", F.explode(F.transform(starts, at)).alias("w")).select("id", "key", "w.*")
+    def starting(i: Column) -> Column:
+        short, chars = F.when(F.lit(False), at(i, 1)), F.lit(0)
+        for size in range(1, window):
+            chars = chars + F.get(e, i + size - 1)["size"]  # NULL behind the last entry
+            short = short.when(chars >= LONG, at(i, size))
+        return F.array(F.when((i == 0) | (i + window <= n), at(i, window)), short)
+
+    found = F.filter(F.flatten(F.transform(F.sequence(F.lit(0), n - 1), starting)), lambda w: w.isNotNull())
+    return base.where(n > 0).select("id", "key", F.explode(found).alias("w")).select("id", "key", "w.*")
 
 
 def repeated_runs(docs: DataFrame, id_col: str, text_col: str, window: int = WINDOW) -> DataFrame:
-    """Per document the runs of lines that repeat an earlier passage, sorted, as array `runs`."""
+    """Per document the runs of pieces that repeat an earlier passage, sorted, as array `runs`."""
     windows = written(line_windows(docs, id_col, text_col, window), "line_windows")
     place = F.struct("id", "key", "begin")
     repeated = (
@@ -61,24 +84,36 @@ def repeated_runs(docs: DataFrame, id_col: str, text_col: str, window: int = WIN
 
 
 def _without(text: Column, runs: Column) -> Column:
-    """The text's lines outside the runs, copied slice by slice."""
-    lines = F.split(text, "\n", -1)
+    """The text's pieces outside the runs, copied slice by slice."""
+    pieces = _pieces(text)
 
-    def between(i: Column) -> Column:
+    def between(pieces: Column, i: Column) -> Column:
         begin = F.coalesce(F.get(runs, i - 1)["until"] + 1, F.lit(0))
-        until = F.coalesce(F.get(runs, i)["begin"], F.size(lines))
-        return F.slice(lines, begin + 1, until - begin)
+        until = F.coalesce(F.get(runs, i)["begin"], F.size(pieces))
+        kept = F.array_join(F.slice(pieces, begin + 1, until - begin), "")
+        # A line whose end is removed still ends there.
+        run = F.slice(pieces, until + 1, F.coalesce(F.get(runs, i)["until"] - until + 1, F.lit(0)))
+        broken = kept.endswith(" ") & F.exists(run, lambda piece: piece.endswith("\n"))
+        return F.when(broken, F.regexp_replace(kept, r" \z", "\n")).otherwise(kept)
+
+    def joined(pieces: Column) -> Column:
+        rest = F.array_join(F.transform(F.sequence(F.lit(0), F.size(runs)), lambda i: between(pieces, i)), "")
+        at_end = F.element_at(runs, -1)["until"] == F.size(pieces) - 1
+        return F.when(at_end, F.regexp_replace(rest, r"[ \n]\z", "")).otherwise(rest)
 
-    return F.array_join(F.flatten(F.transform(F.sequence(F.lit(0), F.size(runs)), between)), "\n")
+    # A lambda's argument, so that the text is cut once and not once a run.
+    return F.get(F.transform(F.array(pieces), joined), 0)
 
 
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW) -> DataFrame:
     """`docs` with repeated passages removed from `text_col`, plus `removed_lines`.
 
-    The first occurrence (smallest id, NULL first, then place in the text) stays. Lines are
-    compared without surrounding spaces and blank lines are skipped, but removed inside a
-    run. A document shorter than the window repeats another only as a whole. NULL and empty
-    texts stay as they are. Rows that repeat both id and text are treated as one document,
+    The first occurrence (smallest id, NULL first, then place in the text) stays. Lines and
+    the sentences in them are compared without surrounding spaces; blank lines are skipped,
+    but removed inside a run. Only whole sentences are removed: a passage's first and last
+    words stay where they share a sentence with other text. Short texts of fewer entries
+    than the window repeat another only as a whole. `removed_lines` counts sentences of a
+    line singly. NULL and empty texts stay as they are. Rows that repeat both id and text are treated as one document,
     so both copies lose the same lines. An input column named `removed_lines` is replaced.
     """
     runs = repeated_runs(docs, id_col, text_col, window).select(
