@@ -39,9 +39,20 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of similar texts, the one with the smallest id."""
-    groups = similar_texts(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id", "key").distinct()
-    return _with_verdicts(docs, groups).select(*docs.columns)
+    """One row of each group of similar texts, the one with the smallest id; texts without words stay."""
+    texts = written(similar_texts(docs), "similar_texts")
+    rows = texts.where("root IS NOT NULL").groupBy("root", "doc_id", "key").agg(F.count("*").alias("_rows"))
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "key", "_rows")
+    firsts = rows.groupBy("root").agg(F.min(rank).alias("first")).select("first.doc_id", "first.key", "first._rows")
+    blank = texts.where("root IS NULL").select("doc_id", "key", F.lit(1).cast("long").alias("_rows")).distinct()
+    chosen = written(firsts.unionByName(blank), "chosen_texts")
+    single = _with_verdicts(docs, chosen.where("_rows = 1")).select(*docs.columns)
+    repeated = chosen.where("_rows > 1")
+    if repeated.isEmpty():
+        return single
+    # Rows that repeat id and text can differ in other columns; the smallest stays.
+    one = _with_verdicts(docs, repeated).groupBy("_id", "_key").agg(F.min(F.struct(*docs.columns)).alias("row"))
+    return single.unionByName(one.select("row.*"))
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -73,8 +73,8 @@ def similar_texts(
     """Group texts connected by a Jaccard similarity of at least `percent` hundredths.
 
     One row per input row: id, key (hash of the text), n_shingles, component_id (smallest
-    id of the group). A text shorter than `words` words is one shingle. NULL, empty and
-    blank texts have none and are linked with nothing. Ids may repeat or be NULL; a group
+    id of the group), root (names the group also where ids repeat or are NULL). A text shorter than `words` words is one shingle. NULL, empty and
+    blank texts have none, are linked with nothing and have no root. Ids may repeat or be NULL; a group
     without any id has NULL. Other columns are ignored. Sets are told apart by 64-bit hashes.
     """
     base = docs.select(F.col(id_col).alias("id"), text_key(F.col(text_col)).alias("key"), F.col(text_col).alias("text"))
@@ -104,10 +104,10 @@ def similar_texts(
     lowest = texts.where("n > 0").groupBy("node").agg(F.min("id").alias("lowest")).join(roots, "node", "left")
     lowest = lowest.withColumn("root", F.coalesce("root", "node"))
     groups = lowest.groupBy("root").agg(F.min("lowest").alias("component_id"))
-    groups = written(lowest.select("node", "root").join(groups, "root").select("node", "component_id"), "text_groups")
+    groups = written(lowest.select("node", "root").join(groups, "root").select("node", "root", "component_id"), "text_groups")
     return texts.join(groups, "node", "left").select(
         F.col("id").alias(id_col), "key", F.col("n").alias("n_shingles"),
-        F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"),
+        F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"), "root",
     )
 
 

@@ -39,7 +39,7 @@ def mix_to_weights(spark, folder):
 
 def join_similar_texts(spark, folder):
     """Groups of texts linked by at least 0.9 of their three-word shingles."""
-    return jaccard.similar_texts(documents(spark, folder), words=3, percent=90).drop("key")
+    return jaccard.similar_texts(documents(spark, folder), words=3, percent=90).drop("key", "root")
 
 
 def count_tokens(spark, folder):
