@@ -72,7 +72,7 @@ def _labelled_texts(docs: DataFrame, labels: DataFrame, id_col: str, text_col: s
 
 
 def _marking_terms(sample: DataFrame, most: int) -> tuple[list[str], float]:
-    """Terms that mark toxic texts (19 of 20 or more, and beyond chance), each adding texts that the others miss; the share of such texts."""
+    """Up to `most` terms that mark toxic texts (19 of 20 or more, and beyond chance), those that together cover the texts first; the share of such texts."""
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -111,7 +111,7 @@ def _marking_terms(sample: DataFrame, most: int) -> tuple[list[str], float]:
         chosen.append(best)
         texts = [found for found in texts if best not in found]
     # Words that a chosen beginning covers still make voters of their own.
-    words = [t for t in candidates if not t.endswith("*")][:200]
+    words = [t for t in candidates if not t.endswith("*")]
     return list(dict.fromkeys([*chosen, *words, *LEXICON])), share
 
 
@@ -170,7 +170,8 @@ def score_toxicity(
     """One row per input row: id, key (hash of the text), held_out, score, predicted.
 
     `labels` has doc_id and toxic (0, 1; other values are ignored). At most `max_labelled`
-    labelled documents are learned from, none of fold 0. NULL and empty texts score like
+    labelled documents are learned from, none of fold 0, and the `max_terms` terms with the
+    strongest evidence are looked at, next to the built-in word list. NULL and empty texts score like
     any text without marked words; with no toxic label at hand only the built-in word list
     votes. Ids may repeat or be NULL (not held out). Other columns are ignored.
     """
@@ -198,12 +199,14 @@ def score_toxicity(
     chance = dict(zip(seen["votes"], fit_label_model(bits, seen["count"].to_numpy(), min(0.5, share))))
 
     train = rows.where(fold_of("id") != 0).orderBy(F.xxhash64("id", "key")).limit(max_labelled).select("found", "votes").toPandas()
-    features = np.zeros((len(train) + 1, len(marked)))
-    for i, f in enumerate(train["found"]):
-        features[i, f] = 1.0
-    soft = np.array([chance[v] for v in train["votes"]] + [chance.get(0, 0.01)])
-    distinct, which = np.unique(np.column_stack([features, soft]), axis=0, return_inverse=True)
-    weights, bias = _fit_linear(distinct[:, :-1], distinct[:, -1], np.bincount(which.ravel()).astype(float))
+    # Texts with the same terms have the same votes, so each set of terms is one weighted row.
+    votes = {(): 0} | {tuple(f): v for f, v in zip(train["found"], train["votes"])}
+    seen_sets = Counter([(), *map(tuple, train["found"])])
+    features = np.zeros((len(votes), len(marked)))
+    for i, f in enumerate(votes):
+        features[i, list(f)] = 1.0
+    soft = np.array([chance.get(v, 0.01) for v in votes.values()])
+    weights, bias = _fit_linear(features, soft, np.array([seen_sets[f] for f in votes], dtype=float))
 
     weight = F.array(*(F.lit(float(w)) for w in weights))
     total = F.aggregate("found", F.lit(float(bias)), lambda s, i: s + F.get(weight, i))

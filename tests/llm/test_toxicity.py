@@ -28,6 +28,22 @@ def test_marked_words_are_learned_from_labels(spark):
         assert r.predicted == int((r.doc_id or 0) >= 10 and r.doc_id % 5 == 1)
 
 
+def test_every_marking_word_counts_alone(spark):
+    """More than 200 marking words, two in a text; all words are made up."""
+    rng, calm = np.random.default_rng(6), CALM.split()
+    marks = ["".join(rng.choice(list("bcdfgklmnprstvz"), 8)) for _ in range(260)]
+    pair = rng.permutation(np.arange(2600) % 130)  # by chance, so that no pair is mostly held out
+    rows, labels = [], []
+    for i in range(13_000):
+        extra = [marks[pair[i // 5]], marks[pair[i // 5] + 130]] if i % 5 == 0 else []
+        numbers = [str(100 * i + k) for k in range(20)]  # so that no two texts are near copies
+        rows.append((i, " ".join(rng.permutation([*rng.choice(calm, 20), *numbers, *extra]))))
+        labels.append((i, int(i % 5 == 0)))
+    rows += [(20_000 + k, f"{CALM} {mark}") for k, mark in enumerate(marks)]
+    got = score_toxicity(docs(spark, rows), spark.createDataFrame(labels, "doc_id long, toxic int")).collect()
+    assert [r.doc_id for r in got if r.predicted != int(r.doc_id % 5 == 0 or r.doc_id >= 20_000)] == []
+
+
 def test_without_labels_the_word_list_votes(spark):
     df = docs(spark, [(i, CALM) for i in range(40)] + [(50, f"{CALM} you idiot"), (51, f"stupid {CALM}")])
     labels = spark.createDataFrame([], "doc_id long, toxic int")
