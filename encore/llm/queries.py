@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from encore.llm import digests, jaccard, licenses, lines, mixing, nearest, packing, secrets, token_counts, toxicity
+from encore.llm import digests, jaccard, languages, licenses, lines, middle, mixing, nearest, packing, secrets, token_counts, toxicity
 from encore.llm.tables import read_table
 from encore.session import run_dir
 
@@ -57,3 +57,18 @@ def score_toxicity(spark, folder):
 def nearest_vectors(spark, folder):
     """The ten nearest neighbours of every hundredth vector."""
     return nearest.nearest_vectors(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def fill_gaps(spark, folder):
+    """Every text rearranged for fill-in-the-middle training, as digests of the result and of the text rebuilt from it."""
+    rows = middle.fill_in_middle(documents(spark, folder))
+    back = middle.restored(F.col("output"), F.col("form"))
+    return rows.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2(F.col("output"), 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256"),
+    )
+
+
+def identify_text_languages(spark, folder):
+    """The language of every text, learned from those whose language is known."""
+    return languages.identify_languages(documents(spark, folder))
