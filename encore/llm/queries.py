@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from encore.llm import digests, jaccard, languages, licenses, lines, middle, mixing, nearest, packing, secrets, token_counts, toxicity
+from encore.llm import collocations, digests, jaccard, languages, licenses, lines, middle, mixing, nearest, packing, secrets, token_counts, toxicity
 from encore.llm.tables import read_table
 from encore.session import run_dir
 
@@ -72,3 +72,7 @@ def fill_gaps(spark, folder):
 def identify_text_languages(spark, folder):
     """The language of every text, learned from those whose language is known."""
     return languages.identify_languages(documents(spark, folder))
+
+
+def find_collocations(spark, folder):
+    return collocations.find_collocations(documents(spark, folder))
