@@ -26,10 +26,19 @@ SMALL = 2_000_000
 RUN = 1 << 18
 #: Numbers of words and phrases have at most so many bits.
 ID_BITS = 31
+#: Texts that a task holds in Python objects at a time.
+TEXTS = 1_000
 
 _LOWER = bytes(i + 32 if 65 <= i <= 90 else 32 if i == 9 else 10 if chr(i) in ".,;:!?\n\v\f\r" else i for i in range(256))
 
 
+def _few(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of `batches`, at most `TEXTS` together, to bound a task's memory."""
+    for batch in batches:
+        for first in range(0, len(batch), TEXTS):
+            yield batch.iloc[first : first + TEXTS]
+
+
 def _pieces(text: bytes) -> Iterator[list[bytes]]:
     """Words of each piece between punctuation marks and line breaks; A-Z count as a-z."""
     for piece in text.translate(_LOWER).split(b"\n"):
@@ -56,11 +65,12 @@ def _word_numbers(texts: DataFrame, words: DataFrame, small: int) -> DataFrame:
             numbers.setdefault(r["lang"], {})[r["phrase"].encode()] = r["id"]
 
         def looked_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
+            for batch in _few(batches):
                 rows = []
                 for lang, text in zip(batch["lang"], batch["text"]):
                     of = numbers.get(lang, {})
-                    rows.append([i for words in _pieces(bytes(text)) for i in (*(of.get(w, 0) for w in words), 0)])
+                    ids = (i for words in _pieces(bytes(text)) for i in (*(of.get(w, 0) for w in words), 0))
+                    rows.append(np.fromiter(ids, dtype=np.int32))
                 yield pd.DataFrame({"ids": pd.Series(rows, dtype=object)})
 
         return texts.mapInPandas(looked_up, "ids array<int>")
@@ -84,7 +94,7 @@ def _phrase_numbers(texts: DataFrame, phrases: DataFrame, small: int) -> DataFra
         pairs, ids = pairs[order], ids[order]
 
         def looked_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
+            for batch in _few(batches):
                 rows = []
                 for row in batch["ids"]:
                     wanted = _pairs_of(row[:-1], row[1:])
@@ -124,12 +134,12 @@ def _frequent_pairs(texts: DataFrame, least: int) -> DataFrame:
     low = np.uint64((1 << width) - 1)
 
     def filled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if len(batch):
-                ids = np.concatenate([part for row in batch["ids"] for part in (row, [0])]).astype(np.uint64)
-                both = (ids[:-1] > 0) & (ids[1:] > 0)
-                pairs = (ids[:-1][both] << np.uint64(width)) | ids[1:][both]
-                yield pd.DataFrame(quotient_filter.build(pairs, bits, quotient_bits), columns=["quotient", "remainders", "counts"])
+        gap = np.zeros(1, dtype=np.int32)
+        for batch in _few(batches):
+            ids = np.concatenate([part for row in batch["ids"] for part in (row, gap)])
+            both = np.flatnonzero((ids[:-1] > 0) & (ids[1:] > 0))
+            pairs = (ids[both].astype(np.uint64) << np.uint64(width)) | ids[both + 1].astype(np.uint64)
+            yield pd.DataFrame(quotient_filter.build(pairs, bits, quotient_bits), columns=["quotient", "remainders", "counts"])
 
     def merged(key: tuple, runs: pd.DataFrame) -> pd.DataFrame:
         pairs, n = quotient_filter.merge(int(key[0]), list(runs["remainders"]), list(runs["counts"]), bits, quotient_bits, least)
@@ -151,7 +161,7 @@ def count_phrases(
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).cast("binary").alias("text")).where("text IS NOT NULL")
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _few(batches):
             for lang, rows in batch.groupby("lang"):
                 n: Counter[bytes] = Counter()
                 for text in rows["text"]:
