@@ -36,11 +36,15 @@ def _entries(text: Column) -> Column:
 
 
 def line_windows(docs: DataFrame, id_col: str, text_col: str, window: int = WINDOW) -> DataFrame:
-    """Hash, first and last piece of each window; a shorter document is one window.
+    """Hashes, first and last piece of each window; a shorter document is one window.
 
     From each entry on, the fewest entries that are long together are a window as well.
+    `row` numbers the rows of `docs` as long as the result is not computed again.
     """
-    base = docs.select(F.col(id_col).alias("id"), text_key(F.col(text_col)).alias("key"), _entries(F.col(text_col)).alias("e"))
+    base = docs.select(
+        F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), text_key(F.col(text_col)).alias("key"),
+        _entries(F.col(text_col)).alias("e"),
+    )
     e, n = F.col("e"), F.size("e")
 
     def at(i: Column, size: int) -> Column:
@@ -58,12 +62,19 @@ def line_windows(docs: DataFrame, id_col: str, text_col: str, window: int = WIND
         return F.array(F.when((i == 0) | (i + window <= n), at(i, window)), short)
 
     found = F.filter(F.flatten(F.transform(F.sequence(F.lit(0), n - 1), starting)), lambda w: w.isNotNull())
-    return base.where(n > 0).select("id", "key", F.explode(found).alias("w")).select("id", "key", "w.*")
+    return base.where(n > 0).select("row", "id", "key", F.explode(found).alias("w")).select("row", "id", "key", "w.*")
 
 
 def repeated_runs(docs: DataFrame, id_col: str, text_col: str, window: int = WINDOW) -> DataFrame:
-    """Per document the runs of pieces that repeat an earlier passage, sorted, as array `runs`."""
-    windows = written(line_windows(docs, id_col, text_col, window), "line_windows")
+    """Per document the runs of pieces that repeat an earlier passage, sorted, as array `runs`.
+
+    Most windows are unique. One hash of each finds those that may repeat; only these are
+    compared by both hashes and get back the id and key of their document.
+    """
+    stored = written(line_windows(docs, id_col, text_col, window), "line_windows")
+    maybe = stored.groupBy("h1").agg(F.count("*").alias("n")).where("n > 1").select("h1")
+    windows = stored.select("row", "h1", "h2", "begin", "until").join(maybe, "h1")
+    windows = written(windows.join(stored.select("row", "id", "key").distinct(), "row"), "repeated_windows")
     place = F.struct("id", "key", "begin")
     repeated = (
         windows.groupBy("h1", "h2").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1").drop("n")
@@ -116,14 +127,13 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     line singly. NULL and empty texts stay as they are. Rows that repeat both id and text are treated as one document,
     so both copies lose the same lines. An input column named `removed_lines` is replaced.
     """
-    runs = repeated_runs(docs, id_col, text_col, window).select(
-        F.col("id").alias("_run_id"), F.col("key").alias("_run_key"), F.col("runs").alias("_runs")
-    )
-    docs = docs.drop("removed_lines")
-    joined = docs.join(
-        runs, docs[id_col].eqNullSafe(F.col("_run_id")) & (text_key(docs[text_col]) == F.col("_run_key")), "left"
-    )
-    removed = F.aggregate("_runs", F.lit(0), lambda n, r: n + r["until"] - r["begin"] + 1)
-    text = F.when(F.col("_runs").isNotNull(), _without(docs[text_col], F.col("_runs"))).otherwise(docs[text_col])
-    kept = [text.alias(c) if c == text_col else docs[c] for c in docs.columns]
+    found = repeated_runs(docs, id_col, text_col, window)
+    # As one column, the input can't clash with the names of what was found.
+    names = [c for c in docs.columns if c != "removed_lines"]
+    docs = docs.select(F.struct(*names).alias("doc"))
+    text, runs = docs["doc"][text_col], F.col("runs")
+    joined = docs.join(found, docs["doc"][id_col].eqNullSafe(found["id"]) & (text_key(text) == found["key"]), "left")
+    removed = F.aggregate(runs, F.lit(0), lambda n, r: n + r["until"] - r["begin"] + 1)
+    rest = F.when(runs.isNotNull(), _without(text, runs)).otherwise(text)
+    kept = [(rest if c == text_col else F.col("doc")[c]).alias(c) for c in names]
     return joined.select(*kept, F.coalesce(removed, F.lit(0)).cast("long").alias("removed_lines"))
