@@ -12,7 +12,7 @@ with a few pivots first, and pairs that are connected by then need no comparison
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -55,12 +55,16 @@ def _short(tokens: np.ndarray) -> np.ndarray:
 
 
 def _frequent_tokens(texts: DataFrame, words: int) -> np.ndarray:
-    """Short hashes of the tokens that most sets hold, counted over all texts."""
+    """Short hashes of the tokens that most sets hold, over all texts.
+
+    A token that a batch of texts holds only once is not counted there: very frequent ones
+    come up again and again, and nearly all others never leave their task.
+    """
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             tokens, n = np.unique(np.concatenate([_short(shingle_set(t, words)) for t in batch["text"]]), return_counts=True)
-            yield pd.DataFrame({"token": tokens, "n": n.astype(np.int32)})
+            yield pd.DataFrame({"token": tokens[n > 1], "n": n[n > 1].astype(np.int32)})
 
     counts = texts.select("text").mapInPandas(counted, "token int, n int").groupBy("token").agg(F.sum("n").alias("n"))
     common = counts.where(F.col("n") >= COMMON).orderBy(F.desc("n"), "token").limit(FREQUENT)
@@ -98,8 +102,7 @@ def similar_texts(
     shared = index.groupBy("token").agg(F.count("*").alias("members")).where("members > 1")
     buckets = written(index.join(shared, "token"), "token_buckets")
 
-    sets = _sets_of(base, texts, buckets, words, percent, orders, frequent)
-    roots = _roots(buckets, sets, percent)
+    roots = _roots(buckets, lambda pairs: _sets_of(base, texts, pairs, words, percent, orders, frequent), percent)
 
     lowest = texts.where("n > 0").groupBy("node").agg(F.min("id").alias("lowest")).join(roots, "node", "left")
     lowest = lowest.withColumn("root", F.coalesce("root", "node"))
@@ -111,13 +114,18 @@ def similar_texts(
     )
 
 
-def _sets_of(base, texts, buckets, words, percent, orders, frequent) -> DataFrame:
-    """Whole sets, and prefixes under the further orders, of the nodes that share a bucket."""
-    wanted = buckets.select("node").distinct()
-    one = texts.where("n > 0").groupBy("node").agg(F.min(F.struct("id", "key")).alias("row")).join(wanted, "node")
-    one = written(one.select("node", F.col("row.id").alias("_id"), F.col("row.key").alias("_key")), "wanted_texts")
+def _sets_of(base, texts, pairs, words, percent, orders, frequent) -> DataFrame:
+    """Whole sets, and prefixes under the further orders, of the nodes in `pairs`."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    rows = texts.join(wanted, "node").groupBy("node", "id", "key").agg(F.count("*").alias("copies"))
+    one = rows.groupBy("node").agg(F.min(F.struct("id", "key", "copies")).alias("row"))
+    one = one.select("node", F.col("row.id").alias("_id"), F.col("row.key").alias("_key"), F.col("row.copies").alias("_copies"))
+    one = written(one, "wanted_texts")
     picked = F.broadcast(one) if one.count() <= SMALL else one
-    rows = base.join(picked, base["id"].eqNullSafe(F.col("_id")) & (base["key"] == F.col("_key")))
+    found = base.join(picked, base["id"].eqNullSafe(F.col("_id")) & (base["key"] == F.col("_key")))
+    single = found.where("_copies = 1").select("node", "text")
+    if not one.where("_copies > 1").isEmpty():  # rows that repeat id and text
+        single = single.unionByName(found.where("_copies > 1").select("node", "text").dropDuplicates(["node"]))
 
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -125,11 +133,10 @@ def _sets_of(base, texts, buckets, words, percent, orders, frequent) -> DataFram
             firsts = [[_longs(_ordered_prefix(s, frequent, percent, k)) for k in range(1, orders)] for s in sets]
             yield pd.DataFrame({"node": batch["node"], "firsts": firsts, "tokens": [_longs(s) for s in sets]})
 
-    sets = rows.select("node", "text").mapInPandas(whole, "node long, firsts array<array<long>>, tokens array<long>")
-    return written(sets.dropDuplicates(["node"]), "text_sets")
+    return written(single.mapInPandas(whole, "node long, firsts array<array<long>>, tokens array<long>"), "text_sets")
 
 
-def _roots(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _roots(buckets: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Every node that hangs on another one, with the root of its group: node, root.
 
     Each node has a random place in (0, 1). In a bucket, a pair is compared in the round
@@ -159,7 +166,7 @@ def _roots(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         pairs = written(pairs, "text_pairs")
         below, above = above, above * GROWTH
         if count := pairs.count():
-            links = written(_similar(pairs, sets, percent, count <= SMALL), "text_links")
+            links = written(_similar(pairs, sets_of(pairs), percent, count <= SMALL), "text_links")
             if not links.isEmpty():
                 roots = _merged(roots, written(connected_components(links), "joined_groups"))
     return roots
