@@ -66,7 +66,7 @@ def mix_sources(
         docs.select(
             F.col(id_col).alias("id"), F.xxhash64(text).alias("key"), F.col(source_col).alias("source"),
             F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"), liking.alias("liking"),
-            ((draw + 0.5) / float(2**53)).alias("u"),
+            ((draw + 0.5) / float(2**53)).alias("u"), F.monotonically_increasing_id().alias("row"),
         ),
         "mix_sizes",
     )
@@ -100,7 +100,7 @@ def mix_sources(
 
     rows = with_source(rows, cut)
     at_cut = rows.where(F.col("range") == F.col("cut"))
-    order = Window.partitionBy("source").orderBy("odds", "id", "key")
+    order = Window.partitionBy("source").orderBy("odds", "id", "key", "row")
     at_cut = at_cut.withColumn("reached", F.col("before") + F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)))
     at_cut = at_cut.withColumn("more", (F.col("reached") <= F.col("wanted")).cast("long")).drop("reached")
     others = rows.where(~F.col("range").eqNullSafe(F.col("cut")) | F.col("range").isNull()).withColumn(
@@ -113,9 +113,9 @@ def mix_sources(
     missing = chosen.where("odds IS NOT NULL").groupBy("source").agg((F.first("wanted") - added).alias("missing"))
     off = F.abs(F.col("size") - F.col("missing"))
     left = with_source(chosen.where("odds IS NOT NULL AND more = 0"), missing).where(off < F.col("missing"))
-    last = left.groupBy("source").agg(F.min(F.struct(off.alias("off"), "odds", "id", "key")).alias("last")).select("source", "last")
+    last = left.groupBy("source").agg(F.min(F.struct(off.alias("off"), "odds", "id", "key", "row")).alias("last")).select("source", "last")
     chosen = with_source(chosen, last)
-    is_last = (F.col("more") == 0) & F.col("id").eqNullSafe(F.col("last.id")) & (F.col("key") == F.col("last.key"))
+    is_last = F.col("row") == F.col("last.row")
     copies = F.col("copies") + F.when(F.col("odds").isNotNull() & F.coalesce(is_last, F.lit(False)), 1).otherwise(F.col("more"))
     return chosen.select(
         F.col("id").alias(id_col), "key", "size", "source_size", F.coalesce("target", F.lit(0.0)).alias("target"),

@@ -26,7 +26,7 @@ STRING = r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{32,}={0,2}"
 KINDS = (
     ("assign", ASSIGN, r"[:=]", "secret"),
     ("access", r"AKIA[A-Z0-9]{16,}", "AKIA", "identifier"),
-    ("hex", r"(?<![0-9a-f])[0-9a-f]{24,}", "[0-9]", "secret"),
+    ("hex", r"(?<![0-9a-f])[0-9a-f]{24,}", "[0-9a-f]{24}", "secret"),
     ("login", LOGIN, r"[:=]", "identifier"),
     ("endpoint", ENDPOINT, "://", "endpoint"),
     ("string", STRING, "[0-9]", "secret"),

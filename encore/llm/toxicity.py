@@ -112,7 +112,9 @@ def _marking_terms(sample: DataFrame, most: int) -> tuple[list[str], float]:
         texts = [found for found in texts if best not in found]
     # Words that a chosen beginning covers still make voters of their own.
     words = [t for t in candidates if not t.endswith("*")]
-    return list(dict.fromkeys([*chosen, *words, *LEXICON])), share
+    # A list word that stands in more clean than toxic texts is harmless here and has no vote.
+    harmless = {r.term for r in counts.where(F.col("term").isin(*LEXICON) & (F.col("clean") > F.col("toxic"))).collect()}
+    return list(dict.fromkeys([*chosen, *words, *(t for t in LEXICON if t not in harmless)])), share
 
 
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, share: float, rounds: int = 50) -> np.ndarray:

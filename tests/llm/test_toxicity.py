@@ -44,6 +44,17 @@ def test_every_marking_word_counts_alone(spark):
     assert [r.doc_id for r in got if r.predicted != int(r.doc_id % 5 == 0 or r.doc_id >= 20_000)] == []
 
 
+def test_labels_overrule_the_word_list(spark):
+    """A list word that is harmless in this corpus doesn't hide the word that marks its toxic texts."""
+    rng, calm = np.random.default_rng(5), CALM.split()
+    rows = []
+    for i in range(3000):
+        extra = ["grubnik"] if i % 10 == 0 else ["stupid"] if i % 10 < 3 else []
+        rows.append((i, " ".join(rng.permutation([*rng.choice(calm, 20), *(str(100 * i + k) for k in range(20)), *extra]))))
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i, _ in rows], "doc_id long, toxic int")
+    assert {r.doc_id for r in score_toxicity(docs(spark, rows), labels).collect() if r.predicted} == set(range(0, 3000, 10))
+
+
 def test_without_labels_the_word_list_votes(spark):
     df = docs(spark, [(i, CALM) for i in range(40)] + [(50, f"{CALM} you idiot"), (51, f"stupid {CALM}")])
     labels = spark.createDataFrame([], "doc_id long, toxic int")
