@@ -19,51 +19,76 @@ from encore.llm.toxicity import score_toxicity
 
 
 def _with_verdicts(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """`docs` joined with one verdict per id and text."""
-    verdicts = verdicts.withColumnsRenamed({"doc_id": "_id", "key": "_key"})
-    return docs.join(verdicts, docs["doc_id"].eqNullSafe(F.col("_id")) & (text_key(docs["text"]) == F.col("_key")))
+    """Rows of `docs`, as column `doc`, joined with one verdict (doc_id, key, ...) per id and text."""
+    rows = docs.select(F.struct(*docs.columns).alias("doc"))
+    same = rows["doc"]["doc_id"].eqNullSafe(verdicts["doc_id"]) & (text_key(rows["doc"]["text"]) == verdicts["key"])
+    return rows.join(verdicts, same)
+
+
+def _one_row_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """As `_with_verdicts`, but with the smallest of the rows that repeat a chosen id and text.
+
+    `chosen.rows` says how many there are, so that only repeated ones are shuffled.
+    """
+    single = _with_verdicts(docs, chosen.where("rows = 1")).select("doc", *chosen.columns[2:])
+    repeated = chosen.where("rows > 1")
+    if repeated.isEmpty():
+        return single
+    one = _with_verdicts(docs, repeated).groupBy(*chosen.columns).agg(F.min("doc").alias("doc"))
+    return single.unionByName(one.select("doc", *chosen.columns[2:]))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the toxicity model does not reject."""
+    """Documents that the toxicity model does not reject.
+
+    NULL and empty texts stay; rows that repeat id and text share one verdict.
+    """
     scores = score_toxicity(docs, read_table(spark, folder, "labels"))
     clean = scores.where("predicted = 0").select("doc_id", "key").distinct()
-    return _with_verdicts(docs, clean).select(*docs.columns)
+    return _with_verdicts(docs, clean).select("doc.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without passages that an earlier one holds; those left without text go."""
+    """Documents without passages that an earlier one holds; those left without text go.
+
+    Texts that were NULL, empty or blank before stay. Rows that repeat id and text lose the
+    same passages.
+    """
     rest = dedup_lines(docs)
     emptied = (F.col("removed_lines") > 0) & (F.trim("text") == "")
     return rest.where(~F.coalesce(emptied, F.lit(False))).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One row of each group of similar texts, the one with the smallest id; texts without words stay."""
+    """One row of each group of similar texts, the one with the smallest id.
+
+    Texts without words, NULL ones included, are similar to nothing; of rows that repeat id
+    and text one stays.
+    """
     texts = written(similar_texts(docs), "similar_texts")
-    rows = texts.where("root IS NOT NULL").groupBy("root", "doc_id", "key").agg(F.count("*").alias("_rows"))
-    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "key", "_rows")
-    firsts = rows.groupBy("root").agg(F.min(rank).alias("first")).select("first.doc_id", "first.key", "first._rows")
-    blank = texts.where("root IS NULL").select("doc_id", "key", F.lit(1).cast("long").alias("_rows")).distinct()
-    chosen = written(firsts.unionByName(blank), "chosen_texts")
-    single = _with_verdicts(docs, chosen.where("_rows = 1")).select(*docs.columns)
-    repeated = chosen.where("_rows > 1")
-    if repeated.isEmpty():
-        return single
-    # Rows that repeat id and text can differ in other columns; the smallest stays.
-    one = _with_verdicts(docs, repeated).groupBy("_id", "_key").agg(F.min(F.struct(*docs.columns)).alias("row"))
-    return single.unionByName(one.select("row.*"))
+    rows = texts.where("root IS NOT NULL").groupBy("root", "doc_id", "key").agg(F.count("*").alias("rows"))
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "key", "rows")
+    firsts = rows.groupBy("root").agg(F.min(rank).alias("first")).select("first.doc_id", "first.key", "first.rows")
+    blank = texts.where("root IS NULL").select("doc_id", "key", F.lit(1).cast("long").alias("rows")).distinct()
+    return _one_row_each(docs, written(firsts.unionByName(blank), "chosen_texts")).select("doc.*")
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the mix takes them."""
-    copies = mix_sources(docs).where("copies > 0").groupBy("doc_id", "key").agg(F.max("copies").alias("_copies"))
-    taken = _with_verdicts(docs, copies)
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies")))).select(*docs.columns)
+    """Documents as often as the mix takes them.
+
+    Texts without words, NULL and empty ones among them, are never taken. Rows that repeat id
+    and text count singly towards the targets; the copies taken of them are all alike.
+    """
+    mixed = mix_sources(docs).groupBy("doc_id", "key").agg(F.count("*").alias("rows"), F.sum("copies").alias("copies"))
+    taken = _one_row_each(docs, written(mixed.where("copies > 0"), "taken_texts"))
+    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))).select("doc.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Training sequences as lists of documents and the words they take from each."""
+    """Training sequences as lists of documents and the words they take from each.
+
+    Texts without words, NULL and empty ones among them, take no place.
+    """
     return pack_sequences(docs)
 
 
