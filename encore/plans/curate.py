@@ -18,7 +18,7 @@ from encore.config import DEFAULT, EVENT_COLUMNS, Settings
 from encore.operators import cleaning, profiling, quality, state
 from encore.operators.validation import assert_passed, validate_clean, validate_transitions
 from encore.sources.events import read_events
-from encore.sources.sinks import publish, published_path, read_published, total_bytes
+from encore.sources.sinks import publish
 
 CURATED_TABLES = (
     "enriched_events",
@@ -51,9 +51,9 @@ def valid_from_enriched(enriched: DataFrame) -> DataFrame:
 
 
 def row_counts(spark: SparkSession, tables: dict[str, str], label: str) -> DataFrame:
-    """One row per table: its name and row count, read from the published version."""
+    """One row per table: its name and row count, read from its files."""
     parts = [
-        read_published(spark, path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias(label), "rows")
+        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias(label), "rows")
         for name, path in tables.items()
     ]
     return reduce(lambda a, b: a.unionByName(b), parts)
@@ -66,8 +66,7 @@ def curate(spark: SparkSession, raw_path: str, out_dir: str, s: Settings = DEFAU
     paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in CURATED_TABLES}
 
     def put(name: str, df: DataFrame) -> DataFrame:
-        publish(df, paths[name])
-        return read_published(spark, paths[name])
+        return spark.read.parquet(publish(df, paths[name]))
 
     # Two one-row results feed several tables; keeping them spares repeated passes over
     # the raw log (a lost copy is recomputed from lineage).
@@ -88,12 +87,3 @@ def curate(spark: SparkSession, raw_path: str, out_dir: str, s: Settings = DEFAU
     p99.unpersist()
     counters.unpersist()
     return row_counts(spark, paths, "table_name")
-
-
-def layer_sizes(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Bytes and MiB of each published curated table under `out_dir`."""
-    rows = []
-    for name in CURATED_TABLES:
-        size = total_bytes(spark, published_path(spark, f"{out_dir.rstrip('/')}/{name}"))
-        rows.append((name, size, round(size / 1_048_576, 3)))
-    return spark.createDataFrame(rows, "table_name string, bytes long, size_mib double")

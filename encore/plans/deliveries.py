@@ -1,307 +1,183 @@
-"""A store of raw deliveries of one log, and the curated layers derived from all of them.
-
-A delivery is registered under an id. Registering an id again replaces that delivery
-(its rows are published as a new version and the old one stops being current), so
-applying the same delivery twice changes nothing. The derived layers always equal
-curating every current delivery together: re-sent rows collapse in the duplicate
-removal, late rows count towards the bin and day of their own timestamp, and the
-long-content threshold is taken over the raw listens of all deliveries.
-
-Refreshes are incremental. A 5-second bin lies inside one day, so the per-bin work
-(duplicate removal, validity, bin counts, bot removal) and the daily mart depend only
-on the rows of that day. Deliveries are stored partitioned by blocks of seven days; a
-refresh reads only the affected blocks of every delivery (directory pruning),
-recomputes them in one pass and writes them as a new version. A small manifest file, replaced last, maps every block to
-the version that holds it, so a failed refresh leaves the previous state readable. The two
-layer-wide inputs are kept small and applied when the clean layer is read: the
-suspected-bot users (from the stored bot bins) and the long-content threshold (from
-per-delivery length histograms).
-
-State histories span the whole log, so they are kept by (uid, item_id) hash bucket
-instead: a refresh recomputes only the pairs that have an action in a refreshed block
-and rewrites the buckets holding them, carrying the other pairs' rows over.
+"""Curated layers kept current while deliveries of one log arrive, late or corrected.
+
+Every table is plain Parquet, partitioned by the refresh that wrote it, and only ever
+appended to. The table `current`, written last, names the newest refresh of each delivery,
+block of days and bucket of user-track pairs. A refresh that fails is never named there, so
+readers keep the previous state and the delivery can simply be added again.
+
+The layers always equal curating all current deliveries together. A 5-second bin lies
+inside one day, so only the blocks of days that a delivery touches are recomputed, from all
+deliveries' rows of those days. State histories span the log; of them, the pairs with an
+action in a recomputed block are.
 """
 
 from __future__ import annotations
 
-import re
-import uuid
-from functools import reduce
+import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from encore.config import DEFAULT, EVENT_COLUMNS, Settings
 from encore.functions import columns as C
 from encore.functions.stats import nearest_rank_of_histogram
 from encore.operators import cleaning, marts, state
-from encore.sources.events import EVENT_TYPES_SPARK, conform
-from encore.sources.sinks import (
-    partition_values,
-    path_exists,
-    publish,
-    read_published,
-    read_text,
-    subfolders,
-    write_text,
-)
-
-_ID = re.compile(r"^[A-Za-z0-9_.-]+$")
-# Deliveries and per-day layers are kept in blocks of whole days; a refresh recomputes whole blocks.
+from encore.sources.events import EVENT_SCHEMA, EVENT_TYPES_SPARK, conform
+from encore.sources.sinks import publish, subfolders
+
+#: Days of a block; a refresh recomputes whole blocks.
 BLOCK_DAYS = 7
-# State layers are kept in this many hash buckets of (uid, item_id).
+#: Buckets of (uid, item_id) that state histories are kept in.
 STATE_BUCKETS = 64
-# Clean columns that depend on the whole layer rather than on one day.
-LAYER_WIDE = ("is_suspected_bot_user", "is_long_content")
+
+RAW_SCHEMA = T.StructType([*EVENT_SCHEMA.fields, T.StructField("delivery", T.StringType()), T.StructField("block", T.LongType())])
 
 
 class DeliveryStore:
+    """Deliveries under `root` and the layers derived from them; one writer at a time."""
+
     def __init__(self, spark: SparkSession, root: str, s: Settings = DEFAULT):
         self.spark = spark
         self.root = root.rstrip("/")
         self.s = s
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    def _append(self, df: DataFrame, table: str, refresh: int, *by: str) -> None:
+        # Rebalancing splits a partition with many rows over several tasks.
+        rows = df.withColumn("refresh", F.lit(refresh)).hint("rebalance", *by)
+        rows.write.mode("append").option("compression", "zstd").partitionBy("refresh", *by).parquet(f"{self.root}/{table}")
 
-    layer_path = path
+    def _stored(self, table: str, schema: T.StructType | str) -> DataFrame:
+        """All refreshes of a table; a refresh without rows leaves no file to take the schema from."""
+        fields = schema.fields if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema).fields
+        return self.spark.read.schema(T.StructType([*fields, T.StructField("refresh", T.LongType())])).parquet(f"{self.root}/{table}")
 
-    # Deliveries
+    def _newest(self, kind: str) -> dict[str, int]:
+        """The newest refresh of each delivery, block or bucket: one entry each, whatever they hold."""
+        if "current" not in subfolders(self.spark, self.root):
+            return {}
+        rows = self.spark.read.parquet(f"{self.root}/current").where(F.col("kind") == kind)
+        return {r["name"]: r["refresh"] for r in rows.groupBy("name").agg(F.max("refresh").alias("refresh")).collect()}
 
-    def _delivery_dir(self, delivery_id: str) -> str:
-        # A prefix keeps the partition value a string whatever the id looks like.
-        return f"{self.path('deliveries')}/delivery=d-{delivery_id}"
+    def _make_current(self, refresh: int, names: list[tuple[str, str]]) -> None:
+        """Name a finished refresh as the newest of (kind, name); the last step of every change."""
+        rows = [(kind, name, refresh) for kind, name in names]
+        self.spark.createDataFrame(rows, "kind string, name string, refresh long").coalesce(1).write.mode("append").parquet(f"{self.root}/current")
 
-    def _current(self) -> dict[str, str]:
-        """Delivery id -> its current version folder name."""
-        out = {}
-        for name in subfolders(self.spark, self.path("deliveries")):
-            if name.startswith("delivery=d-"):
-                version = read_text(self.spark, f"{self.path('deliveries')}/{name}/_PUBLISHED")
-                if version:
-                    out[name[len("delivery=d-"):]] = version.strip()
-        return out
+    def _read(self, table: str, column: str, newest: dict[str, int], schema: T.StructType | str) -> DataFrame:
+        """The rows of a table that belong to the newest refresh of their `column`."""
+        rows = self._stored(table, schema).where(F.col("refresh").isin(sorted(set(newest.values()))))
+        names = self.spark.createDataFrame(list(newest.items()), "name string, newest long")
+        same = (F.col(column).cast("string") == names["name"]) & (F.col("refresh") == names["newest"])
+        return rows.join(F.broadcast(names), same, "left_semi").drop("refresh")
+
+    # Deliveries and the layers by day
 
     def delivery_ids(self) -> list[str]:
-        return sorted(self._current())
+        return sorted(self._newest("delivery"))
 
-    def _block(self) -> F.Column:
+    def _block(self) -> Column:
         return C.period(self.s.day_seconds * BLOCK_DAYS)
 
-    def _delivery_blocks(self, delivery_id: str) -> set[int]:
-        """Blocks held by the current version of a delivery, from its partition folders."""
-        version = self._current().get(delivery_id)
-        if version is None:
-            return set()
-        values = partition_values(self.spark, f"{self._delivery_dir(delivery_id)}/version={version}", "block")
-        return {int(v) for v in values if v.lstrip("-").isdigit()}
-
     def add(self, rows: DataFrame, delivery_id: str) -> list[int]:
-        """Register (or replace) one delivery and refresh the blocks it touches.
+        """Add a delivery, or replace the one with this id; the recomputed blocks of days.
 
-        All deliveries live under one partitioned folder (delivery, version, block), so
-        the store is read with one scan however many deliveries it holds. The new rows go
-        to a new version folder; the delivery's pointer file names it only once written.
+        Adding the same rows again changes nothing.
         """
-        if not _ID.match(delivery_id):
-            raise ValueError(f"delivery id must be a plain name: {delivery_id!r}")
-        before = self._delivery_blocks(delivery_id)
-        replaced = self._current().get(delivery_id)
-        version = f"v-{uuid.uuid4().hex[:16]}"
-        target = f"{self._delivery_dir(delivery_id)}/version={version}"
-        typed = conform(rows, EVENT_TYPES_SPARK).withColumn("block", self._block())
-        # Rebalancing splits a block with many rows over several tasks.
-        typed.hint("rebalance", "block").write.mode("errorifexists").option("compression", "zstd").partitionBy(
-            "block"
-        ).parquet(target)
-        stored = self.spark.read.option("basePath", target).parquet(target)
-        lengths = stored.where(C.is_listen() & C.length.isNotNull()).groupBy("track_length_seconds").agg(
-            F.count(F.lit(1)).alias("_n")
+        refresh = time.time_ns()
+        new = conform(rows, EVENT_TYPES_SPARK).withColumns({"delivery": F.lit(delivery_id), "block": self._block()})
+        self._append(new, "deliveries", refresh, "delivery", "block")
+        deliveries = self._newest("delivery")
+        versions = {refresh, deliveries.get(delivery_id, refresh)}
+        touched = self._stored("deliveries", RAW_SCHEMA).where(
+            (F.col("delivery") == delivery_id) & F.col("refresh").isin(sorted(versions))
         )
-        # Kept per version, so the histogram always matches the delivery's current rows.
-        lengths.write.parquet(f"{self.path('lengths')}/{delivery_id}/{version}")
-        write_text(self.spark, f"{self._delivery_dir(delivery_id)}/_PUBLISHED", version)
-        affected = sorted(before | self._delivery_blocks(delivery_id))
-        old = f"{self._delivery_dir(delivery_id)}/version={replaced}" if replaced else None
-        self._refresh_blocks(affected, old)
-        return affected
-
-    def raw(self, blocks: list[int] | None = None) -> DataFrame:
-        """Rows of all current deliveries, optionally only of some blocks, in one scan.
-
-        Versions that are not current (replaced deliveries, unfinished writes) are
-        skipped by partition pruning on (delivery, version).
-        """
-        current = self._current()
-        if not current:
-            raise FileNotFoundError(f"no deliveries in {self.root}")
-        root = self.path("deliveries")
-        df = self.spark.read.option("basePath", root).parquet(root)
-        chosen = reduce(
-            lambda a, b: a | b,
-            [(F.col("delivery") == f"d-{i}") & (F.col("version") == v) for i, v in sorted(current.items())],
-        )
-        df = df.where(chosen)
-        if blocks is not None:
-            df = df.where(F.col("block").isin(blocks))
-        return df.select(*EVENT_COLUMNS)
-
-    # Per-day layers
-
-    def _manifest(self, name: str = "MANIFEST") -> dict[int, str]:
-        """Block (or bucket) -> version folder holding it."""
-        text = read_text(self.spark, self.path(name))
-        if not text:
-            return {}
-        pairs = (line.split("\t") for line in text.splitlines() if line)
-        return {int(key): version for key, version in pairs}
-
-    def _write_manifest(self, name: str, mapping: dict[int, str]) -> None:
-        write_text(self.spark, self.path(name), "".join(f"{k}\t{v}\n" for k, v in sorted(mapping.items())))
-
-    def _refresh_blocks(self, blocks: list[int], replaced: str | None = None) -> None:
-        if not blocks:
-            return
-        version = f"v-{uuid.uuid4().hex[:16]}"
-        valid = cleaning.valid_events(self.raw(blocks), self.s).persist()
-        try:
-            bins_path = f"{self.path('bins_by_day')}/{version}"
-            cleaning.velocity_bins(valid, self.s).write.option("compression", "zstd").parquet(bins_path)
-            kept = self.spark.read.parquet(bins_path).where(~F.col("is_bot_session"))
-            listen = C.is_listen()
-            core = C.with_playback(valid.join(kept, ["uid", "timestamp"], "inner"), self.s.day_seconds).withColumns(
-                {
-                    "is_replayed_over_100pct": listen & (C.ratio > 100),
-                    "sequence_eligible": ~(F.col("is_bot_session") | F.col("is_offline_sync")),
-                }
-            )
-            core_path = f"{self.path('core')}/{version}"
-            core.write.option("compression", "zstd").parquet(core_path)
-            # Pairs with an action in these blocks: their state histories may have changed.
-            touched = valid.where(~C.is_listen()).select("uid", "item_id")
-            if replaced:  # so may those of rows that a replaced delivery no longer holds
-                old = self.spark.read.option("basePath", replaced).parquet(replaced)
-                touched = touched.unionByName(old.where(~C.is_listen()).select("uid", "item_id"))
-            touched.distinct().write.parquet(
-                f"{self.path('touched_pairs')}/{version}"
-            )
-        finally:
-            valid.unpersist()
-        src = marts.scan_source(self.spark.read.parquet(core_path), self.s.day_seconds)
-        marts.mart_daily_metrics(src, self.s).write.parquet(f"{self.path('daily_by_day')}/{version}")
-        pending = read_text(self.spark, self.path("PENDING_STATE")) or ""
-        write_text(self.spark, self.path("PENDING_STATE"), pending + version + "\n")
-        manifest = self._manifest()
-        manifest.update({int(d): version for d in blocks})
-        # Published last: until it is replaced, readers see the previous blocks.
-        self._write_manifest("MANIFEST", manifest)
-
-    def _by_manifest(self, layer: str, block: F.Column, name: str = "MANIFEST") -> DataFrame:
-        """Union of a layer, each block (or bucket) taken from the version the manifest names."""
-        manifest = self._manifest(name)
-        if not manifest:
-            raise FileNotFoundError(f"nothing refreshed in {self.root}")
-        versions: dict[str, list[int]] = {}
-        for d, version in manifest.items():
-            versions.setdefault(version, []).append(d)
-        parts = [
-            self.spark.read.parquet(f"{self.path(layer)}/{version}").where(block.isin(ids))
-            for version, ids in sorted(versions.items())
-        ]
-        return reduce(lambda a, b: a.unionByName(b), parts)
+        blocks = sorted(r["block"] for r in touched.select("block").distinct().collect() if r["block"] is not None)
+        lengths = touched.where((F.col("refresh") == refresh) & C.is_listen() & F.col("track_length_seconds").isNotNull())
+        self._append(lengths.groupBy("delivery", "track_length_seconds").agg(F.count("*").alias("_n")), "lengths", refresh)
+
+        raw = self._read("deliveries", "delivery", deliveries | {delivery_id: refresh}, RAW_SCHEMA).where(F.col("block").isin(blocks))
+        self._append(self._labelled(raw.select(*EVENT_COLUMNS)), "events", refresh, "block")
+        # Rows that only the replaced version held changed their pairs' histories too.
+        actions = raw.select("uid", "item_id", "event_type").unionByName(touched.select("uid", "item_id", "event_type"))
+        self._append(actions.where(~C.is_listen()).select("uid", "item_id").distinct(), "changed_pairs", refresh)
+        events = self._stored("events", self._labelled(self._no_events()).schema).where(F.col("refresh") == refresh)
+        self._append(self._daily(events), "daily_metrics", refresh, "block")
+        self._make_current(refresh, [("delivery", delivery_id), *(("block", str(b)) for b in blocks)])
+        return blocks
+
+    def _no_events(self) -> DataFrame:
+        return self.spark.createDataFrame([], EVENT_SCHEMA)
+
+    def _labelled(self, raw: DataFrame) -> DataFrame:
+        """Valid rows with the labels of their 5-second bin, bot bins included."""
+        valid = cleaning.valid_events(raw, self.s)
+        return valid.join(cleaning.velocity_bins(valid, self.s), ["uid", "timestamp"]).withColumn("block", self._block())
+
+    def _daily(self, events: DataFrame) -> DataFrame:
+        source = marts.scan_source(events.where(~F.col("is_bot_session")), self.s.day_seconds)
+        return marts.mart_daily_metrics(source, self.s).withColumn("block", F.expr(f"time_period div {BLOCK_DAYS}"))
+
+    def _events(self) -> DataFrame:
+        return self._read("events", "block", self._newest("block"), self._labelled(self._no_events()).schema).drop("block")
 
     def length_p99(self) -> DataFrame:
-        """The long-content threshold from the per-delivery length histograms."""
-        paths = [f"{self.path('lengths')}/{i}/{v}" for i, v in sorted(self._current().items())]
-        hist = self.spark.read.parquet(*paths).groupBy("track_length_seconds").agg(F.sum("_n").alias("_n"))
-        return nearest_rank_of_histogram(hist, "track_length_seconds", self.s.long_content_quantile, "length_p99")
-
-    def _bot_bins_raw(self) -> DataFrame:
-        bins = self._by_manifest("bins_by_day", self._block())
-        return bins.where(F.col("is_bot_session"))
+        """The long-content threshold over the raw listens of all deliveries."""
+        lengths = self._read("lengths", "delivery", self._newest("delivery"), "delivery string, track_length_seconds long, _n long")
+        counts = lengths.groupBy("track_length_seconds").agg(F.sum("_n").alias("_n"))
+        return nearest_rank_of_histogram(counts, "track_length_seconds", self.s.long_content_quantile, "length_p99")
 
     def clean(self) -> DataFrame:
-        """The clean layer: per-day rows with the two layer-wide flags applied."""
-        core = self._by_manifest("core", self._block())
-        users = cleaning.suspected_bot_users(self._bot_bins_raw())
-        out = (
-            core.join(users, "uid", "left")
-            .withColumn("is_suspected_bot_user", F.coalesce(F.col("is_suspected_bot_user"), F.lit(False)))
-            .withColumn("is_long_content", C.is_listen() & (C.length > self.length_p99().scalar()))
-        )
-        return out.select(*cleaning.CLEAN_COLUMNS)
+        """The clean layer; its two flags that depend on the whole log are set when it is read."""
+        events = self._events()
+        kept = events.where(~F.col("is_bot_session")).join(cleaning.suspected_bot_users(events), "uid", "left")
+        kept = kept.withColumn("is_suspected_bot_user", F.coalesce("is_suspected_bot_user", F.lit(False)))
+        return cleaning.with_curation_flags(C.with_playback(kept, self.s.day_seconds), self.length_p99()).select(*cleaning.CLEAN_COLUMNS)
+
+    def _published(self, df: DataFrame, name: str) -> DataFrame:
+        return self.spark.read.parquet(publish(df, f"{self.root}/{name}"))
 
     def refresh_clean(self) -> DataFrame:
         """Publish the current clean layer as one table and return it."""
-        publish(self.clean(), self.path("clean_events"))
-        return read_published(self.spark, self.path("clean_events"))
-
-    def daily_metrics(self) -> DataFrame:
-        return self._by_manifest("daily_by_day", F.expr(f"time_period div {BLOCK_DAYS}"))
+        return self._published(self.clean(), "clean_events")
 
     def refresh_daily_metrics(self) -> DataFrame:
-        publish(self.daily_metrics(), self.path("mart_daily_metrics"))
-        return read_published(self.spark, self.path("mart_daily_metrics"))
+        schema = self._daily(self._labelled(self._no_events())).schema
+        return self._published(self._read("daily_metrics", "block", self._newest("block"), schema).drop("block"), "mart_daily_metrics")
 
-    # State layers, kept in hash buckets of (uid, item_id)
+    def refresh_bot_bins(self) -> DataFrame:
+        labels = [c for c in cleaning.BIN_COLUMNS if c not in ("is_bot_session", "is_offline_sync")]
+        return self._published(self._events().where("is_bot_session").select(*labels).distinct(), "bot_bins")
 
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64("uid", "item_id"), F.lit(STATE_BUCKETS))
+    # State histories, in buckets of (uid, item_id)
 
     def refresh_state(self) -> DataFrame:
-        """Bring transitions and the daily and latest snapshots up to date.
+        """Bring the state transitions up to date and return the latest snapshot.
 
-        Only pairs with an action in a block refreshed since the last call are
-        recomputed, from their clean actions over the whole log; the buckets holding
-        them are rewritten with the other pairs' rows carried over unchanged (copy on
-        write). The first call builds every bucket.
+        Only pairs changed since the last call are recomputed; the other pairs of their
+        buckets are carried over. The first call builds every bucket.
         """
-        manifest = self._manifest("STATE_MANIFEST")
-        pending = [v for v in (read_text(self.spark, self.path("PENDING_STATE")) or "").splitlines() if v]
-        if manifest and not pending:
-            return self.latest_state()
-        version = f"v-{uuid.uuid4().hex[:16]}"
-        actions = self.clean().where(~C.is_listen())
-        if manifest:
-            touched = reduce(
-                lambda a, b: a.unionByName(b),
-                [self.spark.read.parquet(f"{self.path('touched_pairs')}/{v}") for v in pending],
-            ).distinct()
-            touched_path = f"{self.path('touched_pairs_merged')}/{version}"
-            touched.withColumn("bucket", self._bucket()).write.parquet(touched_path)
-            touched = self.spark.read.parquet(touched_path)
-            buckets = sorted(r.bucket for r in touched.select("bucket").distinct().collect())
-            fresh = state.state_transitions(actions.join(touched.drop("bucket"), ["uid", "item_id"], "left_semi"), self.s)
-            kept = self._by_manifest("transitions", self._bucket(), "STATE_MANIFEST").where(
-                self._bucket().isin(buckets)
-            ).join(touched.drop("bucket"), ["uid", "item_id"], "left_anti")
-            transitions = kept.unionByName(fresh)
-        else:
-            buckets = list(range(STATE_BUCKETS))
-            transitions = state.state_transitions(actions, self.s)
-        transitions_path = f"{self.path('transitions')}/{version}"
-        transitions.write.option("compression", "zstd").parquet(transitions_path)
-        stored = self.spark.read.parquet(transitions_path)
-        state.daily_snapshot(stored).write.parquet(f"{self.path('daily_snapshot')}/{version}")
-        state.latest_snapshot(stored).write.parquet(f"{self.path('latest_snapshot')}/{version}")
-        manifest.update({b: version for b in buckets})
-        self._write_manifest("STATE_MANIFEST", manifest)
-        write_text(self.spark, self.path("PENDING_STATE"), "")
-        return self.latest_state()
+        buckets = self._newest("bucket")
+        done, refresh = max(buckets.values(), default=0), time.time_ns()
+        if any(r > done for r in self._newest("delivery").values()):
+            bucket = F.pmod(F.xxhash64("uid", "item_id"), F.lit(STATE_BUCKETS))
+            actions = self.clean().where(~C.is_listen())
+            if buckets:
+                changed = self._stored("changed_pairs", "uid long, item_id long").where(F.col("refresh") > done)
+                changed = changed.where("uid IS NOT NULL AND item_id IS NOT NULL").select("uid", "item_id").distinct()
+                touched = [r[0] for r in changed.select(bucket).distinct().collect()]
+                others = self.transitions().where(bucket.isin(touched))
+                fresh = state.state_transitions(actions.join(changed, ["uid", "item_id"], "left_semi"), self.s)
+                rows = others.join(changed, ["uid", "item_id"], "left_anti").unionByName(fresh)
+            else:
+                touched, rows = list(range(STATE_BUCKETS)), state.state_transitions(actions, self.s)
+            self._append(rows.withColumn("bucket", bucket), "transitions", refresh, "bucket")
+            self._make_current(refresh, [("bucket", str(b)) for b in touched])
+        return self._published(state.latest_snapshot(self.transitions()), "latest_state")
 
     def transitions(self) -> DataFrame:
-        return self._by_manifest("transitions", self._bucket(), "STATE_MANIFEST")
-
-    def daily_state(self) -> DataFrame:
-        return self._by_manifest("daily_snapshot", self._bucket(), "STATE_MANIFEST")
-
-    def latest_state(self) -> DataFrame:
-        return self._by_manifest("latest_snapshot", self._bucket(), "STATE_MANIFEST")
-
-    def refresh_bot_bins(self) -> DataFrame:
-        bots = self._bot_bins_raw().drop("is_bot_session", "is_offline_sync")
-        publish(bots, self.path("bot_bins"))
-        return read_published(self.spark, self.path("bot_bins"))
+        schema = state.state_transitions(self._labelled(self._no_events()), self.s).schema
+        return self._read("transitions", "bucket", self._newest("bucket"), schema.add("bucket", "long")).drop("bucket")
 
 
 def late_delivery_profile(base: DataFrame, late: DataFrame, s: Settings = DEFAULT) -> DataFrame:

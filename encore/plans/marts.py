@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from encore.config import DEFAULT, EVENT_COLUMNS, Settings
 from encore.operators import marts as M
 from encore.sources.events import read_likes, require_columns
-from encore.sources.sinks import export_csv, publish, read_published, write_version
+from encore.sources.sinks import export_csv, publish, stage
 
 FULL_MARTS = ("mart_daily_metrics", "mart_event_daily", "mart_user_segments", "mart_content_health")
 COMPACT_MARTS = ("compact_daily_metrics", "compact_user_segments", "compact_content_health")
@@ -47,12 +47,12 @@ def compact_marts(likes: DataFrame, s: Settings = DEFAULT) -> dict[str, DataFram
 
 
 def _publish_all(spark: SparkSession, marts: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    """Publish each mart on its own; a failure leaves that mart's previous version current."""
+    """Publish each mart on its own; a failure leaves that mart as it was."""
     report = []
     for name, df in marts.items():
         path = f"{out_dir.rstrip('/')}/{name}"
         publish(df.orderBy(*M.mart_order(name)), path)
-        published = read_published(spark, path)
+        published = spark.read.parquet(path)
         report.append((name, published.count(), len(published.columns)))
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
@@ -71,7 +71,7 @@ def write_marts(
     """Write new versions of the four full marts without publishing them; their folders by name."""
     require_columns(clean, EVENT_COLUMNS)
     marts = full_marts(clean, period_seconds, s)
-    return {name: write_version(df.orderBy(*M.mart_order(name)), f"{out_dir.rstrip('/')}/{name}") for name, df in marts.items()}
+    return {name: stage(df.orderBy(*M.mart_order(name)), f"{out_dir.rstrip('/')}/{name}") for name, df in marts.items()}
 
 
 def build_compact_marts(spark: SparkSession, likes_path: str, out_dir: str, s: Settings = DEFAULT) -> DataFrame:
@@ -83,7 +83,7 @@ def read_marts(spark: SparkSession, marts_dir: str, names: tuple[str, ...]) -> d
     out: dict[str, DataFrame | None] = {}
     for name in names:
         try:
-            out[name] = read_published(spark, f"{marts_dir.rstrip('/')}/{name}")
+            out[name] = spark.read.parquet(f"{marts_dir.rstrip('/')}/{name}")
         except Exception:
             out[name] = None
     return out
@@ -93,7 +93,7 @@ def export_marts_csv(spark: SparkSession, marts_dir: str, csv_dir: str, names: t
     """One ordered CSV file per published mart, and rows, columns and MiB per file."""
     report = []
     for name in names:
-        mart = read_published(spark, f"{marts_dir.rstrip('/')}/{name}")
+        mart = spark.read.parquet(f"{marts_dir.rstrip('/')}/{name}")
         _, size = export_csv(mart, csv_dir, name, M.mart_order(name))
         report.append((name, mart.count(), len(mart.columns), round(size / 1_048_576, 3)))
     return spark.createDataFrame(report, EXPORT_SCHEMA)

@@ -16,7 +16,7 @@ from encore.operators.marts import COMPACT_MART_COLUMNS, FULL_MART_COLUMNS
 from encore.plans.curate import curate
 from encore.plans.marts import COMPACT_MARTS, FULL_MARTS, export_marts_csv, read_marts, write_marts
 from encore.sources.events import read_likes
-from encore.sources.sinks import largest_file, published_path, read_published, switch_to, total_bytes
+from encore.sources.sinks import largest_file, switch, total_bytes
 
 
 def compact_mart_checks(spark: SparkSession, likes_path: str, marts_dir: str, s: Settings = DEFAULT) -> DataFrame:
@@ -45,40 +45,31 @@ def compact_mart_checks(spark: SparkSession, likes_path: str, marts_dir: str, s:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def compact_mart_report(spark: SparkSession, likes_path: str, marts_dir: str, s: Settings = DEFAULT) -> DataFrame:
-    """Figures of a compact-mart validation run as (metric, value) rows: source and like
-    interactions, users, items, periods, the share of each segment, the size of each
-    tier and the bytes of each mart."""
+def compact_mart_figures(spark: SparkSession, likes_path: str, marts_dir: str, s: Settings = DEFAULT) -> DataFrame:
+    """Figures of the compact marts and their source, one (metric, value) row each.
+
+    Source and like interactions, users and items of the likes log, periods, the share of
+    each segment and the size of each tier, whether or not the marts pass their checks.
+    """
     likes = read_likes(spark, likes_path)
-    marts = read_marts(spark, marts_dir, COMPACT_MARTS)
-    totals = V.like_totals(likes, s).select(
-        F.col("like_interactions").alias("source_interactions"),
-        F.col("like_interactions"),
-        F.col("like_users").alias("users"),
-        F.col("like_items").alias("items"),
-        "periods",
-    )
-    base = totals.selectExpr(
-        "stack(5, 'source_interactions', cast(source_interactions as double), 'like_interactions', "
-        "cast(like_interactions as double), 'users', cast(users as double), 'items', cast(items as double), "
-        "'periods', cast(periods as double)) as (metric, value)"
-    )
-    users = marts["compact_user_segments"]
-    shares = users.groupBy("segment").agg(F.count(F.lit(1)).alias("_n")).select(
-        F.concat(F.lit("segment_share_"), F.col("segment")).alias("metric"),
-        (F.col("_n") / F.sum("_n").over(Window.partitionBy())).alias("value"),
+    daily, users, items = (read_marts(spark, marts_dir, COMPACT_MARTS)[n] for n in COMPACT_MARTS)
+    counts = likes.agg(
+        F.count("*").alias("source_interactions"), F.count("*").alias("like_interactions"),
+        F.count_distinct("uid").alias("users"), F.count_distinct("item_id").alias("items"),
+    ).crossJoin(daily.agg(F.count("*").alias("periods")))
+    totals = counts.select(*(F.col(c).cast("double") for c in counts.columns)).unpivot([], counts.columns, "metric", "value")
+    of_all = F.sum("n").over(Window.partitionBy())
+    shares = users.groupBy("segment").agg(F.count("*").alias("n")).select(
+        F.concat(F.lit("segment_share_"), "segment").alias("metric"), (F.col("n") / of_all).alias("value")
     )
-    tiers = marts["compact_content_health"].groupBy("content_tier").agg(F.count(F.lit(1)).cast("double").alias("value")).select(
-        F.concat(F.lit("tier_count_"), F.col("content_tier")).alias("metric"), "value"
-    )
-    sizes = spark.createDataFrame(
-        [
-            (f"file_size_bytes_{name}", float(total_bytes(spark, published_path(spark, f"{marts_dir.rstrip('/')}/{name}"))))
-            for name in COMPACT_MARTS
-        ],
-        "metric string, value double",
-    )
-    return base.unionByName(shares).unionByName(tiers).unionByName(sizes)
+    tiers = items.groupBy("content_tier").agg(F.count("*").cast("double").alias("value"))
+    return totals.unionByName(shares).unionByName(tiers.select(F.concat(F.lit("tier_count_"), "content_tier").alias("metric"), "value"))
+
+
+def mart_sizes(spark: SparkSession, marts_dir: str, names: tuple[str, ...] = COMPACT_MARTS) -> DataFrame:
+    """Bytes of each mart's files: mart, bytes."""
+    sizes = [(name, total_bytes(spark, f"{marts_dir.rstrip('/')}/{name}")) for name in names]
+    return spark.createDataFrame(sizes, "mart string, bytes long")
 
 
 def validate_marts(spark: SparkSession, likes_path: str, marts_dir: str, s: Settings = DEFAULT) -> DataFrame:
@@ -87,7 +78,7 @@ def validate_marts(spark: SparkSession, likes_path: str, marts_dir: str, s: Sett
     marts = read_marts(spark, marts_dir, COMPACT_MARTS)
     oversized = sorted(
         f"{name}_file_size" for name in COMPACT_MARTS if marts[name] is not None
-        and largest_file(spark, published_path(spark, f"{marts_dir.rstrip('/')}/{name}")) > s.mart_size_limit_bytes
+        and largest_file(spark, f"{marts_dir.rstrip('/')}/{name}") > s.mart_size_limit_bytes
     )
     return V.assert_passed(checks, oversized)
 
@@ -108,12 +99,11 @@ def run_full_refresh(spark: SparkSession, raw_path: str, out_dir: str, s: Settin
     """
     root = out_dir.rstrip("/")
     curated = curate(spark, raw_path, f"{root}/curated", s).collect()
-    clean = read_published(spark, f"{root}/curated/clean_events")
+    clean = spark.read.parquet(f"{root}/curated/clean_events")
     written = write_marts(spark, clean, f"{root}/marts", s.day_seconds, s)
     marts = {name: spark.read.parquet(path) for name, path in written.items()}
     V.assert_passed(V.validate_full_marts(clean, marts, FULL_MART_COLUMNS))
-    for path in written.values():
-        switch_to(spark, path)
+    marts = {name: spark.read.parquet(switch(spark, path)) for name, path in written.items()}
     exported = export_marts_csv(spark, f"{root}/marts", f"{root}/csv").collect()
     rows = [(r["table_name"], r["rows"]) for r in curated]
     rows += [(name, mart.count()) for name, mart in marts.items()]

@@ -11,14 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.config import DEFAULT
-from encore.operators import approx, behaviour, cleaning, dashboard, marts, profiling, quality, state, validation
+from encore.operators import approx, behaviour, cleaning, dashboard, marts, profiling, quality, state, tracks, validation
 from encore.plans import curate as curate_job
+from encore.plans import dashboard as dashboard_job
 from encore.plans import deliveries as late_job
 from encore.plans import marts as marts_job
 from encore.plans import validate as validate_job
 from encore.session import run_dir
 from encore.sources.events import read_events, read_likes, table_path
-from encore.sources.sinks import publish, read_published
+from encore.sources.sinks import publish
 from encore.streaming import jobs as stream_jobs
 
 
@@ -36,9 +37,7 @@ def likes_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def _written(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     """Publish `df` under a new run folder and return the published table."""
-    path = f"{run_dir(spark, name)}/{name}"
-    publish(df, path)
-    return read_published(spark, path)
+    return spark.read.parquet(publish(df, f"{run_dir(spark, name)}/{name}"))
 
 
 def _ordered(name: str, df: DataFrame) -> DataFrame:
@@ -313,7 +312,7 @@ def segment_completion_box(spark, folder):
 
 
 def tier_stats(spark, folder):
-    return dashboard.tier_stats(marts.mart_content_health(_src(spark, folder)))
+    return dashboard.tier_stats(marts.mart_content_health(_src(spark, folder), materialize=True))
 
 
 def segment_daily_activity(spark, folder):
@@ -348,6 +347,36 @@ def listening_sessions(spark, folder):
     return _written(spark, "listening_sessions", behaviour.listening_sessions(_clean(spark, folder)))
 
 
+def listen_concentration(spark, folder):
+    return behaviour.listen_concentration(_clean(spark, folder))
+
+
+def discovery_outcomes(spark, folder):
+    return behaviour.discovery_outcomes(_clean(spark, folder))
+
+
+def segment_migration(spark, folder):
+    return behaviour.segment_migration(_clean(spark, folder))
+
+
+# Similar and recommended tracks
+
+
+def _likes_and_similar(spark, clean) -> tuple[DataFrame, DataFrame]:
+    likes = _written(spark, "liked_tracks", tracks.liked_tracks(state.latest_snapshot(state.state_transitions(clean))))
+    return likes, _written(spark, "similar_tracks", tracks.similar_tracks(likes))
+
+
+def similar_tracks(spark, folder):
+    return _likes_and_similar(spark, _clean(spark, folder))[1]
+
+
+def recommend_tracks(spark, folder):
+    clean = _clean_layer(spark, folder)
+    likes, similar = _likes_and_similar(spark, clean)
+    return _written(spark, "recommendations", tracks.recommend_tracks(likes, similar, clean))
+
+
 # Approximations
 
 
@@ -433,6 +462,13 @@ def validate_marts(spark, folder):
     return validate_job.compact_mart_checks(spark, table_path(folder, "likes"), out)
 
 
+def compact_mart_figures(spark, folder):
+    """Figures of the compact marts; the bytes of their files are written beside them."""
+    out = _compact_dir(spark, folder)
+    publish(validate_job.mart_sizes(spark, out), f"{out}/mart_sizes")
+    return validate_job.compact_mart_figures(spark, table_path(folder, "likes"), out)
+
+
 def validate_full_marts(spark, folder):
     out = run_dir(spark, "full_marts")
     clean = _clean_layer(spark, folder)
@@ -459,6 +495,13 @@ def export_marts_csv(spark, folder):
     return marts_job.export_marts_csv(spark, f"{out}/marts", f"{out}/csv")
 
 
+def build_dashboard(spark, folder):
+    """Dashboard tables from marts built for this call."""
+    out = run_dir(spark, "dashboard")
+    marts_job.build_marts(spark, _clean_layer(spark, folder), f"{out}/marts")
+    return dashboard_job.build_dashboard(spark, f"{out}/marts", f"{out}/tables")
+
+
 def run_full_refresh(spark, folder):
     return validate_job.run_full_refresh(spark, table_path(folder, "multi_event"), run_dir(spark, "refresh"))
 

@@ -11,8 +11,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-POINTER_FILE = "_PUBLISHED"
-
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -33,9 +31,9 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory()]
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
+def is_folder(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs(spark, path)
-    return bool(fs.exists(jpath))
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:
@@ -56,44 +54,44 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return size
 
 
-def write_layer(df: DataFrame, path: str) -> None:
-    """Write a curated table as zstd Parquet, replacing what the path held."""
-    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
-
-
 def largest_file(spark: SparkSession, path: str) -> int:
     """Bytes of the largest data file right under a folder."""
     fs, jpath = _fs(spark, path)
     return max((int(f.getLen()) for f in fs.listStatus(jpath) if not f.getPath().getName().startswith(("_", "."))), default=0)
 
 
-def write_version(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write a new version of a table beside the published one, which readers still see."""
-    target = f"{path.rstrip('/')}/v-{uuid.uuid4().hex[:16]}"
-    writer = df.write.mode("errorifexists").option("compression", "zstd")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
+def stage(df: DataFrame, path: str) -> str:
+    """Write the next version of a table beside `path`, where readers still see the current one."""
+    target = f"{path.rstrip('/')}.staged-{uuid.uuid4().hex[:16]}"
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(target)
     return target
 
 
-def switch_to(spark: SparkSession, version_path: str) -> None:
-    """Make a written version the published one."""
-    path, version = version_path.rsplit("/", 1)
-    _write_pointer(spark, path, version)
+def switch(spark: SparkSession, staged: str) -> str:
+    """Put a staged table at its path, which is returned; the table it replaces is set aside.
 
-
-def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Publish a table so that readers only ever see a complete version.
-
-    The data goes to a new version folder under `path`; only after the write has fully
-    succeeded is the small pointer file replaced to name it. A failed build leaves the
-    pointer, and so the previously published version, untouched. Earlier versions are
-    kept for the owner of the folder to expire.
+    The earlier table is renamed to `<path>.earlier-...`, for the owner of the folder to
+    expire, and comes back if the new one can't take its place.
     """
-    target = write_version(df, path, partition_by)
-    switch_to(df.sparkSession, target)
-    return target
+    path = staged.rpartition(".staged-")[0]
+    fs, final = _fs(spark, path)
+    earlier = _jpath(spark, f"{path}.earlier-{uuid.uuid4().hex[:16]}")
+    replaces = fs.exists(final)
+    if replaces and not fs.rename(final, earlier):
+        raise OSError(f"could not set aside {path}")
+    if not fs.rename(_jpath(spark, staged), final):
+        if replaces:
+            fs.rename(earlier, final)
+        raise OSError(f"could not publish {path}")
+    return path
+
+
+def publish(df: DataFrame, path: str) -> str:
+    """Replace the table at `path`, a plain Parquet table, once its new version is complete.
+
+    A build that fails leaves the table as it was.
+    """
+    return switch(df.sparkSession, stage(df, path))
 
 
 def _replace(spark: SparkSession, src: str, dst: str) -> None:
@@ -107,70 +105,6 @@ def _replace(spark: SparkSession, src: str, dst: str) -> None:
     context.rename(src_j, dst_j, options)
 
 
-def _write_pointer(spark: SparkSession, path: str, version: str) -> None:
-    fs, _ = _fs(spark, path)
-    staged = f"{path.rstrip('/')}/.{POINTER_FILE}.{uuid.uuid4().hex[:8]}"
-    out = fs.create(_jpath(spark, staged), True)
-    out.write(bytearray(version.encode("utf-8")))
-    out.close()
-    _replace(spark, staged, f"{path.rstrip('/')}/{POINTER_FILE}")
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Replace a small text file so readers see either the old or the new content."""
-    fs, _ = _fs(spark, path)
-    staged = f"{path}.{uuid.uuid4().hex[:8]}.staged"
-    out = fs.create(_jpath(spark, staged), True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    _replace(spark, staged, path)
-
-
-def read_text(spark: SparkSession, path: str) -> str | None:
-    fs, jpath = _fs(spark, path)
-    if not fs.exists(jpath):
-        return None
-    jvm = spark.sparkContext._jvm
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(jpath), "UTF-8"))
-    lines = []
-    line = reader.readLine()
-    while line is not None:
-        lines.append(line)
-        line = reader.readLine()
-    reader.close()
-    return "\n".join(lines)
-
-
-def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
-    """Values of a partition column, read from the folder names of a partitioned table."""
-    fs, jpath = _fs(spark, path)
-    prefix = f"{column}="
-    return [
-        st.getPath().getName()[len(prefix):]
-        for st in fs.listStatus(jpath)
-        if st.isDirectory() and st.getPath().getName().startswith(prefix)
-    ]
-
-
-def published_path(spark: SparkSession, path: str) -> str:
-    """Folder of the currently published version of a table."""
-    fs, _ = _fs(spark, path)
-    pointer = _jpath(spark, f"{path.rstrip('/')}/{POINTER_FILE}")
-    if not fs.exists(pointer):
-        raise FileNotFoundError(f"nothing published at {path}")
-    stream = fs.open(pointer)
-    reader = spark.sparkContext._jvm.java.io.BufferedReader(
-        spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-    )
-    version = reader.readLine().strip()
-    reader.close()
-    return f"{path.rstrip('/')}/{version}"
-
-
-def read_published(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(published_path(spark, path))
-
-
 def export_csv(df: DataFrame, folder: str, name: str, order: list) -> tuple[str, int]:
     """Write one ordered CSV file `<folder>/<name>.csv` for a dashboard.
 
@@ -183,9 +117,9 @@ def export_csv(df: DataFrame, folder: str, name: str, order: list) -> tuple[str,
     first = df.columns[0]
     staged = f"{folder.rstrip('/')}/.{name}.{uuid.uuid4().hex[:8]}"
     (
-        df.orderBy(*order)
+        df.repartition(1)
+        .sortWithinPartitions(*order)
         .withColumnRenamed(first, "﻿" + first)
-        .coalesce(1)
         .write.mode("errorifexists")
         .option("header", "true")
         .option("sep", ",")
@@ -212,13 +146,6 @@ def export_csv(df: DataFrame, folder: str, name: str, order: list) -> tuple[str,
     return f"{folder.rstrip('/')}/{name}.csv", int(fs.getFileStatus(final).getLen())
 
 
-def csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read back an exported CSV file with its header; used to verify exports."""
-    df = spark.read.option("header", "true").option("escape", '"').csv(path)
-    first = df.columns[0]
-    return df.withColumnRenamed(first, first.lstrip("﻿"))
-
-
 def null_cells(df: DataFrame):
     """Column expression summing NULL cells over all columns of `df`."""
     total = F.lit(0)

@@ -15,29 +15,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from encore.config import DEFAULT, Settings
 from encore.plans.deliveries import DeliveryStore
+from encore.sources.sinks import is_folder
 
 
 def ingest(
     spark: SparkSession,
     source: str,
     store_root: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = 1_000,
     s: Settings = DEFAULT,
     keep_state: bool = False,
 ) -> DeliveryStore:
     """Read `source` (a folder of Parquet files, or one file) as a stream until it is drained.
 
-    Every micro-batch refreshes the per-day layers of the days it touches, and with
-    `keep_state` also the state histories of the pairs it touches.
+    Every micro-batch takes up to `files_per_batch` files and refreshes the layers of the days
+    it touches, and with `keep_state` also the state histories of the pairs it touches.
     """
     store = DeliveryStore(spark, store_root, s)
-    schema = spark.read.parquet(source).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    folder, _, name = source.rstrip("/").rpartition("/")
-    if name.endswith(".parquet") and folder:
-        # A single file: watch its folder, restricted to that file name.
+    reader = spark.readStream.schema(spark.read.parquet(source).schema).option("maxFilesPerTrigger", files_per_batch)
+    if not is_folder(spark, source):
+        # A stream watches folders, so a single file is named by a filter on its own.
+        source, _, name = source.rpartition("/")
         reader = reader.option("pathGlobFilter", name)
-        source = folder
     stream = reader.parquet(source)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -69,7 +68,7 @@ def stream_daily_metrics(spark: SparkSession, source: str, store_root: str, s: S
 
 def stream_latest_state(spark: SparkSession, source: str, store_root: str, s: Settings = DEFAULT) -> DataFrame:
     """The latest like and dislike state, upserted after every batch."""
-    return ingest(spark, source, store_root, s=s, keep_state=True).latest_state()
+    return ingest(spark, source, store_root, s=s, keep_state=True).refresh_state()
 
 
 def stream_bot_bins(spark: SparkSession, source: str, store_root: str, s: Settings = DEFAULT) -> DataFrame:

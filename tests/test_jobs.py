@@ -7,12 +7,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from encore import queries as Q
-from encore.operators import cleaning, validation
+from encore.config import Settings
+from encore.operators import cleaning, dashboard, state, validation
 from encore.plans import curate as curate_job
+from encore.plans import dashboard as dashboard_job
 from encore.plans import marts as marts_job
+from encore.plans import validate as validate_job
 from encore.plans.deliveries import DeliveryStore
-from encore.sources.sinks import publish, read_published
+from encore.sources.sinks import publish
 from encore.streaming import jobs as stream_jobs
+from tests.events import action, listen, log
+
+DAY = 86_400
+
+
+def same_rows(got, expected, rounded=False):
+    if rounded:  # sums of doubles depend on the order of rows
+        got, expected = (df.select(*(F.round(c, 9).alias(c) if t == "double" else c for c, t in df.dtypes)) for df in (got, expected))
+    got, expected = got.collect(), expected.collect()
+    assert sorted(map(str, got)) == sorted(map(str, expected))
 
 
 @pytest.fixture
@@ -31,9 +44,9 @@ def test_failed_publish_keeps_previous_version(spark, scratch):
     broken = spark.range(5).select(F.when(F.col("id") == 4, F.raise_error(F.lit("boom"))).otherwise(F.col("id")).alias("id"))
     with pytest.raises(Exception):
         publish(broken, path)
-    assert sorted(r.id for r in read_published(spark, path).collect()) == [0, 1, 2]
+    assert sorted(r.id for r in spark.read.parquet(path).collect()) == [0, 1, 2]
     publish(spark.range(2), path)
-    assert read_published(spark, path).count() == 2
+    assert spark.read.parquet(path).count() == 2
 
 
 def test_build_and_export_marts(spark, small, scratch):
@@ -49,7 +62,7 @@ def test_build_and_export_marts(spark, small, scratch):
         assert raw.startswith("﻿".encode("utf-8"))
         lines = raw.decode("utf-8-sig").splitlines()
         assert len(lines) == rows + 1 and exported[name].rows == rows and exported[name].columns == columns
-        assert lines[0].split(",") == read_published(spark, f"{scratch}/marts/{name}").columns
+        assert lines[0].split(",") == spark.read.parquet(f"{scratch}/marts/{name}").columns
     content = open(f"{scratch}/csv/mart_content_health.csv", encoding="utf-8-sig").read().splitlines()[1:]
     likes = [int(line.split(",")[3]) for line in content]
     assert likes == sorted(likes, reverse=True)
@@ -87,24 +100,103 @@ def test_reapplying_a_delivery_changes_nothing(spark, small, scratch):
     store = DeliveryStore(spark, scratch)
     store.add(Q.raw_events(spark, small), "base")
     store.add(Q.late_events(spark, small), "late")
-    first = store.refresh_clean()
-    n = first.count()
+    expected = cleaning.clean_events(Q.raw_events(spark, small).unionByName(Q.late_events(spark, small)))
+    same_rows(store.refresh_clean(), expected)
     store.add(Q.late_events(spark, small), "late")
-    second = store.refresh_clean()
-    assert second.count() == n and second.exceptAll(first).count() == 0
+    same_rows(store.refresh_clean(), expected)
+
+
+def test_replaced_delivery_leaves_no_trace(spark, scratch):
+    """The first version fills a bot bin, likes a track and re-sends a row of the base log."""
+    base = [listen(1, 0, 1000 + i) for i in range(100)] + [listen(1, DAY, 7), action(2, DAY, 5, "like")]
+    faulty = [listen(1, 0, 5000), listen(1, DAY, 7), action(2, 2 * DAY, 5, "unlike"), action(3, 40 * DAY, 6, "like")]
+    right = [(uid, ts + 3600, *rest) for uid, ts, *rest in faulty]
+    store = DeliveryStore(spark, scratch)
+    store.add(log(spark, base), "base")
+    store.add(log(spark, faulty), "late")
+    store.refresh_state()
+    for _ in range(2):  # the second time changes nothing
+        assert store.add(log(spark, right), "late") == [0, 5]
+        together = cleaning.clean_events(log(spark, base + right))
+        same_rows(store.refresh_clean(), together)
+        same_rows(store.refresh_state(), state.latest_snapshot(state.state_transitions(together)))
+
+
+def test_delivery_without_valid_rows(spark, scratch):
+    store = DeliveryStore(spark, scratch)
+    assert store.add(log(spark, [(None, None, 1, 1, 5, 5, "listen")]), "dirt") == []
+    assert store.refresh_clean().count() == store.refresh_daily_metrics().count() == store.refresh_state().count() == 0
 
 
-def test_stream_in_many_batches_and_restart(spark, small, scratch):
+def test_failed_merge_loses_nothing(spark, scratch, monkeypatch):
+    base, first, second = [listen(1, 0, 1)], [listen(2, 0, 2)], [listen(3, 0, 3), listen(3, 9 * DAY, 3)]
+    store = DeliveryStore(spark, scratch)
+    store.add(log(spark, base), "base")
+    with monkeypatch.context() as broken:
+        broken.setattr(cleaning, "velocity_bins", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            store.add(log(spark, first), "first")
+    assert store.delivery_ids() == ["base"]
+    same_rows(store.refresh_clean(), cleaning.clean_events(log(spark, base)))
+    store.add(log(spark, second), "second")
+    store.add(log(spark, first), "first")
+    same_rows(store.refresh_clean(), cleaning.clean_events(log(spark, base + first + second)))
+
+
+def test_stream_in_many_batches_and_restart(spark, small, scratch, monkeypatch):
     # Split the log into several files, so the stream reads it in several batches.
     raw = spark.read.parquet(f"{small}/multi_event.parquet")
     raw.repartition(4).write.parquet(f"{scratch}/incoming")
     store_root = f"{scratch}/store"
-    clean = stream_jobs.stream_clean_events(spark, f"{scratch}/incoming", store_root)
     expected = cleaning.clean_events(Q.raw_events(spark, small))
-    assert clean.count() == expected.count() and clean.exceptAll(expected).count() == 0
-    assert len(DeliveryStore(spark, store_root).delivery_ids()) == 4
-    again = stream_jobs.stream_clean_events(spark, f"{scratch}/incoming", store_root)
-    assert again.count() == expected.count()
+    with monkeypatch.context() as broken:  # the third batch fails
+        add = DeliveryStore.add
+        broken.setattr(DeliveryStore, "add", lambda self, rows, name: add(self, rows, name) if name[-1] < "2" else 1 / 0)
+        with pytest.raises(Exception):
+            stream_jobs.ingest(spark, f"{scratch}/incoming", store_root, files_per_batch=1)
+    assert len(DeliveryStore(spark, store_root).delivery_ids()) == 2
+    for _ in range(2):
+        store = stream_jobs.ingest(spark, f"{scratch}/incoming", store_root, files_per_batch=1)
+        assert len(store.delivery_ids()) == 4
+        same_rows(store.refresh_clean(), expected)
+
+
+def test_table_in_a_folder_streams(spark, small, scratch):
+    """Large tables are folders whose name ends like a file's."""
+    spark.read.parquet(f"{small}/multi_event.parquet").repartition(3).write.parquet(f"{scratch}/multi_event.parquet")
+    assert Q.stream_bot_bins(spark, scratch).count() == Q.stream_bot_bins(spark, small).count() > 0
+
+
+def test_dashboard_from_published_marts(spark, small, scratch, monkeypatch):
+    clean = cleaning.clean_events(Q.raw_events(spark, small))
+    marts_job.build_marts(spark, clean, f"{scratch}/marts")
+    rows = {(r.table_name, r.label, r.measure): r.value for r in dashboard_job.build_dashboard(spark, f"{scratch}/marts", f"{scratch}/out").collect()}
+    shares = {r.segment: r for r in Q.segment_shares(spark, small).collect()}
+    for name in dashboard_job.TABLES:
+        same_rows(spark.read.parquet(f"{scratch}/out/{name}"), getattr(Q, name)(spark, small), rounded=True)
+    assert {k[1]: v for k, v in rows.items() if k[0] == "segment_shares" and k[2] == "share"} == {k: r.share for k, r in shares.items()}
+    monkeypatch.setattr(dashboard, "tier_stats", lambda items: items.select(F.raise_error(F.lit("made to fail")).alias("tier_order")))
+    with pytest.raises(Exception, match="made to fail"):
+        dashboard_job.build_dashboard(spark, f"{scratch}/marts", f"{scratch}/out")
+    assert spark.read.parquet(f"{scratch}/out/segment_shares").count() == 4
+
+
+def test_figures_of_compact_marts(spark, small):
+    figures = {r.metric: r.value for r in Q.compact_mart_figures(spark, small).collect()}
+    likes = Q.likes_log(spark, small)
+    assert figures["source_interactions"] == figures["like_interactions"] == likes.count()
+    assert figures["items"] == likes.select("item_id").distinct().count() == sum(v for k, v in figures.items() if k.startswith("tier_count_"))
+    assert abs(sum(v for k, v in figures.items() if k.startswith("segment_share_")) - 1) < 1e-12
+    assert figures["periods"] == Q.compact_daily_metrics(spark, small).count()
+
+
+def test_validation_job_names_an_oversized_mart(spark, scratch):
+    likes = spark.createDataFrame([(u, i, 5 * u, 1) for u in range(20) for i in range(u + 1)], "uid long, item_id long, timestamp long, is_organic int")
+    likes.write.parquet(f"{scratch}/likes.parquet")
+    marts_job.build_compact_marts(spark, f"{scratch}/likes.parquet", f"{scratch}/marts")
+    assert validate_job.validate_marts(spark, f"{scratch}/likes.parquet", f"{scratch}/marts").count() > 0
+    with pytest.raises(validation.ValidationError, match="compact_user_segments_file_size"):
+        validate_job.validate_marts(spark, f"{scratch}/likes.parquet", f"{scratch}/marts", Settings(mart_size_limit_bytes=10))
 
 
 def test_late_row_turns_a_bin_into_a_bot_session(spark, scratch):
@@ -160,7 +252,7 @@ def test_full_mart_validation_catches_a_broken_mart(spark, small, scratch):
     marts_job.build_marts(spark, clean, f"{scratch}/marts")
     good = {r.check: r.passed for r in full_mart_checks(spark, clean, f"{scratch}/marts").collect()}
     assert all(good.values()) and len(good) == 15
-    daily = read_published(spark, f"{scratch}/marts/mart_daily_metrics")
+    daily = spark.read.parquet(f"{scratch}/marts/mart_daily_metrics")
     publish(daily.withColumn("dau", F.lit(0).cast("long")), f"{scratch}/marts/mart_daily_metrics")
     bad = {r.check: r.passed for r in full_mart_checks(spark, clean, f"{scratch}/marts").collect()}
     assert bad["daily_nonzero_dau"] is False and bad["daily_events_match"] is True
