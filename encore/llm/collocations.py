@@ -26,6 +26,8 @@ SMALL = 2_000_000
 RUN = 1 << 18
 #: Numbers of words and phrases have at most so many bits.
 ID_BITS = 31
+#: Parts in which the phrases of a language are ranked at first.
+PARTS = 64
 #: Texts that a task holds in Python objects at a time.
 TEXTS = 1_000
 
@@ -223,6 +225,9 @@ def find_collocations(
     inner = sizes.select("lang", "a", "w", "size", F.explode(F.sequence(F.lit(1), F.size("w") - F.col("size") + 1)).alias("at"))
     covered = inner.select("lang", part(F.col("at"), F.col("size")).alias("phrase"), "a").groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
     kept = scored.join(covered, ["lang", "phrase"], "left").where("longer IS NULL OR longer < a")
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = kept.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= most)
-    return ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    strongest = [F.desc("score"), F.desc("a"), F.asc("phrase")]
+    # The strongest of each part first, so that no task ranks all phrases of a language.
+    parts = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(PARTS))).orderBy(*strongest)
+    best = kept.withColumn("rank", F.row_number().over(parts)).where(F.col("rank") <= most)
+    ranked = best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*strongest)).cast("long"))
+    return ranked.where(F.col("rank") <= most).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
