@@ -83,18 +83,17 @@ def interpolated_quantiles(
     order = Window.partitionBy(*groups).orderBy("_b")
     counts = counts.withColumn("_upto", F.sum("_c").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     counts = counts.withColumn("_before", F.col("_upto") - F.col("_c"))
+    # All positions are looked for in one pass over the bucket counts.
     wanted = []
     for name, q in qs.items():
         pos = (F.col("n") - 1).cast("double") * F.lit(float(q))
-        for side, p in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
-            wanted.append(
-                counts.join(ranges.select(*groups, "n"), list(groups), "inner")
-                .where((F.col("_before") <= p) & (p < F.col("_upto")))
-                .select(*groups, "_b", (p - F.col("_before")).alias("_offset"), F.lit(f"{name}_{side}").alias("_tag"))
-            )
-    targets = wanted[0]
-    for w in wanted[1:]:
-        targets = targets.unionByName(w)
+        wanted += [F.struct(F.lit(f"{name}_{side}").alias("_tag"), p.alias("_p")) for side, p in (("lo", F.floor(pos)), ("hi", F.ceil(pos)))]
+    counts = counts.join(ranges.select(*groups, "n"), list(groups)) if groups else counts.crossJoin(ranges.select("n"))
+    targets = (
+        counts.select(*groups, "_b", "_before", "_upto", F.inline(F.array(*wanted)))
+        .where((F.col("_before") <= F.col("_p")) & (F.col("_p") < F.col("_upto")))
+        .select(*groups, "_b", (F.col("_p") - F.col("_before")).alias("_offset"), "_tag")
+    )
     # Distinct values of the target buckets only, with running counts inside each bucket.
     in_targets = keyed.join(targets.select(*groups, "_b").distinct(), [*groups, "_b"], "left_semi")
     hist = in_targets.groupBy(*groups, "_b", "_v").agg(F.count(F.lit(1)).alias("_n"))
