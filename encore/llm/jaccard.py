@@ -2,8 +2,8 @@
 
 Two sets that are similar enough must share a token among the first few of each, whatever
 order all tokens are put in. Texts that share such a token under a first order are
-candidates; those that share none under the other orders are dropped, and the rest are
-compared exactly. Every order puts very frequent tokens last, so common passages make no
+candidates; those that share too few under the other orders are dropped before any whole
+set is read, and the rest are compared exactly. Every order puts very frequent tokens last, so common passages make no
 candidates; which tokens count as frequent only changes the cost, never the result.
 
 A group of near copies is never expanded into all pairs: members of a bucket are compared
@@ -31,18 +31,23 @@ SMALL = 1_000_000
 GROWTH = 8
 
 
-def _prefix_length(size: int, percent: int) -> int:
-    return size + (-percent * size // 100) + 1
+def _needed(size: int, percent: int) -> int:
+    """Tokens that a set's longer prefix must share with that of a similar set of the same size."""
+    return max(1, min(percent, 100 - percent) * size // 200)
 
 
-def _ordered_prefix(tokens: np.ndarray, frequent: np.ndarray, percent: int, order: int) -> np.ndarray:
-    """The first tokens of a set under one of the orders; order 0 is by the hash itself."""
+def _ordered_prefix(tokens: np.ndarray, frequent: np.ndarray, percent: int, order: int, needed: int = 1) -> np.ndarray:
+    """The first tokens of a set under one of the orders; order 0 is by the hash itself.
+
+    At most a hundredth of the set for each one that `percent` falls short of 100 is missing
+    from a similar set, so with `needed` tokens more, that many of them are in its prefix too.
+    """
     rank = mix(tokens + np.uint64(order)) if order else tokens
     short = _short(tokens)
     late = np.zeros(len(tokens), dtype=bool)
     if len(frequent):  # sorted, so each token costs one search however many are frequent
         late = frequent[np.minimum(np.searchsorted(frequent, short), len(frequent) - 1)] == short
-    return tokens[np.lexsort((rank, late))[: _prefix_length(len(tokens), percent)]]
+    return tokens[np.lexsort((rank, late))[: len(tokens) + (-percent * len(tokens) // 100) + needed]]
 
 
 def _longs(tokens: np.ndarray) -> np.ndarray:
@@ -91,18 +96,23 @@ def similar_texts(
             yield pd.DataFrame({
                 "id": batch["id"], "key": batch["key"], "node": pd.array(nodes, dtype="Int64"), "n": [len(s) for s in sets],
                 "tokens": [_longs(_ordered_prefix(s, frequent, percent, 0)) if len(s) else [] for s in sets],
+                "needed": [_needed(len(s), percent) for s in sets],
+                "others": [
+                    [_longs(_ordered_prefix(s, frequent, percent, k, _needed(len(s), percent))) for k in range(1, orders)] for s in sets
+                ],
             })
 
-    schema = f"id {base.schema['id'].dataType.simpleString()}, key long, node long, n long, tokens array<long>"
+    schema = f"id {base.schema['id'].dataType.simpleString()}, key long, node long, n long, tokens array<long>, needed long, others array<array<long>>"
     texts = written(base.mapInPandas(prefixes, schema), "text_prefixes")
 
     # Equal sets are one node, so copies cost nothing from here on.
     nodes = texts.where("n > 0").select("node", "n", "tokens").dropDuplicates(["node"])
     index = nodes.select("node", "n", F.posexplode("tokens").alias("at", "token"))
-    shared = index.groupBy("token").agg(F.count("*").alias("members")).where("members > 1")
+    # Counting `n` keeps the columns of both sides equal, so Spark shuffles the sets once.
+    shared = index.groupBy("token").agg(F.count("n").alias("members")).where("members > 1")
     buckets = written(index.join(shared, "token"), "token_buckets")
 
-    roots = _roots(buckets, lambda pairs: _sets_of(base, texts, pairs, words, percent, orders, frequent), percent)
+    roots = _roots(buckets, texts, lambda pairs: _sets_of(base, texts, pairs, words), percent)
 
     lowest = texts.where("n > 0").groupBy("node").agg(F.min("id").alias("lowest")).join(roots, "node", "left")
     lowest = lowest.withColumn("root", F.coalesce("root", "node"))
@@ -114,9 +124,22 @@ def similar_texts(
     )
 
 
-def _sets_of(base, texts, pairs, words, percent, orders, frequent) -> DataFrame:
-    """Whole sets, and prefixes under the further orders, of the nodes in `pairs`."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+def _nodes_of(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+
+
+def _promising(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs whose prefixes share enough tokens under each of the further orders."""
+    prefixes = texts.join(_nodes_of(pairs), "node").select("node", "needed", "others").dropDuplicates(["node"])
+    first, second = (prefixes.select(*(F.col(c).alias(f"{c}_{side}") for c in prefixes.columns)) for side in "ab")
+    both = pairs.join(first, F.col("a") == F.col("node_a")).join(second, F.col("b") == F.col("node_b"))
+    shared = F.zip_with("others_a", "others_b", lambda x, y: F.size(F.array_intersect(x, y)))
+    return both.where(F.forall(shared, lambda n: n >= F.least("needed_a", "needed_b"))).select(*pairs.columns)
+
+
+def _sets_of(base: DataFrame, texts: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
+    """Whole sets of the nodes in `pairs`."""
+    wanted = _nodes_of(pairs)
     rows = texts.join(wanted, "node").groupBy("node", "id", "key").agg(F.count("*").alias("copies"))
     one = rows.groupBy("node").agg(F.min(F.struct("id", "key", "copies")).alias("row"))
     one = one.select("node", F.col("row.id").alias("_id"), F.col("row.key").alias("_key"), F.col("row.copies").alias("_copies"))
@@ -129,14 +152,12 @@ def _sets_of(base, texts, pairs, words, percent, orders, frequent) -> DataFrame:
 
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [shingle_set(t, words) for t in batch["text"]]
-            firsts = [[_longs(_ordered_prefix(s, frequent, percent, k)) for k in range(1, orders)] for s in sets]
-            yield pd.DataFrame({"node": batch["node"], "firsts": firsts, "tokens": [_longs(s) for s in sets]})
+            yield pd.DataFrame({"node": batch["node"], "tokens": [_longs(shingle_set(t, words)) for t in batch["text"]]})
 
-    return written(single.mapInPandas(whole, "node long, firsts array<array<long>>, tokens array<long>"), "text_sets")
+    return written(single.mapInPandas(whole, "node long, tokens array<long>"), "text_sets")
 
 
-def _roots(buckets: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+def _roots(buckets: DataFrame, texts: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Every node that hangs on another one, with the root of its group: node, root.
 
     Each node has a random place in (0, 1). In a bucket, a pair is compared in the round
@@ -150,7 +171,8 @@ def _roots(buckets: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percen
     roots = buckets.select("node", F.col("node").alias("root")).limit(0)
     below, above = 0, 2
     while below < largest:
-        placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        # Smaller buckets had all their pivots in earlier rounds.
+        placed = members.where(F.col("members") > below).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         reached = F.col("place") * F.col("members")
         pivots = placed.where((reached >= below) & (reached < above)).select(
             "token", *(F.col(c).alias(f"{c}_a") for c in ("node", "n", "at", "place", "root"))
@@ -163,7 +185,7 @@ def _roots(buckets: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percen
             .where((F.col("place_a") < F.col("place")) & (F.col("root_a") != F.col("root")) & enough)
             .select(F.col("node_a").alias("a"), F.col("node").alias("b"), "root_a", F.col("root").alias("root_b")).distinct()
         )
-        pairs = written(pairs, "text_pairs")
+        pairs = written(_promising(written(pairs, "text_pairs"), texts), "promising_pairs")
         below, above = above, above * GROWTH
         if count := pairs.count():
             links = written(_similar(pairs, sets_of(pairs), percent, count <= SMALL), "text_links")
@@ -173,7 +195,7 @@ def _roots(buckets: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percen
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int, few: bool) -> DataFrame:
-    """Roots (a, b) of the pairs that pass the filters of all orders and are similar enough.
+    """Roots (a, b) of the pairs that are similar enough.
 
     Pairs go to the sets where they are few, so that only sets in question are shuffled.
     """
@@ -186,7 +208,6 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int, few: bool) -> Data
     second = second.join(F.broadcast(others) if few else others, F.col("node_b") == F.col("b"), "left_semi")
     return (
         first.join(second, F.col("b") == F.col("node_b"))
-        .where(F.forall(F.zip_with("firsts_a", "firsts_b", F.arrays_overlap), lambda x: x))
         .where(shared * 100 >= union * percent)
         .select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
     )
