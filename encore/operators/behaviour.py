@@ -71,17 +71,21 @@ def offline_sync_profile(bins: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     )
 
 
+def _with_session(clean: DataFrame, gap_seconds: int) -> DataFrame:
+    """Events in usable order, with the number of the user's session that each belongs to."""
+    order = Window.partitionBy("uid").orderBy("timestamp")
+    new = F.coalesce(F.col("timestamp") - F.lag("timestamp").over(order) > gap_seconds, F.lit(True))
+    rows = clean.where("sequence_eligible").withColumn("new", new.cast("int"))
+    # Rows of one timestamp belong together, so the running count covers all of them.
+    return rows.withColumn("session", F.sum("new").over(order.rangeBetween(Window.unboundedPreceding, 0)))
+
+
 def listening_sessions(clean: DataFrame, gap_seconds: int = 1_800) -> DataFrame:
     """Sittings of each user: a session ends where the next event is more than `gap_seconds` away.
 
     Offline syncs carry no usable order and are left out.
     """
-    order = Window.partitionBy("uid").orderBy("timestamp")
-    new = F.coalesce(F.col("timestamp") - F.lag("timestamp").over(order) > gap_seconds, F.lit(True))
-    rows = clean.where("sequence_eligible").withColumn("new", new.cast("int"))
-    # Rows of one timestamp belong together, so the running count covers all of them.
-    rows = rows.withColumn("session", F.sum("new").over(order.rangeBetween(Window.unboundedPreceding, 0)))
-    return rows.groupBy("uid", "session").agg(
+    return _with_session(clean, gap_seconds).groupBy("uid", "session").agg(
         F.min("timestamp").alias("session_start"), F.max("timestamp").alias("session_end"), F.count("*").alias("events"),
         F.count_if(C.is_listen()).alias("listens"), F.count_if(C.is_listen() & (F.col("is_organic") == 1)).alias("organic_listens"),
         F.count_distinct("item_id").alias("unique_items"),
@@ -89,6 +93,25 @@ def listening_sessions(clean: DataFrame, gap_seconds: int = 1_800) -> DataFrame:
     ).drop("session")
 
 
+def session_start_sources(clean: DataFrame, users: DataFrame, gap_seconds: int = 1_800) -> DataFrame:
+    """How often a sitting's first listen was the user's own choice or recommended, by user segment.
+
+    Where several listens share the first time, one organic listen makes the start organic.
+    Sittings without a listen only count among `sittings`.
+    """
+    first = F.min(F.when(C.is_listen(), F.struct("timestamp", (F.col("is_organic") != 1).alias("recommended"))))
+    sittings = _with_session(clean, gap_seconds).groupBy("uid", "session").agg(first.alias("first"))
+    organic, recommended = F.col("organic_starts"), F.col("recommended_starts")
+    return (
+        sittings.join(users.select("uid", "segment"), "uid").groupBy("segment")
+        .agg(
+            F.count("*").alias("sittings"), F.count_if(~F.col("first.recommended")).alias("organic_starts"),
+            F.count_if(F.col("first.recommended")).alias("recommended_starts"),
+        )
+        .withColumn("organic_start_rate", C.rate(organic, organic + recommended))
+    )
+
+
 def listen_concentration(clean: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     """How strongly a week's listens pile up on few tracks, for self-chosen and recommended ones.
 

@@ -55,6 +55,20 @@ def similar_tracks(likes: DataFrame, s: Settings = DEFAULT, likes_per_task: int
     return ranked.select("item_id", "rank", "similar_item_id", "common_users", "similarity")
 
 
+def growth_tracks(items: DataFrame) -> DataFrame:
+    """Tracks outside the hits that are finished more reliably than hits, from the content mart.
+
+    A track counts by the lower end of the 95% Wilson interval of its completion rate, so a
+    few finished listens are not enough. The hits' rate is one row.
+    """
+    n, c = F.col("listens"), F.col("completed_listens")
+    low = (c + 1.9208 - 1.96 * F.sqrt(c * (n - c) / n + 0.9604)) / (n + 3.8416)
+    hits = items.where("content_tier = 'Head'").agg(C.rate(F.sum("completed_listens"), F.sum("listens")).alias("hits_rate"))
+    others = items.where("content_tier != 'Head' AND listens > 0").withColumn("completion_low", low)
+    better = others.join(F.broadcast(hits), F.col("completion_low") > F.col("hits_rate"))
+    return better.select("item_id", "content_tier", "listens", "completion_rate", "completion_low", "organic_ratio")
+
+
 def recommend_tracks(likes: DataFrame, similar: DataFrame, clean: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     """For every user up to `top_k` untouched tracks that are similar to liked ones.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.config import DEFAULT
-from encore.operators import approx, behaviour, cleaning, dashboard, marts, profiling, quality, state, tracks, validation
+from encore.operators import approx, backtest, behaviour, cleaning, dashboard, marts, profiling, quality, state, tracks, validation
 from encore.plans import curate as curate_job
 from encore.plans import dashboard as dashboard_job
 from encore.plans import deliveries as late_job
@@ -347,6 +347,11 @@ def listening_sessions(spark, folder):
     return _written(spark, "listening_sessions", behaviour.listening_sessions(_clean(spark, folder)))
 
 
+def session_start_sources(spark, folder):
+    clean = _clean_layer(spark, folder)
+    return behaviour.session_start_sources(clean, marts.mart_user_segments(marts.scan_source(clean)))
+
+
 def listen_concentration(spark, folder):
     return behaviour.listen_concentration(_clean(spark, folder))
 
@@ -377,6 +382,23 @@ def recommend_tracks(spark, folder):
     return _written(spark, "recommendations", tracks.recommend_tracks(likes, similar, clean))
 
 
+def growth_tracks(spark, folder):
+    items = marts.mart_content_health(_src(spark, folder), materialize=True)
+    return tracks.growth_tracks(_written(spark, "mart_content_health", items))
+
+
+def recommendation_backtest(spark, folder, test_days: int = 30):
+    """Recommendations from all but the last `test_days` days, held against what users then played."""
+    past, test = backtest.split_by_day(_clean_layer(spark, folder), test_days)
+    touched = _written(spark, "touched_tracks", past.select("uid", "item_id").distinct())
+    new = _written(spark, "new_tracks", backtest.new_tracks(touched, test))
+    ranked = _written(spark, "ranked_tracks", backtest.ranked_tracks(past))
+    evaluated = touched.join(new.select("uid").distinct(), "uid", "left_semi")
+    likes, similar = _likes_and_similar(spark, past)
+    methods = {"similar": tracks.recommend_tracks(likes, similar, past), "popular": backtest.popular_tracks(ranked, evaluated)}
+    return _written(spark, "recommendation_backtest", backtest.compare_methods(methods, new))
+
+
 # Approximations
 
 
