@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.config import DEFAULT, EVENT_COLUMNS, Settings
+from encore.config import ACTION_TYPES, DEFAULT, DISLIKE_FAMILY, EVENT_COLUMNS, LIKE_FAMILY, Settings
 from encore.functions import columns as C
 from encore.functions.stats import COPIES, nearest_rank, one_row_stack, sql_str, weighted_count
 from encore.operators.profiling import length_p99, listens
@@ -118,45 +118,51 @@ def first_event_reversal(raw: DataFrame) -> DataFrame:
     )
 
 
-def repeated_actions(raw: DataFrame) -> DataFrame:
-    """Per family: actions equal to the previous action of their pair.
+def sequence_counts(raw: DataFrame) -> DataFrame:
+    """One row with the five checks of action order, from one table of actions per 5-second bin.
 
-    Copies within one (pair, timestamp, type) group are counted by aggregation; only the
-    group boundaries need an ordered pass, over one row per group.
+    Copies are counted per bin before the shuffle, so the ordered pass reads one row per bin
+    in which a user acted on a track. In a bin, an action comes before its reversal.
     """
-    fam = _family_actions(raw)
-    groups = fam.groupBy("family", "uid", "item_id", "timestamp", "event_type").agg(weighted_count(fam).alias("_n"))
-    order = Window.partitionBy("family", "uid", "item_id").orderBy(
-        F.col("timestamp").asc_nulls_first(), F.col("event_type").asc()
-    )
-    groups = groups.withColumn("_prev", F.lag("event_type").over(order))
-    return groups.groupBy("family").agg(
-        (F.sum(F.col("_n") - 1) + F.count_if(F.col("_prev") == F.col("event_type"))).alias(
-            "repeated_same_transition"
-        )
-    )
+    actions = raw.where(C.etype.isin(*ACTION_TYPES))
+    counts = [weighted_count(actions, C.is_type(t)).alias(t) for t in ACTION_TYPES]
+    bins = actions.groupBy("uid", "item_id", "timestamp").agg(*counts)
+    earlier = Window.partitionBy("uid", "item_id").orderBy(F.asc_nulls_first("timestamp")).rowsBetween(Window.unboundedPreceding, -1)
+    both, checks = F.lit(False), []
+    for action, reversal in (LIKE_FAMILY, DISLIKE_FAMILY):
+        acted, reversed_ = F.col(action) > 0, F.col(reversal) > 0
+        first = F.when(acted, action).when(reversed_, reversal)
+        last = F.when(reversed_, reversal).when(acted, action)
+        before = f"before_{action}"
+        bins = bins.withColumn(before, F.last(last, ignorenulls=True).over(earlier))
+        copies = F.greatest(F.col(action) - 1, F.lit(0)) + F.greatest(F.col(reversal) - 1, F.lit(0))
+        checks += [
+            F.count_if(F.col(before).isNull() & (first == reversal)).alias(f"first_event_is_{reversal}"),
+            (F.coalesce(F.sum(copies), F.lit(0)) + F.count_if(F.col(before) == first)).alias(f"repeated_{action}_state"),
+        ]
+        both = both | (acted & reversed_)
+    return bins.agg(F.count_if(both).alias("contradictory_state_bin"), *checks)
 
 
 def state_family_profile(raw: DataFrame) -> DataFrame:
     """Both families, always two rows: first_is_reversal and repeated_same_transition."""
-    firsts = first_events(raw).agg(
-        *[
-            F.count_if((F.col("family") == fam) & (F.col("first_event_type") == rev)).alias(f"r_{fam}")
-            for fam, rev in (("like", "unlike"), ("dislike", "undislike"))
-        ]
-    )
-    repeats = repeated_actions(raw).agg(
-        *[
-            F.coalesce(F.sum(F.when(F.col("family") == fam, F.col("repeated_same_transition"))), F.lit(0)).alias(
-                f"p_{fam}"
-            )
-            for fam in ("like", "dislike")
-        ]
-    )
-    row = firsts.crossJoin(repeats)
-    entries = [("'like'", "r_like", "p_like"), ("'dislike'", "r_dislike", "p_dislike")]
-    return one_row_stack(row, entries, ["family", "first_is_reversal", "repeated_same_transition"]).select(
-        "family", F.col("first_is_reversal").cast("long"), F.col("repeated_same_transition").cast("long")
+    entries = [(sql_str(a), f"first_event_is_{r}", f"repeated_{a}_state") for a, r in (LIKE_FAMILY, DISLIKE_FAMILY)]
+    return one_row_stack(sequence_counts(raw), entries, ["family", "first_is_reversal", "repeated_same_transition"])
+
+
+def length_counts(raw: DataFrame, p99: DataFrame) -> DataFrame:
+    """One row: listens above the long-content threshold and tracks with several lengths.
+
+    Both are read from one table of listens per track and length; a track with a second
+    length has several.
+    """
+    events = listens(raw)
+    lengths = events.groupBy("item_id", "track_length_seconds").agg(weighted_count(events).alias("listens"))
+    nth = F.row_number().over(Window.partitionBy("item_id").orderBy("track_length_seconds"))
+    long_listens = F.sum(F.when(C.length > p99.scalar(), F.col("listens")))
+    return lengths.withColumn("nth", nth).agg(
+        F.coalesce(long_listens, F.lit(0)).alias("track_length_over_p99"),
+        F.count_if(F.col("nth") == 2).alias("inconsistent_item_length"),
     )
 
 
@@ -203,31 +209,21 @@ ANOMALY_CHECKS = (
 )
 
 
-def anomaly_summary(raw: DataFrame, s: Settings = DEFAULT, counters: DataFrame | None = None) -> DataFrame:
+def anomaly_summary(
+    raw: DataFrame, s: Settings = DEFAULT, counters: DataFrame | None = None, p99: DataFrame | None = None
+) -> DataFrame:
     """The twenty checks with their candidate counts, by candidates descending.
 
-    `counters` may pass in an already computed `quality_counters` row.
+    `counters` and `p99` may pass in an already computed `quality_counters` row and
+    long-content threshold.
     """
     counters = quality_counters(raw, s) if counters is None else counters
-    long_count = long_tracks(raw, s).select("long_track_listens")
-    inconsistent = inconsistent_lengths(raw).agg(F.count(F.lit(1)).alias("inconsistent_item_length"))
-    contradictions = contradictory_bins(raw).agg(F.count(F.lit(1)).alias("contradictory_state_bin"))
-    families = state_family_profile(raw).agg(
-        F.sum(F.when(F.col("family") == "like", F.col("first_is_reversal"))).alias("first_event_is_unlike"),
-        F.sum(F.when(F.col("family") == "dislike", F.col("first_is_reversal"))).alias("first_event_is_undislike"),
-        F.sum(F.when(F.col("family") == "like", F.col("repeated_same_transition"))).alias("repeated_like_state"),
-        F.sum(F.when(F.col("family") == "dislike", F.col("repeated_same_transition"))).alias(
-            "repeated_dislike_state"
-        ),
-    )
-    bursts = burst_profile(burst_bins(raw), s).select(
-        F.col("bins_over_20").alias("user_bin_over_p999"), F.col("bins_over_100").alias("user_bin_over_100")
+    bursts = burst_bins(raw).agg(
+        F.count_if(F.col("events") > 20).alias("user_bin_over_p999"), F.count_if(F.col("events") > 100).alias("user_bin_over_100")
     )
     row = (
-        counters.crossJoin(long_count.withColumnRenamed("long_track_listens", "track_length_over_p99"))
-        .crossJoin(inconsistent)
-        .crossJoin(contradictions)
-        .crossJoin(families)
+        counters.crossJoin(length_counts(raw, length_p99(raw, s) if p99 is None else p99))
+        .crossJoin(sequence_counts(raw))
         .crossJoin(bursts)
     )
     entries = [

@@ -74,7 +74,7 @@ def curate(spark: SparkSession, raw_path: str, out_dir: str, s: Settings = DEFAU
     counters = quality.quality_counters(raw, s).cache()
     enriched = put("enriched_events", quality.enrich(raw, s, p99))
     put("row_anomalies", quality.row_anomalies(enriched))
-    put("anomaly_summary", quality.anomaly_summary(raw, s, counters))
+    put("anomaly_summary", quality.anomaly_summary(raw, s, counters, p99))
     valid = valid_from_enriched(enriched)
     bins = put("velocity_bins", cleaning.velocity_bins(valid, s))
     clean = put("clean_events", cleaning.assemble_clean(valid, bins, p99, s))
