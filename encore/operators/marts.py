@@ -205,15 +205,20 @@ def compact_content_health(likes: DataFrame, s: Settings = DEFAULT, materialize:
     return with_content_tier(items, s, materialize).select(*COMPACT_CONTENT_COLUMNS)
 
 
+#: The columns that name a row of each mart.
+MART_KEYS = {
+    "mart_daily_metrics": ["time_period"],
+    "mart_event_daily": ["time_period", "event_type", "is_organic"],
+    "mart_user_segments": ["uid"],
+    "mart_content_health": ["item_id"],
+    "compact_daily_metrics": ["time_period"],
+    "compact_user_segments": ["uid"],
+    "compact_content_health": ["item_id"],
+}
+
+
 def mart_order(name: str) -> list:
     """Presentation order of a mart: rank order for content marts, keys otherwise."""
     if name in ("mart_content_health", "compact_content_health"):
         return [F.col("total_likes").desc(), F.col("item_id").asc()]
-    keys = {
-        "mart_daily_metrics": ["time_period"],
-        "mart_event_daily": ["time_period", "event_type", "is_organic"],
-        "mart_user_segments": ["uid"],
-        "compact_daily_metrics": ["time_period"],
-        "compact_user_segments": ["uid"],
-    }[name]
-    return [F.col(k).asc() for k in keys]
+    return [F.col(k).asc() for k in MART_KEYS[name]]

@@ -1,16 +1,20 @@
-"""Mart jobs: build and publish the four full marts, build the three compact marts,
+"""Mart jobs: build, publish and refresh the four full marts, build the three compact marts,
 and export published marts as dashboard CSV files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.config import DEFAULT, EVENT_COLUMNS, Settings
 from encore.operators import marts as M
 from encore.sources.events import read_likes, require_columns
-from encore.sources.sinks import export_csv, publish, stage
+from encore.sources.sinks import export_csv, publish, stage, switch
 
 FULL_MARTS = ("mart_daily_metrics", "mart_event_daily", "mart_user_segments", "mart_content_health")
 COMPACT_MARTS = ("compact_daily_metrics", "compact_user_segments", "compact_content_health")
@@ -97,3 +101,46 @@ def export_marts_csv(spark: SparkSession, marts_dir: str, csv_dir: str, names: t
         _, size = export_csv(mart, csv_dir, name, M.mart_order(name))
         report.append((name, mart.count(), len(mart.columns), round(size / 1_048_576, 3)))
     return spark.createDataFrame(report, EXPORT_SCHEMA)
+
+
+def mart_changes(before: DataFrame, after: DataFrame, keys: list[str]) -> DataFrame:
+    """One row: rows of both versions of a mart, and its added, removed and changed keys.
+
+    NULL equals NULL, and doubles equal each other up to one part in a billion, because the
+    last digits of a sum depend on the order of its rows.
+    """
+
+    def same(name: str, kind: str) -> Column:
+        a, b = F.col(f"a.{name}"), F.col(f"b.{name}")
+        if kind != "double":
+            return a.eqNullSafe(b)
+        return a.eqNullSafe(b) | F.coalesce(F.abs(a - b) <= F.greatest(F.abs(a), F.abs(b)) * 1e-9, F.lit(False))
+
+    here, there = F.col("a.here").isNotNull(), F.col("b.here").isNotNull()
+    a, b = (df.withColumn("here", F.lit(True)).alias(side) for df, side in ((before, "a"), (after, "b")))
+    equal = reduce(and_, (same(name, kind) for name, kind in before.dtypes if name not in keys), F.lit(True))
+    return a.join(b, [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys], "full").agg(
+        F.count_if(here).alias("rows_before"),
+        F.count_if(there).alias("rows_after"),
+        F.count_if(there & ~here).alias("added"),
+        F.count_if(here & ~there).alias("removed"),
+        F.count_if(here & there & ~equal).alias("changed"),
+    )
+
+
+def refresh_marts(
+    spark: SparkSession, clean: DataFrame, marts_dir: str, period_seconds: int = DEFAULT.day_seconds, s: Settings = DEFAULT
+) -> DataFrame:
+    """Rebuild the published full marts from a newer clean layer; what changed in each, one row a mart.
+
+    All four are written and compared before the first takes its place, so a refresh that
+    fails leaves the earlier marts readable.
+    """
+    staged = write_marts(spark, clean, marts_dir, period_seconds, s)
+    report = []
+    for name, path in staged.items():
+        before, after = spark.read.parquet(f"{marts_dir.rstrip('/')}/{name}"), spark.read.parquet(path)
+        report.append((name, *mart_changes(before, after, M.MART_KEYS[name]).first()))
+    for path in staged.values():
+        switch(spark, path)
+    return spark.createDataFrame(report, "mart string, rows_before long, rows_after long, added long, removed long, changed long")

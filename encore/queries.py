@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.config import DEFAULT
-from encore.operators import approx, backtest, behaviour, cleaning, dashboard, marts, profiling, quality, state, tracks, validation
+from encore.operators import approx, backtest, behaviour, churn, cleaning, dashboard, marts, profiling, quality, state, tracks, validation
 from encore.plans import curate as curate_job
 from encore.plans import dashboard as dashboard_job
 from encore.plans import deliveries as late_job
@@ -382,6 +382,10 @@ def recommend_tracks(spark, folder):
     return _written(spark, "recommendations", tracks.recommend_tracks(likes, similar, clean))
 
 
+def churn_risk(spark, folder):
+    return churn.churn_risk(_written(spark, "user_days", churn.user_days(_clean(spark, folder))))
+
+
 def growth_tracks(spark, folder):
     items = marts.mart_content_health(_src(spark, folder), materialize=True)
     return tracks.growth_tracks(_written(spark, "mart_content_health", items))
@@ -557,6 +561,16 @@ def merge_daily_metrics_late(spark, folder):
     return _ordered("mart_daily_metrics", _merged_store(spark, folder).refresh_daily_metrics())
 
 
+def refresh_marts_late(spark, folder):
+    """Marts published from the log, then refreshed with the later delivery."""
+    out = run_dir(spark, "refreshed_marts")
+    store = late_job.DeliveryStore(spark, f"{out}/deliveries")
+    store.add(raw_events(spark, folder), "multi_event")
+    marts_job.build_marts(spark, store.refresh_clean(), f"{out}/marts")
+    store.add(late_events(spark, folder), "multi_event_late")
+    return marts_job.refresh_marts(spark, store.refresh_clean(), f"{out}/marts")
+
+
 # Streams
 
 

@@ -267,3 +267,36 @@ def test_shared_folder_follows_the_setting(spark):
         assert folder == configured.rstrip("/")
     assert spark.sparkContext.getCheckpointDir()
     assert spark.range(3).checkpoint().count() == 3
+
+
+def test_refreshed_marts_report_their_changes(spark, scratch, monkeypatch):
+    """A late like adds a user and a track and changes a day; a bot bin takes a user's only events away."""
+    base = [listen(1, 0, 7), action(1, 5, 7, "like"), *[listen(2, DAY, 100 + i) for i in range(100)]]
+    late = [action(3, 10, 8, "like"), listen(2, DAY, 500)]
+    clean, merged = cleaning.clean_events(log(spark, base)), cleaning.clean_events(log(spark, base + late))
+    marts_job.build_marts(spark, clean, scratch)
+    expected = marts_job.full_marts(merged)
+
+    def published():
+        return {name: spark.read.parquet(f"{scratch}/{name}") for name in marts_job.FULL_MARTS}
+
+    with monkeypatch.context() as broken:
+        broken.setattr(marts_job, "mart_changes", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            marts_job.refresh_marts(spark, merged, scratch)
+    for name, mart in marts_job.full_marts(clean).items():
+        same_rows(published()[name], mart, rounded=True)
+    report = {r.mart: tuple(r)[1:] for r in marts_job.refresh_marts(spark, merged, scratch).collect()}
+    assert report["mart_daily_metrics"] == (2, 1, 0, 1, 1)
+    for name, mart in expected.items():
+        same_rows(published()[name], mart, rounded=True)
+        before, after, added, removed, _ = report[name]
+        assert before + added - removed == after == mart.count()
+    again = marts_job.refresh_marts(spark, merged, scratch).collect()
+    assert all(tuple(r)[3:] == (0, 0, 0) for r in again)
+
+
+def test_mart_changes_compare_nulls_and_doubles(spark):
+    before = spark.createDataFrame([(1, None, 1.0), (2, "a", None), (3, "b", 1.0), (None, "c", 0.0)], "k long, s string, x double")
+    after = spark.createDataFrame([(1, None, 1.0 + 1e-12), (2, "a", 0.0), (4, "b", 1.0), (None, "c", 0.0)], "k long, s string, x double")
+    assert tuple(marts_job.mart_changes(before, after, ["k"]).first()) == (4, 4, 1, 1, 1)
