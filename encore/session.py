@@ -45,7 +45,8 @@ def shared_dir(spark: SparkSession) -> str:
         # The context adds a folder of its own under the one it was given.
         return current.rstrip("/").rsplit("/", 1)[0]
     master = spark.sparkContext.master
-    if not master.startswith("local"):
+    # "local-cluster[...]" has executors of its own.
+    if master != "local" and not master.startswith("local["):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     folder = tempfile.mkdtemp(prefix="encore-")
     spark.sparkContext.setCheckpointDir(folder)
