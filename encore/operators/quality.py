@@ -167,10 +167,19 @@ def length_counts(raw: DataFrame, p99: DataFrame) -> DataFrame:
 
 
 def burst_bins(raw: DataFrame) -> DataFrame:
-    return raw.groupBy("uid", "timestamp").agg(
+    """Events, tracks and event types of every bin, NULL counting as a value.
+
+    The last rank of a bin's tracks, and of its types, is their number, so the rows are
+    shuffled once and no bin is held in memory.
+    """
+    in_bin = Window.partitionBy("uid", "timestamp")
+    ranked = raw.withColumns(
+        {"_item": F.dense_rank().over(in_bin.orderBy("item_id")), "_type": F.dense_rank().over(in_bin.orderBy("event_type"))}
+    )
+    return ranked.groupBy("uid", "timestamp").agg(
         weighted_count(raw).alias("events"),
-        C.count_distinct_with_null(C.item).alias("items"),
-        C.count_distinct_with_null(C.etype).alias("event_types"),
+        F.max("_item").cast("long").alias("items"),
+        F.max("_type").cast("long").alias("event_types"),
     )
 
 

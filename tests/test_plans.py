@@ -3,7 +3,7 @@
 import os
 
 from encore import queries as Q
-from encore.operators import cleaning
+from encore.operators import cleaning, quality
 
 
 def plan(df) -> str:
@@ -30,3 +30,8 @@ def test_clean_layer_has_no_single_partition_exchange(spark):
     valid = cleaning.valid_events(df)
     joined = valid.join(cleaning.kept_bins(cleaning.velocity_bins(valid)), ["uid", "timestamp"])
     assert "SinglePartition" not in plan(joined)
+
+
+def test_bins_shuffle_the_log_once(spark):
+    raw = Q.raw_events(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    assert plan(quality.burst_bins(raw)).count("Exchange ") == 1
