@@ -4,11 +4,8 @@ Order matters and is fixed here: exact duplicates go first, then invalid rows, t
 5-second bins are counted over what is left, and rows of bot bins are dropped while
 the same user's other rows stay. The long-content threshold comes from raw listens.
 
-Plan shape: one aggregation shuffle for the duplicate removal (map-side combine
-collapses copies, and the bins reuse that shuffle), the bin aggregation (partial
-counts), a window over each user's bins for the suspected-bot flag, and one join of
-rows with their bin on (uid, timestamp); the wide side is joined once. AQE may
-broadcast small sides at run time and splits skewed join partitions.
+Plan shape: valid rows are shuffled once, by user. Duplicate removal, the bins, their
+labels on each row and the suspected-bot flag all work inside that partitioning.
 """
 
 from __future__ import annotations
@@ -76,8 +73,12 @@ def drop_invalid(df: DataFrame, s: Settings = DEFAULT) -> DataFrame:
 
 
 def valid_events(raw: DataFrame, s: Settings = DEFAULT) -> DataFrame:
-    """Distinct rows that pass every invalidating check (seven columns)."""
-    return drop_invalid(deduplicate(raw), s)
+    """Distinct rows that pass every invalidating check (seven columns).
+
+    Valid rows are dealt out by user once. Copies, bins and the flags of a user then need
+    no further shuffle, and a plan that uses these rows twice reads the same one again.
+    """
+    return deduplicate(drop_invalid(raw, s).repartition("uid"))
 
 
 def classify_velocity(bins: DataFrame, s: Settings = DEFAULT) -> DataFrame:
@@ -99,18 +100,27 @@ def type_bit():
     return bit
 
 
-def velocity_bins(valid: DataFrame, s: Settings = DEFAULT) -> DataFrame:
+def velocity_bins(valid: DataFrame, s: Settings = DEFAULT, on_rows: bool = False) -> DataFrame:
     """Per (uid, timestamp) of valid distinct rows: counts and the two velocity labels.
 
-    Valid rows carry one of the five known types, so their distinct count is the number
-    of bits in an OR of per-type bits; only the item count is a true distinct aggregate.
+    With `on_rows`, every valid row is returned beside the columns of its bin. Valid rows
+    carry one of the five known types, so their distinct count is the number of bits in an
+    OR of per-type bits; the last rank of a bin's tracks is the number of its tracks.
     """
-    bins = valid.groupBy("uid", "timestamp").agg(
-        F.count(F.lit(1)).alias("events_in_5s"),
-        F.count_distinct(C.item).alias("unique_items_in_5s"),
-        F.bit_count(F.bit_or(type_bit())).cast("long").alias("event_types_in_5s"),
+    in_bin = Window.partitionBy("uid", "timestamp")
+    ranked = valid.withColumn("_item", F.dense_rank().over(in_bin.orderBy("item_id")))
+    measures = {"events_in_5s": F.count(F.lit(1)), "unique_items_in_5s": F.max("_item"), "event_types_in_5s": F.bit_or(type_bit())}
+    if on_rows:
+        bins = ranked.withColumns({name: measure.over(in_bin) for name, measure in measures.items()}).drop("_item")
+    else:
+        bins = ranked.groupBy("uid", "timestamp").agg(*(measure.alias(name) for name, measure in measures.items()))
+    bins = bins.withColumns(
+        {
+            "unique_items_in_5s": F.col("unique_items_in_5s").cast("long"),
+            "event_types_in_5s": F.bit_count("event_types_in_5s").cast("long"),
+        }
     )
-    return classify_velocity(bins, s).select(*BIN_COLUMNS)
+    return classify_velocity(bins, s)
 
 
 def suspected_bot_users(bins: DataFrame) -> DataFrame:
@@ -123,11 +133,10 @@ def suspected_bot_users(bins: DataFrame) -> DataFrame:
 
 
 def kept_bins(bins: DataFrame) -> DataFrame:
-    """Non-bot bins with the suspected-bot flag of their user attached.
+    """Non-bot bins, or rows with the labels of such a bin, with the suspected-bot flag of their user.
 
-    The flag is an OR over the user's bins in a window, so the bins are computed once
-    and feed both the flag and the join. A user holds at most one bin per 5 seconds of
-    the log, which bounds a window partition however active the user is.
+    The flag is an OR over the user's bins in a window, so the bins are computed once. A user
+    holds at most one bin per 5 seconds of the log.
     """
     user = Window.partitionBy("uid")
     return bins.withColumn("is_suspected_bot_user", F.bool_or("is_bot_session").over(user)).where(
@@ -148,19 +157,13 @@ def with_curation_flags(df: DataFrame, p99: DataFrame) -> DataFrame:
     )
 
 
-def assemble_clean(valid: DataFrame, bins: DataFrame, p99: DataFrame, s: Settings = DEFAULT) -> DataFrame:
-    """Attach bins to valid rows, drop bot bins and add the curation columns.
-
-    Every valid row has its bin, so an inner join with the non-bot bins equals the
-    left join followed by the bot filter, and lets the filter reach the bin side.
-    """
-    joined = valid.join(kept_bins(bins), ["uid", "timestamp"], "inner")
-    return with_curation_flags(C.with_playback(joined, s.day_seconds), p99).select(*CLEAN_COLUMNS)
+def assemble_clean(labelled: DataFrame, p99: DataFrame, s: Settings = DEFAULT) -> DataFrame:
+    """Drop the rows of bot bins from valid rows labelled with their bin, and add the curation columns."""
+    return with_curation_flags(C.with_playback(kept_bins(labelled), s.day_seconds), p99).select(*CLEAN_COLUMNS)
 
 
 def clean_events(raw: DataFrame, s: Settings = DEFAULT) -> DataFrame:
-    valid = valid_events(raw, s)
-    return assemble_clean(valid, velocity_bins(valid, s), length_p99(raw, s), s)
+    return assemble_clean(velocity_bins(valid_events(raw, s), s, True), length_p99(raw, s), s)
 
 
 def clean_profile(clean: DataFrame) -> DataFrame:

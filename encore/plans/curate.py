@@ -2,8 +2,8 @@
 
 Each table is published (written to a new version folder, then made current), and
 later steps read the published tables back, so each written layer also cuts lineage:
-validity is a filter over the written enriched layer, the clean layer is built from
-that and the written bins, and the state layers are derived from the written clean
+validity is a filter over the written enriched layer, the bins and the clean layer are
+built from that, and the state layers are derived from the written clean
 table.
 """
 
@@ -44,10 +44,10 @@ def guard_alignment(raw: DataFrame, s: Settings = DEFAULT) -> None:
 
 
 def valid_from_enriched(enriched: DataFrame) -> DataFrame:
-    """Valid distinct rows: enriched rows whose eight invalidating flags are all false."""
+    """Valid distinct rows, dealt out by user: enriched rows whose eight invalidating flags are all false."""
     flags = [F.col(c) for c in quality.INVALIDATING_FLAGS]
     invalid = reduce(lambda a, b: a | b, flags)
-    return enriched.where(~F.coalesce(invalid, F.lit(True))).select(*EVENT_COLUMNS)
+    return enriched.where(~F.coalesce(invalid, F.lit(True))).select(*EVENT_COLUMNS).repartition("uid")
 
 
 def row_counts(spark: SparkSession, tables: dict[str, str], label: str) -> DataFrame:
@@ -77,7 +77,7 @@ def curate(spark: SparkSession, raw_path: str, out_dir: str, s: Settings = DEFAU
     put("anomaly_summary", quality.anomaly_summary(raw, s, counters, p99))
     valid = valid_from_enriched(enriched)
     bins = put("velocity_bins", cleaning.velocity_bins(valid, s))
-    clean = put("clean_events", cleaning.assemble_clean(valid, bins, p99, s))
+    clean = put("clean_events", cleaning.assemble_clean(cleaning.velocity_bins(valid, s, True), p99, s))
     put("cleaning_summary", cleaning.cleaning_summary(raw, bins, clean, s, counters))
     transitions = put("state_transitions", state.state_transitions(clean, s))
     put("daily_state_snapshot", state.daily_snapshot(transitions))

@@ -111,8 +111,7 @@ class DeliveryStore:
 
     def _labelled(self, raw: DataFrame) -> DataFrame:
         """Valid rows with the labels of their 5-second bin, bot bins included."""
-        valid = cleaning.valid_events(raw, self.s)
-        return valid.join(cleaning.velocity_bins(valid, self.s), ["uid", "timestamp"]).withColumn("block", self._block())
+        return cleaning.velocity_bins(cleaning.valid_events(raw, self.s), self.s, True).withColumn("block", self._block())
 
     def _daily(self, events: DataFrame) -> DataFrame:
         source = marts.scan_source(events.where(~F.col("is_bot_session")), self.s.day_seconds)

@@ -219,7 +219,7 @@ def cleaning_summary(spark, folder):
     raw = raw_events(spark, folder)
     valid = cleaning.valid_events(raw)
     bins = cleaning.velocity_bins(valid)
-    clean = cleaning.assemble_clean(valid, bins, profiling.length_p99(raw))
+    clean = cleaning.assemble_clean(cleaning.velocity_bins(valid, on_rows=True), profiling.length_p99(raw))
     return _written(spark, "cleaning_summary", cleaning.cleaning_summary(raw, bins, clean))
 
 

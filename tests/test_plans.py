@@ -35,3 +35,9 @@ def test_clean_layer_has_no_single_partition_exchange(spark):
 def test_bins_shuffle_the_log_once(spark):
     raw = Q.raw_events(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
     assert plan(quality.burst_bins(raw)).count("Exchange ") == 1
+
+
+def test_clean_rows_are_shuffled_once(spark):
+    raw = Q.raw_events(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    labelled = cleaning.velocity_bins(cleaning.valid_events(raw), on_rows=True)
+    assert plan(cleaning.kept_bins(labelled)).count("Exchange ") == 1
