@@ -7,7 +7,7 @@ readers keep the previous state and the delivery can simply be added again.
 
 The layers always equal curating all current deliveries together. A 5-second bin lies
 inside one day, so only the blocks of days that a delivery touches are recomputed, from all
-deliveries' rows of those days. State histories span the log; of them, the pairs with an
+deliveries' rows of those days; the daily mart follows when it is refreshed. State histories span the log; of them, the pairs with an
 action in a recomputed block are.
 """
 
@@ -31,6 +31,7 @@ BLOCK_DAYS = 7
 #: Buckets of (uid, item_id) that state histories are kept in.
 STATE_BUCKETS = 64
 
+BOT_BIN_COLUMNS = [c for c in cleaning.BIN_COLUMNS if c not in ("is_bot_session", "is_offline_sync")]
 RAW_SCHEMA = T.StructType([*EVENT_SCHEMA.fields, T.StructField("delivery", T.StringType()), T.StructField("block", T.LongType())])
 
 
@@ -42,9 +43,11 @@ class DeliveryStore:
         self.root = root.rstrip("/")
         self.s = s
 
-    def _append(self, df: DataFrame, table: str, refresh: int, *by: str) -> None:
+    def _append(self, df: DataFrame, table: str, refresh: int, *by: str, as_dealt: bool = False) -> None:
+        """Append a refresh; `as_dealt` spares rows a shuffle that already lie in tasks of like size."""
+        rows = df.withColumn("refresh", F.lit(refresh))
         # Rebalancing splits a partition with many rows over several tasks.
-        rows = df.withColumn("refresh", F.lit(refresh)).hint("rebalance", *by)
+        rows = rows if as_dealt else rows.hint("rebalance", *by)
         rows.write.mode("append").option("compression", "zstd").partitionBy("refresh", *by).parquet(f"{self.root}/{table}")
 
     def _stored(self, table: str, schema: T.StructType | str) -> DataFrame:
@@ -86,7 +89,7 @@ class DeliveryStore:
         """
         refresh = time.time_ns()
         new = conform(rows, EVENT_TYPES_SPARK).withColumns({"delivery": F.lit(delivery_id), "block": self._block()})
-        self._append(new, "deliveries", refresh, "delivery", "block")
+        self._append(new, "deliveries", refresh, "delivery", "block", as_dealt=True)
         deliveries = self._newest("delivery")
         versions = {refresh, deliveries.get(delivery_id, refresh)}
         touched = self._stored("deliveries", RAW_SCHEMA).where(
@@ -97,12 +100,12 @@ class DeliveryStore:
         self._append(lengths.groupBy("delivery", "track_length_seconds").agg(F.count("*").alias("_n")), "lengths", refresh)
 
         raw = self._read("deliveries", "delivery", deliveries | {delivery_id: refresh}, RAW_SCHEMA).where(F.col("block").isin(blocks))
-        self._append(self._labelled(raw.select(*EVENT_COLUMNS)), "events", refresh, "block")
+        self._append(self._labelled(raw.select(*EVENT_COLUMNS)), "events", refresh, "block", as_dealt=True)
         # Rows that only the replaced version held changed their pairs' histories too.
         actions = raw.select("uid", "item_id", "event_type").unionByName(touched.select("uid", "item_id", "event_type"))
         self._append(actions.where(~C.is_listen()).select("uid", "item_id").distinct(), "changed_pairs", refresh)
         events = self._stored("events", self._labelled(self._no_events()).schema).where(F.col("refresh") == refresh)
-        self._append(self._daily(events), "daily_metrics", refresh, "block")
+        self._append(events.where("is_bot_session").select(*BOT_BIN_COLUMNS, "block").distinct(), "bot_bins", refresh, "block")
         self._make_current(refresh, [("delivery", delivery_id), *(("block", str(b)) for b in blocks)])
         return blocks
 
@@ -117,8 +120,12 @@ class DeliveryStore:
         source = marts.scan_source(events.where(~F.col("is_bot_session")), self.s.day_seconds)
         return marts.mart_daily_metrics(source, self.s).withColumn("block", F.expr(f"time_period div {BLOCK_DAYS}"))
 
-    def _events(self) -> DataFrame:
-        return self._read("events", "block", self._newest("block"), self._labelled(self._no_events()).schema).drop("block")
+    def _events(self, blocks: dict[str, int]) -> DataFrame:
+        return self._read("events", "block", blocks, self._labelled(self._no_events()).schema).drop("block")
+
+    def _bot_bins(self) -> DataFrame:
+        schema = self._labelled(self._no_events()).select(*BOT_BIN_COLUMNS, "block").schema
+        return self._read("bot_bins", "block", self._newest("block"), schema).drop("block")
 
     def length_p99(self) -> DataFrame:
         """The long-content threshold over the raw listens of all deliveries."""
@@ -128,8 +135,9 @@ class DeliveryStore:
 
     def clean(self) -> DataFrame:
         """The clean layer; its two flags that depend on the whole log are set when it is read."""
-        events = self._events()
-        kept = events.where(~F.col("is_bot_session")).join(cleaning.suspected_bot_users(events), "uid", "left")
+        # The bot bins are a small table of their own, so events can stay where they are.
+        suspected = cleaning.suspected_bot_users(self._bot_bins().withColumn("is_bot_session", F.lit(True)))
+        kept = self._events(self._newest("block")).where(~F.col("is_bot_session")).join(suspected, "uid", "left")
         kept = kept.withColumn("is_suspected_bot_user", F.coalesce("is_suspected_bot_user", F.lit(False)))
         return cleaning.with_curation_flags(C.with_playback(kept, self.s.day_seconds), self.length_p99()).select(*cleaning.CLEAN_COLUMNS)
 
@@ -141,12 +149,17 @@ class DeliveryStore:
         return self._published(self.clean(), "clean_events")
 
     def refresh_daily_metrics(self) -> DataFrame:
+        """Recompute the daily mart for the blocks changed since the last call and publish it."""
+        done, refresh = self._newest("daily"), time.time_ns()
+        changed = {block: newest for block, newest in self._newest("block").items() if newest > done.get(block, 0)}
+        if changed or not done:
+            self._append(self._daily(self._events(changed)), "daily_metrics", refresh, "block")
+            self._make_current(refresh, [("daily", block) for block in changed])
         schema = self._daily(self._labelled(self._no_events())).schema
-        return self._published(self._read("daily_metrics", "block", self._newest("block"), schema).drop("block"), "mart_daily_metrics")
+        return self._published(self._read("daily_metrics", "block", self._newest("daily"), schema).drop("block"), "mart_daily_metrics")
 
     def refresh_bot_bins(self) -> DataFrame:
-        labels = [c for c in cleaning.BIN_COLUMNS if c not in ("is_bot_session", "is_offline_sync")]
-        return self._published(self._events().where("is_bot_session").select(*labels).distinct(), "bot_bins")
+        return self._published(self._bot_bins(), "bot_bins_now")
 
     # State histories, in buckets of (uid, item_id)
 

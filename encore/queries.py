@@ -535,12 +535,14 @@ def run_full_refresh(spark, folder):
 # Late deliveries
 
 
-def _merged_store(spark, folder, keep_state: bool = False) -> late_job.DeliveryStore:
+def _merged_store(spark, folder, keep_state: bool = False, keep_daily: bool = False) -> late_job.DeliveryStore:
     """A store holding the log, then updated with the later delivery."""
     store = late_job.DeliveryStore(spark, run_dir(spark, "deliveries"))
     store.add(raw_events(spark, folder), "multi_event")
     if keep_state:
         store.refresh_state()
+    if keep_daily:
+        store.refresh_daily_metrics()
     store.add(late_events(spark, folder), "multi_event_late")
     return store
 
@@ -558,7 +560,7 @@ def upsert_latest_state_late(spark, folder):
 
 
 def merge_daily_metrics_late(spark, folder):
-    return _ordered("mart_daily_metrics", _merged_store(spark, folder).refresh_daily_metrics())
+    return _ordered("mart_daily_metrics", _merged_store(spark, folder, keep_daily=True).refresh_daily_metrics())
 
 
 def refresh_marts_late(spark, folder):

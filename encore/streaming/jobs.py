@@ -25,11 +25,13 @@ def ingest(
     files_per_batch: int = 1_000,
     s: Settings = DEFAULT,
     keep_state: bool = False,
+    keep_daily: bool = False,
 ) -> DeliveryStore:
     """Read `source` (a folder of Parquet files, or one file) as a stream until it is drained.
 
     Every micro-batch takes up to `files_per_batch` files and refreshes the layers of the days
-    it touches, and with `keep_state` also the state histories of the pairs it touches.
+    it touches, with `keep_state` also the state histories of the pairs it touches, and with
+    `keep_daily` the daily mart.
     """
     store = DeliveryStore(spark, store_root, s)
     reader = spark.readStream.schema(spark.read.parquet(source).schema).option("maxFilesPerTrigger", files_per_batch)
@@ -43,6 +45,8 @@ def ingest(
         store.add(batch, f"batch-{batch_id:012d}")
         if keep_state:
             store.refresh_state()
+        if keep_daily:
+            store.refresh_daily_metrics()
 
     query = (
         stream.writeStream.foreachBatch(on_batch)
@@ -63,7 +67,7 @@ def stream_clean_events(spark: SparkSession, source: str, store_root: str, s: Se
 
 def stream_daily_metrics(spark: SparkSession, source: str, store_root: str, s: Settings = DEFAULT) -> DataFrame:
     """The daily mart; each batch rewrites only the days it touched."""
-    return ingest(spark, source, store_root, s=s).refresh_daily_metrics()
+    return ingest(spark, source, store_root, s=s, keep_daily=True).refresh_daily_metrics()
 
 
 def stream_latest_state(spark: SparkSession, source: str, store_root: str, s: Settings = DEFAULT) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from encore import queries as Q
 from encore.config import Settings
-from encore.operators import cleaning, dashboard, state, validation
+from encore.operators import cleaning, dashboard, marts, state, validation
 from encore.plans import curate as curate_job
 from encore.plans import dashboard as dashboard_job
 from encore.plans import marts as marts_job
@@ -143,6 +143,19 @@ def test_failed_merge_loses_nothing(spark, scratch, monkeypatch):
     same_rows(store.refresh_clean(), cleaning.clean_events(log(spark, base + first + second)))
 
 
+def test_daily_mart_is_built_when_asked_for_and_only_for_changed_days(spark, scratch):
+    base, late = [listen(1, 0, 1), listen(1, 20 * DAY, 2)], [listen(2, DAY, 3)]
+    store = DeliveryStore(spark, scratch)
+    store.add(log(spark, base), "base")
+    assert not os.path.exists(f"{scratch}/daily_metrics")
+    assert store.refresh_daily_metrics().count() == 2
+    store.add(log(spark, late), "late")
+    src = marts.scan_source(cleaning.clean_events(log(spark, base + late)))
+    same_rows(store.refresh_daily_metrics(), marts.mart_daily_metrics(src))
+    written = spark.read.parquet(f"{scratch}/daily_metrics").groupBy("block").agg(F.count_distinct("refresh").alias("n"))
+    assert {r.block: r.n for r in written.collect()} == {0: 2, 2: 1}
+
+
 def test_stream_in_many_batches_and_restart(spark, small, scratch, monkeypatch):
     # Split the log into several files, so the stream reads it in several batches.
     raw = spark.read.parquet(f"{small}/multi_event.parquet")
