@@ -146,14 +146,29 @@ def global_rank(
     )
 
 
-def tier_for_rank(rank: Column, items: str = "_items", head_per: int = 100, torso_per: int = 5) -> Column:
-    """Head up to max(1, ceil(N / head_per)), Torso up to max(1, ceil(N / torso_per)), else Tail.
+def top_share_ends(df: DataFrame, desc_col: str, asc_col: str, shares: dict[str, int], block_width: int = 1 << 16) -> DataFrame:
+    """One row: the last row of the first max(1, ceil(N / k)) rows, for each name and k in `shares`.
 
-    The cut-offs use integer arithmetic, (N + k - 1) div k, so they are exact for any N.
+    Rows are in the order of `global_rank` and each end is a struct of its two columns. Only the
+    block that an end lies in is ordered, and no row is shuffled with its other columns. The
+    cut-offs use integer arithmetic, (N + k - 1) div k, so they are exact for any N.
     """
-    head = F.greatest(F.lit(1), F.expr(f"(`{items}` + {head_per - 1}) div {head_per}"))
-    torso = F.greatest(F.lit(1), F.expr(f"(`{items}` + {torso_per - 1}) div {torso_per}"))
-    return F.when(rank <= head, F.lit("Head")).when(rank <= torso, F.lit("Torso")).otherwise(F.lit("Tail"))
+    keyed = df.select(desc_col, asc_col, F.expr(f"`{asc_col}` div {int(block_width)}").alias("_blk"))
+    before = Window.orderBy(F.col(desc_col).desc(), F.col("_blk").asc()).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = keyed.groupBy(desc_col, "_blk").agg(F.count(F.lit(1)).alias("_n")).select(
+        F.col(desc_col).alias("_desc"), F.col("_blk").alias("_in"), "_n",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_n").over(Window.partitionBy()).alias("_items"),
+    )
+    ends = [F.struct(F.lit(name).alias("_end"), F.expr(f"greatest(1, (_items + {k - 1}) div {k}) - _offset").alias("_nth")) for name, k in shares.items()]
+    wanted = blocks.select("_desc", "_in", "_n", F.inline(F.array(*ends))).where("_nth BETWEEN 1 AND _n")
+    within = Window.partitionBy("_end").orderBy(F.col(asc_col).asc())
+    found = (
+        keyed.join(F.broadcast(wanted), (F.col(desc_col) == F.col("_desc")) & F.col("_blk").eqNullSafe(F.col("_in")))
+        .withColumn("_at", F.row_number().over(within))
+        .where("_at = _nth")
+    )
+    return found.agg(*(F.max(F.when(F.col("_end") == name, F.struct(desc_col, asc_col))).alias(name) for name in shares))
 
 
 def one_row_stack(row: DataFrame, entries: list[tuple], names: list[str]) -> DataFrame:

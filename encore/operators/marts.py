@@ -7,14 +7,15 @@ of exact integer products divided once, so they do not vary with partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.config import DEFAULT, EVENT_COLUMNS, EVENT_TYPES, Settings
 from encore.functions import columns as C
-from encore.functions.stats import global_rank, tier_for_rank
-from encore.session import shared_dir
+from encore.functions.stats import top_share_ends
+from encore.session import run_dir
 from encore.sources.events import require_columns
+from encore.sources.sinks import publish
 
 DAILY_COLUMNS = (
     "time_period", "dau", "active_items", "total_events", "listens", "likes", "unlikes", "dislikes",
@@ -74,17 +75,27 @@ def _listen_measures(s: Settings) -> list:
     ]
 
 
-def mart_daily_metrics(src: DataFrame, s: Settings = DEFAULT) -> DataFrame:
+def _grouped(src: DataFrame, keys: list[str], measures: list[Column], distinct: dict[str, Column], stored: bool) -> DataFrame:
+    """Measures and distinct counts of each group.
+
+    Spark counts distinct values by shuffling them along with every measure, and repeats all
+    rows where there are several such counts. Rows that are `stored` are cheap to read again, so
+    each count then shuffles its own values alone, and the measures are summed before theirs.
+    """
+    if not stored:
+        return src.groupBy(*keys).agg(*measures, *(F.count_distinct(c).alias(name) for name, c in distinct.items()))
+    groups = src.groupBy(*keys).agg(*measures)
+    for name, column in distinct.items():
+        values = src.select(*keys, column.alias(name)).distinct()
+        groups = groups.join(values.groupBy(*keys).agg(F.count(name).alias(name)), keys)
+    return groups
+
+
+def mart_daily_metrics(src: DataFrame, s: Settings = DEFAULT, stored: bool = False) -> DataFrame:
     counts = [F.count_if(C.is_type(t)).alias(t + "s") for t in EVENT_TYPES]
+    measures = [F.count(F.lit(1)).alias("total_events"), *counts, *_listen_measures(s)]
     return (
-        src.groupBy("time_period")
-        .agg(
-            F.count_distinct(C.uid).alias("dau"),
-            F.count_distinct(C.item).alias("active_items"),
-            F.count(F.lit(1)).alias("total_events"),
-            *counts,
-            *_listen_measures(s),
-        )
+        _grouped(src, ["time_period"], measures, {"dau": C.uid, "active_items": C.item}, stored)
         .withColumns(
             {
                 "completion_rate": C.rate(F.col("completed_listens"), F.col("listens")),
@@ -96,29 +107,25 @@ def mart_daily_metrics(src: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     )
 
 
-def mart_event_daily(src: DataFrame) -> DataFrame:
-    return src.groupBy("time_period", "event_type", "is_organic").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count_distinct(C.uid).alias("users"),
-        F.count_distinct(C.item).alias("items"),
-    )
+def mart_event_daily(src: DataFrame, stored: bool = False) -> DataFrame:
+    keys = ["time_period", "event_type", "is_organic"]
+    return _grouped(src, keys, [F.count(F.lit(1)).alias("events")], {"users": C.uid, "items": C.item}, stored)
 
 
-def mart_user_segments(src: DataFrame, s: Settings = DEFAULT) -> DataFrame:
+def mart_user_segments(src: DataFrame, s: Settings = DEFAULT, stored: bool = False) -> DataFrame:
     listen, like = C.is_listen(), C.is_type("like")
+    measures = [
+        F.count(F.lit(1)).alias("total_events"),
+        F.count_if(listen).alias("listens"),
+        F.count_if(like).alias("total_likes"),
+        F.count_if(C.is_type("dislike")).alias("dislikes"),
+        *_listen_measures(s),
+        F.count_if(listen & (C.organic == 0)).alias("algo_listens"),
+        F.count_if(like & (C.organic == 1)).alias("organic_likes"),
+        F.count_if(like & (C.organic == 0)).alias("algo_likes"),
+    ]
     return (
-        src.groupBy("uid")
-        .agg(
-            F.count(F.lit(1)).alias("total_events"),
-            F.count_distinct(C.item).alias("unique_items"),
-            F.count_if(listen).alias("listens"),
-            F.count_if(like).alias("total_likes"),
-            F.count_if(C.is_type("dislike")).alias("dislikes"),
-            *_listen_measures(s),
-            F.count_if(listen & (C.organic == 0)).alias("algo_listens"),
-            F.count_if(like & (C.organic == 1)).alias("organic_likes"),
-            F.count_if(like & (C.organic == 0)).alias("algo_likes"),
-        )
+        _grouped(src, ["uid"], measures, {"unique_items": C.item}, stored)
         .withColumns(
             {
                 "completion_rate": C.rate(F.col("completed_listens"), F.col("listens")),
@@ -133,22 +140,30 @@ def mart_user_segments(src: DataFrame, s: Settings = DEFAULT) -> DataFrame:
 def with_content_tier(items: DataFrame, s: Settings = DEFAULT, materialize: bool = False) -> DataFrame:
     """Tier by exact global rank on total_likes descending, then item_id ascending.
 
-    The rank reads the per-item table twice (block sizes, then rows). With `materialize`
-    the table is checkpointed to the shared checkpoint folder first, so the aggregation
-    over events behind it runs once; without it the plan stays lazy.
+    Tracks are compared with the last one of the Head and of the Torso. Finding these reads
+    the per-item table twice more. With `materialize` the table is written to the shared
+    folder first, so the aggregation over events behind it runs once; without it the plan
+    stays lazy.
     """
     if materialize:
-        shared_dir(items.sparkSession)
-        items = items.checkpoint()
-    ranked = global_rank(items, "total_likes", "item_id", "_rank")
-    tier = tier_for_rank(F.col("_rank"), "_items", s.head_items_per, s.torso_items_per)
-    return ranked.withColumn("content_tier", tier).drop("_rank", "_items")
+        spark = items.sparkSession
+        items = spark.read.parquet(publish(items, f"{run_dir(spark, 'track_figures')}/track_figures"))
+    ends = top_share_ends(items, "total_likes", "item_id", {"_head": s.head_items_per, "_torso": s.torso_items_per})
+
+    def up_to(end: str) -> Column:
+        likes, last = F.col(f"{end}.total_likes"), F.col(f"{end}.item_id")
+        return (F.col("total_likes") > likes) | ((F.col("total_likes") == likes) & (C.item <= last))
+
+    tier = F.when(up_to("_head"), "Head").when(up_to("_torso"), "Torso").otherwise("Tail")
+    return items.where(C.item.isNotNull()).crossJoin(F.broadcast(ends)).withColumn("content_tier", tier).drop("_head", "_torso")
 
 
 def mart_content_health(src: DataFrame, s: Settings = DEFAULT, materialize: bool = False) -> DataFrame:
     listen = C.is_listen()
+    # Few rows of a track lie in one task, so rows are dealt out by track as they are, once.
+    rows = src.select("item_id", "uid", "event_type", "is_organic", "played_ratio_pct", "track_length_seconds").repartition("item_id")
     items = (
-        src.groupBy("item_id")
+        rows.groupBy("item_id")
         .agg(
             F.count_distinct(F.when(listen, C.uid)).alias("listeners"),
             F.count_if(listen).alias("listens"),

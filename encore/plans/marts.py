@@ -35,9 +35,9 @@ EXPORT_SCHEMA = T.StructType(
 def full_marts(clean: DataFrame, period_seconds: int = DEFAULT.day_seconds, s: Settings = DEFAULT) -> dict[str, DataFrame]:
     src = M.scan_source(clean, period_seconds)
     return {
-        "mart_daily_metrics": M.mart_daily_metrics(src, s),
-        "mart_event_daily": M.mart_event_daily(src),
-        "mart_user_segments": M.mart_user_segments(src, s),
+        "mart_daily_metrics": M.mart_daily_metrics(src, s, stored=True),
+        "mart_event_daily": M.mart_event_daily(src, stored=True),
+        "mart_user_segments": M.mart_user_segments(src, s, stored=True),
         "mart_content_health": M.mart_content_health(src, s, materialize=True),
     }
 

@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from encore.functions import columns as C
-from encore.functions.stats import global_rank, interpolated_quantiles, nearest_rank
+from encore.functions.stats import global_rank, interpolated_quantiles, nearest_rank, top_share_ends
 from encore.operators import cleaning, marts, profiling, quality
 from encore.operators.validation import unexpected_labels
 from encore.plans.curate import MisalignedTimestampsError, guard_alignment
@@ -104,6 +104,22 @@ def test_global_rank_matches_row_number(spark):
     assert ranked.count() == 5000
 
 
+def test_top_share_ends_match_row_number(spark):
+    for n in (1, 4, 5000):
+        df = spark.range(n).select(F.col("id").alias("k"), ((F.col("id") * 7919) % 13).alias("v"))
+        rows = [tuple(r) for r in df.orderBy(F.col("v").desc(), "k").select("v", "k").collect()]
+        ends = top_share_ends(df, "v", "k", {"a": 100, "b": 5}, block_width=64).first()
+        assert (tuple(ends.a), tuple(ends.b)) == (rows[-(-n // 100) - 1], rows[-(-n // 5) - 1])
+
+
+def test_marts_of_stored_rows_are_the_same(spark):
+    rows = [listen(1, 0, 1), listen(1, 5, 2, ratio=90), listen(2, 5, 1, organic=0), action(2, 90_000, 1, "like"), listen(2, 90_005, 3)]
+    src = marts.scan_source(log(spark, rows))
+    for mart in (marts.mart_daily_metrics, marts.mart_event_daily, marts.mart_user_segments):
+        once, again = mart(src), mart(src, stored=True).select(*mart(src).columns)
+        assert sorted(map(str, once.collect())) == sorted(map(str, again.collect()))
+
+
 def test_nearest_rank(spark):
     df = spark.range(52).select(F.col("id").alias("x"))
     assert nearest_rank(df, "x", 0.99, "p").first().p == 50

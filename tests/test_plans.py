@@ -3,7 +3,8 @@
 import os
 
 from encore import queries as Q
-from encore.operators import cleaning, quality
+from encore.operators import cleaning, marts, quality
+from encore.plans.marts import full_marts
 
 
 def plan(df) -> str:
@@ -41,3 +42,16 @@ def test_clean_rows_are_shuffled_once(spark):
     raw = Q.raw_events(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
     labelled = cleaning.velocity_bins(cleaning.valid_events(raw), on_rows=True)
     assert plan(cleaning.kept_bins(labelled)).count("Exchange ") == 1
+
+
+def test_marts_of_stored_rows_repeat_none_of_them(spark):
+    clean = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "multi_event.parquet"))
+    for name, mart in full_marts(clean).items():
+        assert "Expand" not in plan(mart), name
+
+
+def test_tiers_shuffle_no_whole_rows(spark):
+    items = spark.range(100).selectExpr("id AS item_id", "id % 7 AS total_likes", "'kept' AS note")
+    exchanged = [line for line in plan(marts.with_content_tier(items)).splitlines() if "hashpartitioning" in line]
+    assert exchanged and not any("note" in line for line in exchanged)
+    assert "SortMergeJoin" not in plan(marts.with_content_tier(items))
