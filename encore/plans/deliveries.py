@@ -118,7 +118,7 @@ class DeliveryStore:
 
     def _daily(self, events: DataFrame) -> DataFrame:
         source = marts.scan_source(events.where(~F.col("is_bot_session")), self.s.day_seconds)
-        return marts.mart_daily_metrics(source, self.s).withColumn("block", F.expr(f"time_period div {BLOCK_DAYS}"))
+        return marts.mart_daily_metrics(source, self.s, stored=True).withColumn("block", F.expr(f"time_period div {BLOCK_DAYS}"))
 
     def _events(self, blocks: dict[str, int]) -> DataFrame:
         return self._read("events", "block", blocks, self._labelled(self._no_events()).schema).drop("block")

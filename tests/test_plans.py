@@ -4,6 +4,7 @@ import os
 
 from encore import queries as Q
 from encore.operators import cleaning, marts, quality
+from encore.plans.deliveries import DeliveryStore
 from encore.plans.marts import full_marts
 
 
@@ -55,3 +56,9 @@ def test_tiers_shuffle_no_whole_rows(spark):
     exchanged = [line for line in plan(marts.with_content_tier(items)).splitlines() if "hashpartitioning" in line]
     assert exchanged and not any("note" in line for line in exchanged)
     assert "SortMergeJoin" not in plan(marts.with_content_tier(items))
+
+
+def test_daily_mart_of_a_store_repeats_no_rows(spark, tmp_path):
+    store = DeliveryStore(spark, str(tmp_path))
+    raw = Q.raw_events(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    assert "Expand" not in plan(store._daily(store._labelled(raw)))
