@@ -158,28 +158,23 @@ def with_content_tier(items: DataFrame, s: Settings = DEFAULT, materialize: bool
     return items.where(C.item.isNotNull()).crossJoin(F.broadcast(ends)).withColumn("content_tier", tier).drop("_head", "_torso")
 
 
-def mart_content_health(src: DataFrame, s: Settings = DEFAULT, materialize: bool = False) -> DataFrame:
+def mart_content_health(src: DataFrame, s: Settings = DEFAULT, materialize: bool = False, stored: bool = False) -> DataFrame:
     listen = C.is_listen()
-    # Few rows of a track lie in one task, so rows are dealt out by track as they are, once.
-    rows = src.select("item_id", "uid", "event_type", "is_organic", "played_ratio_pct", "track_length_seconds").repartition("item_id")
-    items = (
-        rows.groupBy("item_id")
-        .agg(
-            F.count_distinct(F.when(listen, C.uid)).alias("listeners"),
-            F.count_if(listen).alias("listens"),
-            F.count_if(C.is_type("like")).alias("total_likes"),
-            F.count_if(C.is_type("dislike")).alias("dislikes"),
-            *_listen_measures(s),
-            F.count_if(listen & (C.organic == 0)).alias("algo_listens"),
-            F.max(F.when(listen, C.length)).alias("track_length_seconds"),
-        )
-        .withColumns(
-            {
-                "completion_rate": C.rate(F.col("completed_listens"), F.col("listens")),
-                "short_listen_rate": C.rate(F.col("short_listens"), F.col("listens")),
-                "organic_ratio": C.rate(F.col("organic_listens"), F.col("listens")),
-            }
-        )
+    measures = [
+        F.count_if(listen).alias("listens"),
+        F.count_if(C.is_type("like")).alias("total_likes"),
+        F.count_if(C.is_type("dislike")).alias("dislikes"),
+        *_listen_measures(s),
+        F.count_if(listen & (C.organic == 0)).alias("algo_listens"),
+        F.max(F.when(listen, C.length)).alias("track_length_seconds"),
+    ]
+    # Rows are never dealt out by track alone: the hit track would fill one task.
+    items = _grouped(src, ["item_id"], measures, {"listeners": F.when(listen, C.uid)}, stored).withColumns(
+        {
+            "completion_rate": C.rate(F.col("completed_listens"), F.col("listens")),
+            "short_listen_rate": C.rate(F.col("short_listens"), F.col("listens")),
+            "organic_ratio": C.rate(F.col("organic_listens"), F.col("listens")),
+        }
     )
     return with_content_tier(items, s, materialize).select(*CONTENT_COLUMNS)
 

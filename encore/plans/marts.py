@@ -38,7 +38,7 @@ def full_marts(clean: DataFrame, period_seconds: int = DEFAULT.day_seconds, s: S
         "mart_daily_metrics": M.mart_daily_metrics(src, s, stored=True),
         "mart_event_daily": M.mart_event_daily(src, stored=True),
         "mart_user_segments": M.mart_user_segments(src, s, stored=True),
-        "mart_content_health": M.mart_content_health(src, s, materialize=True),
+        "mart_content_health": M.mart_content_health(src, s, materialize=True, stored=True),
     }
 
 

@@ -57,6 +57,11 @@ def _src(spark: SparkSession, folder: str, period_seconds: int = DEFAULT.day_sec
     return marts.scan_source(_clean(spark, folder), period_seconds)
 
 
+def _content_mart(clean: DataFrame) -> DataFrame:
+    """The content mart of a written clean layer."""
+    return marts.mart_content_health(marts.scan_source(clean), materialize=True, stored=True)
+
+
 def _transitions(spark: SparkSession, folder: str) -> DataFrame:
     return state.state_transitions(_clean(spark, folder))
 
@@ -276,7 +281,7 @@ def mart_user_segments(spark, folder):
 
 
 def mart_content_health(spark, folder):
-    return _ordered("mart_content_health", _written(spark, "mart_content_health", marts.mart_content_health(_src(spark, folder), materialize=True)))
+    return _ordered("mart_content_health", _written(spark, "mart_content_health", _content_mart(_clean_layer(spark, folder))))
 
 
 # Compact marts over the likes log
@@ -312,7 +317,7 @@ def segment_completion_box(spark, folder):
 
 
 def tier_stats(spark, folder):
-    return dashboard.tier_stats(marts.mart_content_health(_src(spark, folder), materialize=True))
+    return dashboard.tier_stats(_content_mart(_clean_layer(spark, folder)))
 
 
 def segment_daily_activity(spark, folder):
@@ -322,7 +327,7 @@ def segment_daily_activity(spark, folder):
 
 def tier_daily_listens(spark, folder):
     clean = _clean_layer(spark, folder)
-    return dashboard.tier_daily_listens(clean, marts.mart_content_health(marts.scan_source(clean), materialize=True))
+    return dashboard.tier_daily_listens(clean, _content_mart(clean))
 
 
 # Behaviour over time
@@ -330,7 +335,7 @@ def tier_daily_listens(spark, folder):
 
 def tier_weekly_completion(spark, folder):
     clean = _clean_layer(spark, folder)
-    items = marts.mart_content_health(marts.scan_source(clean), materialize=True)
+    items = _content_mart(clean)
     return behaviour.tier_weekly_completion(clean, items)
 
 
@@ -387,7 +392,7 @@ def churn_risk(spark, folder):
 
 
 def growth_tracks(spark, folder):
-    items = marts.mart_content_health(_src(spark, folder), materialize=True)
+    items = _content_mart(_clean_layer(spark, folder))
     return tracks.growth_tracks(_written(spark, "mart_content_health", items))
 
 

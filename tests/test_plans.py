@@ -51,6 +51,12 @@ def test_marts_of_stored_rows_repeat_none_of_them(spark):
         assert "Expand" not in plan(mart), name
 
 
+def test_rows_of_a_hit_track_fill_no_single_task(spark):
+    log = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "multi_event.parquet"))
+    for stored in (False, True):
+        assert "REPARTITION_BY_COL" not in plan(marts.mart_content_health(marts.scan_source(log), stored=stored))
+
+
 def test_tiers_shuffle_no_whole_rows(spark):
     items = spark.range(100).selectExpr("id AS item_id", "id % 7 AS total_likes", "'kept' AS note")
     exchanged = [line for line in plan(marts.with_content_tier(items)).splitlines() if "hashpartitioning" in line]
