@@ -38,15 +38,19 @@ def with_copies(raw: DataFrame) -> DataFrame:
     return raw.groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias(COPIES))
 
 
-def quality_counters(raw: DataFrame, s: Settings = DEFAULT) -> DataFrame:
-    """Raw-log counters; `raw` may be the raw log or `with_copies` of it."""
+def quality_counters(raw: DataFrame, s: Settings = DEFAULT, distinct: DataFrame | None = None) -> DataFrame:
+    """Raw-log counters; `raw` may be the raw log or `with_copies` of it.
+
+    Where a table of the log's `distinct` rows is at hand, its rows are counted instead of
+    shuffling the log to find them.
+    """
     listen = C.is_listen()
 
     def n(cond=None):
         return weighted_count(raw, cond)
 
     unique = F.count(F.lit(1)) if COPIES in raw.columns else F.count_distinct(F.struct(*EVENT_COLUMNS))
-    return raw.agg(
+    counters = raw.agg(
         n().alias("rows"),
         n(C.core_missing()).alias("missing_core_fields"),
         n(C.invalid_organic()).alias("invalid_is_organic"),
@@ -60,8 +64,11 @@ def quality_counters(raw: DataFrame, s: Settings = DEFAULT) -> DataFrame:
         n(listen & (C.length.cast("double") * C.ratio.cast("double") / F.lit(100.0) > C.length)).alias(
             "played_seconds_over_track_length"
         ),
-        unique.alias("unique_rows"),
-    ).withColumn("exact_duplicate_rows", F.col("rows") - F.col("unique_rows"))
+        *([unique.alias("unique_rows")] if distinct is None else []),
+    )
+    if distinct is not None:
+        counters = counters.crossJoin(distinct.agg(F.count(F.lit(1)).alias("unique_rows")))
+    return counters.withColumn("exact_duplicate_rows", F.col("rows") - F.col("unique_rows"))
 
 
 def inconsistent_lengths(raw: DataFrame) -> DataFrame:

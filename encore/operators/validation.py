@@ -59,19 +59,21 @@ def assert_passed(checks: DataFrame, also_failed: list[str] | None = None) -> Da
 
 
 def validate_clean(clean: DataFrame) -> DataFrame:
-    measures = clean.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.count_distinct(F.struct(*EVENT_COLUMNS)).alias("_distinct"),
-        F.count_if(F.col("is_bot_session")).alias("bot_rows_remaining"),
-        F.count_if(F.col("played_seconds_capped") > F.col("track_length_seconds")).alias("capped_seconds_over_length"),
-        F.count_if(F.col("played_seconds_raw") < 0).alias("negative_played_seconds"),
+    faults = {
+        "bot_rows_remaining": F.col("is_bot_session"),
+        "capped_seconds_over_length": F.col("played_seconds_capped") > F.col("track_length_seconds"),
+        "negative_played_seconds": F.col("played_seconds_raw") < 0,
+    }
+    # Rows are dealt out by user once; copies and bins are then counted where they lie.
+    rows = clean.select(*EVENT_COLUMNS, *(fault.alias(name) for name, fault in faults.items())).repartition("uid")
+    copies = rows.groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("_n"), *(F.count_if(name).alias(name) for name in faults))
+    bins = copies.groupBy("uid", "timestamp").agg(
+        F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct"), *(F.sum(name).alias(name) for name in faults)
     )
-    largest = (
-        clean.groupBy("uid", "timestamp")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .agg(F.coalesce(F.max("_n"), F.lit(0)).alias("max_clean_bin"))
+    row = bins.agg(
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("_rows", "_distinct", *faults)),
+        F.coalesce(F.max("_rows"), F.lit(0)).alias("max_clean_bin"),
     )
-    row = measures.crossJoin(largest)
     return _rows(
         row,
         [

@@ -71,8 +71,8 @@ def curate(spark: SparkSession, raw_path: str, out_dir: str, s: Settings = DEFAU
     # Two one-row results feed several tables; keeping them spares repeated passes over
     # the raw log (a lost copy is recomputed from lineage).
     p99 = profiling.length_p99(raw, s).cache()
-    counters = quality.quality_counters(raw, s).cache()
     enriched = put("enriched_events", quality.enrich(raw, s, p99))
+    counters = quality.quality_counters(raw, s, enriched).cache()
     put("row_anomalies", quality.row_anomalies(enriched))
     put("anomaly_summary", quality.anomaly_summary(raw, s, counters, p99))
     valid = valid_from_enriched(enriched)

@@ -3,7 +3,7 @@
 import os
 
 from encore import queries as Q
-from encore.operators import cleaning, marts, quality
+from encore.operators import cleaning, marts, quality, validation
 from encore.plans.deliveries import DeliveryStore
 from encore.plans.marts import full_marts
 
@@ -57,6 +57,19 @@ def test_rows_of_a_hit_track_fill_no_single_task(spark):
         assert "REPARTITION_BY_COL" not in plan(marts.mart_content_health(marts.scan_source(log), stored=stored))
 
 
+def test_counters_beside_a_table_of_distinct_rows_shuffle_no_log(spark):
+    raw = Q.raw_events(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    distinct = quality.deduplicate(raw).localCheckpoint()
+    counters = quality.quality_counters(raw, distinct=distinct)
+    assert "hashpartitioning" not in plan(counters)
+    assert counters.collect() == quality.quality_counters(raw).collect()
+
+
+def test_checks_of_the_clean_layer_shuffle_its_rows_once(spark):
+    clean = Q.clean_events(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    assert plan(validation.validate_clean(clean)).count("hashpartitioning") == 1
+
+
 def test_tiers_shuffle_no_whole_rows(spark):
     items = spark.range(100).selectExpr("id AS item_id", "id % 7 AS total_likes", "'kept' AS note")
     exchanged = [line for line in plan(marts.with_content_tier(items)).splitlines() if "hashpartitioning" in line]
