@@ -6,6 +6,7 @@ from encore import queries as Q
 from encore.operators import cleaning, marts, quality, validation
 from encore.plans.deliveries import DeliveryStore
 from encore.plans.marts import full_marts
+from tests.events import action, listen, log
 
 
 def plan(df) -> str:
@@ -52,22 +53,29 @@ def test_marts_of_stored_rows_repeat_none_of_them(spark):
 
 
 def test_rows_of_a_hit_track_fill_no_single_task(spark):
-    log = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "multi_event.parquet"))
+    src = marts.scan_source(log(spark, [listen(user, 0, 7) for user in range(20)]))
     for stored in (False, True):
-        assert "REPARTITION_BY_COL" not in plan(marts.mart_content_health(marts.scan_source(log), stored=stored))
+        mart = marts.mart_content_health(src, stored=stored)
+        assert "REPARTITION_BY_COL" not in plan(mart)
+        assert mart.first()["listeners"] == 20
 
 
 def test_counters_beside_a_table_of_distinct_rows_shuffle_no_log(spark):
-    raw = Q.raw_events(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    raw = log(spark, [listen(1, 0, 2), listen(1, 0, 2), action(1, 5, 2, "like")])
     distinct = quality.deduplicate(raw).localCheckpoint()
     counters = quality.quality_counters(raw, distinct=distinct)
     assert "hashpartitioning" not in plan(counters)
     assert counters.collect() == quality.quality_counters(raw).collect()
+    assert counters.first()["exact_duplicate_rows"] == 1
 
 
 def test_checks_of_the_clean_layer_shuffle_its_rows_once(spark):
-    clean = Q.clean_events(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
-    assert plan(validation.validate_clean(clean)).count("hashpartitioning") == 1
+    clean = cleaning.clean_events(log(spark, [listen(1, 0, 2), listen(1, 0, 3), listen(2, 5, 2)])).localCheckpoint()
+    checks = validation.validate_clean(clean.unionByName(clean.where("uid = 2")))
+    assert plan(checks).count("hashpartitioning") == 1
+    assert {r["check"]: r["actual"] for r in checks.collect()} == {
+        "exact_duplicates": 1, "bot_rows_remaining": 0, "capped_seconds_over_length": 0, "negative_played_seconds": 0, "max_clean_bin": 2,
+    }
 
 
 def test_tiers_shuffle_no_whole_rows(spark):
