@@ -5,10 +5,11 @@ appended to. The table `current`, written last, names the newest refresh of each
 block of days and bucket of user-track pairs. A refresh that fails is never named there, so
 readers keep the previous state and the delivery can simply be added again.
 
-The layers always equal curating all current deliveries together. A 5-second bin lies
-inside one day, so only the blocks of days that a delivery touches are recomputed, from all
-deliveries' rows of those days; the daily mart follows when it is refreshed. State histories span the log; of them, the pairs with an
-action in a recomputed block are.
+The layers always equal curating all current deliveries together. A delivery changes only
+the 5-second bins that it has rows in. These are recomputed from all deliveries' rows, and the
+other rows of their blocks of days are carried over as they are, without a shuffle; the daily
+mart follows when it is refreshed. State histories span the log; of them, the pairs with an
+action in a recomputed bin are.
 """
 
 from __future__ import annotations
@@ -26,8 +27,11 @@ from encore.operators import cleaning, marts, state
 from encore.sources.events import EVENT_SCHEMA, EVENT_TYPES_SPARK, conform
 from encore.sources.sinks import publish, subfolders
 
-#: Days of a block; a refresh recomputes whole blocks.
+#: Days of a block; a refresh rewrites whole blocks.
 BLOCK_DAYS = 7
+#: Slots that bins are hashed to for each row of a delivery, and the most slots (2 million words of bits).
+SLOTS_PER_ROW = 16
+MAX_SLOTS = 1 << 27
 #: Buckets of (uid, item_id) that state histories are kept in.
 STATE_BUCKETS = 64
 
@@ -35,6 +39,27 @@ BOT_BIN_COLUMNS = [c for c in cleaning.BIN_COLUMNS if c not in ("is_bot_session"
 RAW_SCHEMA = T.StructType([*EVENT_SCHEMA.fields, T.StructField("delivery", T.StringType()), T.StructField("block", T.LongType())])
 
 
+class ChangedBins:
+    """The 5-second bins that some rows lie in, as bits of hashed bins, few enough to broadcast.
+
+    Other bins that share a slot with one of them count as changed too. Each bin is wholly in
+    or out, and recomputing an unchanged one gives the same rows.
+    """
+
+    def __init__(self, rows: DataFrame, count: int):
+        slots = min(MAX_SLOTS, 1 << (SLOTS_PER_ROW * count).bit_length())
+        slot = F.pmod(F.xxhash64("uid", "timestamp"), F.lit(slots))
+        self._place = {"_word": F.shiftright(slot, 6), "_bit": (slot % 64).cast("int")}
+        bits = F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_bits")
+        self._words = rows.select(*(c.alias(name) for name, c in self._place.items())).groupBy("_word").agg(bits)
+
+    def split(self, rows: DataFrame, changed: bool) -> DataFrame:
+        """The rows in changed bins, or those in all other bins."""
+        marked = rows.withColumns(self._place).join(F.broadcast(self._words), "_word", "left")
+        found = F.coalesce(F.getbit("_bits", "_bit") == 1, F.lit(False))
+        return marked.where(found == changed).select(*rows.columns)
+
+
 class DeliveryStore:
     """Deliveries under `root` and the layers derived from them; one writer at a time."""
 
@@ -95,12 +120,21 @@ class DeliveryStore:
         touched = self._stored("deliveries", RAW_SCHEMA).where(
             (F.col("delivery") == delivery_id) & F.col("refresh").isin(sorted(versions))
         )
-        blocks = sorted(r["block"] for r in touched.select("block").distinct().collect() if r["block"] is not None)
+        counts = {r["block"]: r["count"] for r in touched.groupBy("block").count().collect() if r["block"] is not None}
+        blocks = sorted(counts)
         lengths = touched.where((F.col("refresh") == refresh) & C.is_listen() & F.col("track_length_seconds").isNotNull())
         self._append(lengths.groupBy("delivery", "track_length_seconds").agg(F.count("*").alias("_n")), "lengths", refresh)
 
         raw = self._read("deliveries", "delivery", deliveries | {delivery_id: refresh}, RAW_SCHEMA).where(F.col("block").isin(blocks))
-        self._append(self._labelled(raw.select(*EVENT_COLUMNS)), "events", refresh, "block", as_dealt=True)
+        stored = {block: newest for block, newest in self._newest("block").items() if int(block) in counts}
+        if stored:
+            bins = ChangedBins(touched.where(F.col("block").isNotNull()), sum(counts.values()))
+            raw = bins.split(raw, True)
+            carried = bins.split(self._read("events", "block", stored, self._labelled(self._no_events()).schema), False)
+            events = self._labelled(raw.select(*EVENT_COLUMNS)).unionByName(carried)
+        else:
+            events = self._labelled(raw.select(*EVENT_COLUMNS))
+        self._append(events, "events", refresh, "block", as_dealt=True)
         # Rows that only the replaced version held changed their pairs' histories too.
         actions = raw.select("uid", "item_id", "event_type").unionByName(touched.select("uid", "item_id", "event_type"))
         self._append(actions.where(~C.is_listen()).select("uid", "item_id").distinct(), "changed_pairs", refresh)

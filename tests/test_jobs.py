@@ -122,6 +122,20 @@ def test_replaced_delivery_leaves_no_trace(spark, scratch):
         same_rows(store.refresh_state(), state.latest_snapshot(state.state_transitions(together)))
 
 
+def test_late_delivery_recomputes_only_its_bins(spark, scratch):
+    base = [action(uid, 5 * uid, 7, "like") for uid in range(400)]
+    late = [action(uid, 5 * uid, 7, "unlike") for uid in range(3)] + [action(1, 9 * DAY, 7, "like")]
+    store = DeliveryStore(spark, scratch)
+    store.add(log(spark, base), "base")
+    store.refresh_state()
+    assert store.add(log(spark, late), "late") == [0, 1]
+    pairs = spark.read.parquet(f"{scratch}/changed_pairs").groupBy("refresh").count().orderBy("refresh").collect()
+    assert pairs[0]["count"] == 400 and 3 <= pairs[1]["count"] < 100
+    together = cleaning.clean_events(log(spark, base + late))
+    same_rows(store.refresh_clean(), together)
+    same_rows(store.refresh_state(), state.latest_snapshot(state.state_transitions(together)))
+
+
 def test_delivery_without_valid_rows(spark, scratch):
     store = DeliveryStore(spark, scratch)
     assert store.add(log(spark, [(None, None, 1, 1, 5, 5, "listen")]), "dirt") == []
